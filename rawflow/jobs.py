@@ -12,8 +12,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawflow.operators import checks, profile, records, relational
-from rawflow.sources import chains, landed
+import uuid
+
+from rawflow.operators import (
+    analytics,
+    changes,
+    checks,
+    duplicates,
+    model,
+    networks,
+    profile,
+    records,
+    relational,
+)
+from rawflow.plans import ingest, publish, refresh
+from rawflow.schema import STORED_NAMES, STORED_SCHEMA
+from rawflow.session import checkpoint_dir
+from rawflow.sources import api, chains, landed
+from rawflow.streaming import pages as stream_pages
+from rawflow.streaming import updates as stream_updates
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -220,4 +237,260 @@ def quality_checks_by_scope(spark: SparkSession, tables: str) -> DataFrame:
     return checks.quality_checks_by_scope(_results(spark, tables))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("annotations", "dt", "F")]
+
+
+def _updates(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "result_updates")
+
+
+def _communes(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "communes")
+
+
+def _parametres(spark: SparkSession, tables: str) -> DataFrame:
+    return read_table(spark, tables, "parametres")
+
+
+def stream_source(tables: str, name: str) -> str:
+    """A glob matching exactly one table's file: the file stream source watches folders or
+    patterns, not single files."""
+    return f"{tables.rstrip('/')}/{name[:-1]}[{name[-1]}].parquet"
+
+
+def _scratch(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a streaming job, below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/rawflow_streams/{job}-{uuid.uuid4().hex}"
+
+
+# ---- stored table: model, duplicates, analytics ------------------------------------------
+
+def stage_results(spark: SparkSession, tables: str) -> DataFrame:
+    return model.stage_results(_results(spark, tables))
+
+
+def dim_commune(spark: SparkSession, tables: str) -> DataFrame:
+    return model.dim_commune(_results(spark, tables))
+
+
+def dim_parametre(spark: SparkSession, tables: str) -> DataFrame:
+    return model.dim_parametre(_results(spark, tables))
+
+
+def bridge_analysis_network(spark: SparkSession, tables: str) -> DataFrame:
+    return model.bridge_analysis_network(_results(spark, tables))
+
+
+def dim_reseau(spark: SparkSession, tables: str) -> DataFrame:
+    return model.dim_reseau(_results(spark, tables))
+
+
+def network_name_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    return model.network_name_conflicts(_results(spark, tables))
+
+
+def fact_measurements(spark: SparkSession, tables: str) -> DataFrame:
+    return model.fact_measurements(_results(spark, tables), _communes(spark, tables),
+                                   _parametres(spark, tables))
+
+
+def test_not_null(spark: SparkSession, tables: str) -> DataFrame:
+    return model.test_not_null(_results(spark, tables))
+
+
+def test_unique(spark: SparkSession, tables: str) -> DataFrame:
+    return model.test_unique(_results(spark, tables))
+
+
+def test_accepted_values(spark: SparkSession, tables: str) -> DataFrame:
+    return model.test_accepted_values(_results(spark, tables))
+
+
+def orphan_communes(spark: SparkSession, tables: str) -> DataFrame:
+    return model.orphan_communes(_results(spark, tables), _communes(spark, tables))
+
+
+def drop_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    return duplicates.drop_exact_duplicates(_results(spark, tables))
+
+
+def exact_duplicate_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return duplicates.exact_duplicate_rows(_results(spark, tables))
+
+
+def duplicate_key_report(spark: SparkSession, tables: str) -> DataFrame:
+    return duplicates.duplicate_key_report(_results(spark, tables))
+
+
+def conflicting_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    return duplicates.conflicting_duplicates(_results(spark, tables))
+
+
+def monthly_parameter_stats(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.monthly_parameter_stats(_results(spark, tables))
+
+
+def latest_result_per_scope(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.latest_result_per_scope(_results(spark, tables))
+
+
+def sample_gaps(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.sample_gaps(_results(spark, tables))
+
+
+def results_by_operator(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.results_by_operator(_results(spark, tables))
+
+
+def results_by_department(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.results_by_department(_results(spark, tables))
+
+
+def conformity_breakdown(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.conformity_breakdown(_results(spark, tables))
+
+
+def commune_parameter_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.commune_parameter_coverage(_communes(spark, tables), _results(spark, tables))
+
+
+def top_communes(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.top_communes(_results(spark, tables), 10)
+
+
+def trend_slope(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.trend_slope(_results(spark, tables), 10)
+
+
+def limit_exceedances(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.limit_exceedances(_results(spark, tables), _parametres(spark, tables))
+
+
+def kpi_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.kpi_indicators(_results(spark, tables))
+
+
+def network_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    return networks.network_clusters(_results(spark, tables))
+
+
+# ---- extraction batches --------------------------------------------------------------------
+
+def merge_result_updates(spark: SparkSession, tables: str) -> DataFrame:
+    merged = changes.merge_updates(_results(spark, tables), _updates(spark, tables))
+    return publish.replace_table(merged, "merged_results")
+
+
+def append_new_results(spark: SparkSession, tables: str) -> DataFrame:
+    name = "appended_results"
+    if not spark.catalog.tableExists(name):
+        publish.replace_table(_results(spark, tables).select(*STORED_NAMES), name)
+    new = changes.new_results(spark.table(name), _updates(spark, tables))
+    return publish.append_rows(new, name)
+
+
+def result_history(spark: SparkSession, tables: str) -> DataFrame:
+    return changes.result_history(_updates(spark, tables))
+
+
+def snapshot_diff(spark: SparkSession, tables: str) -> DataFrame:
+    return changes.snapshot_diff(_results(spark, tables), _updates(spark, tables))
+
+
+def late_arrivals_report(spark: SparkSession, tables: str) -> DataFrame:
+    return changes.late_arrivals_report(_updates(spark, tables), 365)
+
+
+def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
+    from rawflow.schema import conform_schema as conform
+    return conform(_updates(spark, tables), STORED_SCHEMA, drop_extra=["batch_no", "extracted_at"])
+
+
+# ---- publishing ------------------------------------------------------------------------------
+
+def replace_table(spark: SparkSession, tables: str) -> DataFrame:
+    return publish.replace_table(_results(spark, tables), "stored_results")
+
+
+def table_stats(spark: SparkSession, tables: str) -> DataFrame:
+    return publish.table_stats(_results(spark, tables))
+
+
+def publish_partitioned(spark: SparkSession, tables: str) -> DataFrame:
+    return publish.publish_partitioned(_results(spark, tables), "results_by_department_table")
+
+
+def dynamic_partition_refresh(spark: SparkSession, tables: str) -> DataFrame:
+    name = "refreshed_results"
+    publish.publish_partitioned(_results(spark, tables), name)
+    return refresh.dynamic_partition_refresh(spark, name, _updates(spark, tables))
+
+
+# ---- production runs ---------------------------------------------------------------------
+
+def paged_scan(spark: SparkSession, tables: str) -> DataFrame:
+    return chains.paged_scan(_scopes(spark, tables), _pages(spark, tables))
+
+
+def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
+    return chains.preview_rows(_scopes(spark, tables), _pages(spark, tables), 5)
+
+
+def quarantine_bad_records(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.quarantine_bad_records(_scopes(spark, tables), _pages(spark, tables))
+
+
+def ingest_water_results(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.ingest_water_results(_scopes(spark, tables), _pages(spark, tables),
+                                       "ingested_results").table
+
+
+def gated_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.gated_ingest(_scopes(spark, tables), _pages(spark, tables), "gated_results")
+
+
+def plan_scopes(spark: SparkSession, tables: str) -> DataFrame:
+    return ingest.plan_scopes(_scopes(spark, tables))
+
+
+def fetch_pages(spark: SparkSession, tables: str) -> DataFrame:
+    pages = _pages(spark, tables)
+    base = (pages.select(F.regexp_extract("request_url", r"^([^?]*)", 1).alias("u"))
+            .where(F.col("u") != "").limit(1).collect())
+    if not base:
+        raise ValueError("no landed page names the API endpoint")
+    scopes = _scopes(spark, tables).where(F.col("code_parametre").isNotNull())
+    fetched = api.fetch_pages(scopes, base[0]["u"], partitions=8, timeout=5)
+    run_id = int(dt.datetime.now(dt.timezone.utc).timestamp())
+    return api.land_pages(fetched, "landed_pages", run_id)
+
+
+# ---- streams -----------------------------------------------------------------------------
+
+def stream_ingest_pages(spark: SparkSession, tables: str) -> DataFrame:
+    root = _scratch(spark, "ingest_pages")
+    stream_pages.stream_ingest_pages(spark, stream_source(tables, "result_pages"), f"{root}/out",
+                                     f"{root}/checkpoint")
+    return stream_pages.ingested_rows(spark, f"{root}/out", stream_pages.ROWS_SCHEMA)
+
+
+def stream_upsert_updates(spark: SparkSession, tables: str) -> DataFrame:
+    root = _scratch(spark, "upsert_updates")
+    name = "streamed_results"
+    stream_updates.stream_upsert_updates(spark, _results(spark, tables),
+                                         stream_source(tables, "result_updates"), f"{root}/out",
+                                         f"{root}/checkpoint", name)
+    return spark.table(name)
+
+
+def stream_daily_sample_counts(spark: SparkSession, tables: str) -> DataFrame:
+    root = _scratch(spark, "daily_counts")
+    stream_updates.stream_daily_sample_counts(spark, stream_source(tables, "result_updates"),
+                                              f"{root}/out", f"{root}/checkpoint")
+    return stream_updates.daily_sample_counts(spark, f"{root}/out")
+
+
+def stream_dedup_updates(spark: SparkSession, tables: str) -> DataFrame:
+    root = _scratch(spark, "dedup_updates")
+    stream_updates.stream_dedup_updates(spark, stream_source(tables, "result_updates"),
+                                        f"{root}/out", f"{root}/checkpoint")
+    return stream_updates.deduplicated_rows(spark, f"{root}/out")

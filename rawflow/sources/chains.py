@@ -197,3 +197,33 @@ def resume_incomplete_scopes(scopes: DataFrame, pages: DataFrame,
                 F.when(no_first, F.col("_first_url")).otherwise(F.col("resume_url"))
                 .alias("resume_url"))
     )
+
+
+def _visited_records(pages: DataFrame, visits: DataFrame) -> DataFrame:
+    """Records of the visited landings, with their position across the chain (`seq`)."""
+    from rawflow.sources.landed import parse_landings
+    chosen = pages.join(visits.select("page_id", "records_before"), "page_id")
+    p = parse_landings(chosen).where(F.col("valid"))
+    return p.select("scope_id", "page_no", "records_before",
+                    F.posexplode("_data").alias("pos", "rec")).select(
+        "scope_id", "page_no", "pos",
+        (F.col("records_before") + F.col("pos") + 1).cast("bigint").alias("seq"), "rec")
+
+
+def paged_scan(scopes: DataFrame, pages: DataFrame, walk: ChainWalk | None = None) -> DataFrame:
+    """Records of every complete chain in arrival order: page order along the chain, then
+    position in the page's data.  Incomplete chains give no rows (see page_chain_integrity)."""
+    walk = walk or walk_chains(pages)
+    recs = _visited_records(pages, complete_visits(scopes, walk))
+    return recs.select("scope_id", "page_no", "pos", "seq", F.to_json("rec").alias("record"))
+
+
+def preview_rows(scopes: DataFrame, pages: DataFrame, n: int = 5,
+                 walk: ChainWalk | None = None) -> DataFrame:
+    """The first `n` records of each complete chain.  Only pages that start before record `n`
+    are opened."""
+    walk = walk or walk_chains(pages)
+    visits = complete_visits(scopes, walk).where(F.col("records_before") < n)
+    recs = _visited_records(pages, visits).where(F.col("seq") <= n)
+    return recs.select("scope_id", F.col("seq").cast("int").alias("seq"),
+                       F.to_json("rec").alias("record"))
