@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def utc_wall_clock(ts: Column, spark: SparkSession) -> Column:
@@ -21,7 +22,7 @@ def utc_iso_text(ts: Column, spark: SparkSession) -> Column:
     return F.when(F.unix_micros(ts) % 1000000 == 0, plain).otherwise(with_fraction)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def shortest_float_text(x: pd.Series) -> pd.Series:
     """Shortest decimal text that reads back to the same double (`inf`, `-inf` for infinities)."""
     return x.map(lambda v: None if pd.isna(v) else repr(float(v)))

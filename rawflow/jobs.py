@@ -494,3 +494,10 @@ def stream_dedup_updates(spark: SparkSession, tables: str) -> DataFrame:
     stream_updates.stream_dedup_updates(spark, stream_source(tables, "result_updates"),
                                         f"{root}/out", f"{root}/checkpoint")
     return stream_updates.deduplicated_rows(spark, f"{root}/out")
+
+
+def ingested_volume_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Volume summary of the rows a production run would publish: complete chains only, bad
+    records left out.  Nothing is written."""
+    cand = ingest.build_candidate(_scopes(spark, tables), _pages(spark, tables))
+    return profile.volume_summary(cand.good)

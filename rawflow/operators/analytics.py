@@ -208,3 +208,122 @@ def kpi_indicators(df: DataFrame) -> DataFrame:
         (F.col("_cb") / F.when(F.col("_nb") > 0, F.col("_nb"))).alias("bact_conformity_rate"),
         (F.col("_cp") / F.when(F.col("_np") > 0, F.col("_np"))).alias("pc_conformity_rate"),
         (F.col("_num") / F.col("results")).alias("numeric_share"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+_STRIP = r"'^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$'"
+_UTC_DAY = "(date_prelevement AT TIME ZONE 'UTC')::DATE"
+_FINITE = "(resultat_numerique IS NOT NULL AND isfinite(resultat_numerique))"
+
+MONTHLY_PARAMETER_STATS_SQL = f"""
+SELECT code_parametre, date_trunc('month', {_UTC_DAY})::DATE AS month,
+       count(*)::BIGINT AS results, count_if({_FINITE})::BIGINT AS n_numeric,
+       avg(resultat_numerique) FILTER (WHERE {_FINITE}) AS mean_value,
+       min(resultat_numerique) FILTER (WHERE {_FINITE}) AS min_value,
+       max(resultat_numerique) FILTER (WHERE {_FINITE}) AS max_value
+FROM water_results WHERE date_prelevement IS NOT NULL
+GROUP BY ALL
+"""
+
+LATEST_RESULT_PER_SCOPE_SQL = f"""
+WITH r AS (
+  SELECT regexp_replace(code_commune, {_STRIP}, '', 'g') AS cc, *,
+         row_number() OVER (PARTITION BY regexp_replace(code_commune, {_STRIP}, '', 'g'),
+           code_parametre ORDER BY date_prelevement DESC, reference_analyse DESC NULLS LAST,
+           resultat_numerique DESC NULLS LAST, resultat_alphanumerique DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY regexp_replace(code_commune, {_STRIP}, '', 'g'),
+           code_parametre) AS n
+  FROM water_results WHERE date_prelevement IS NOT NULL
+)
+SELECT cc AS code_commune, code_parametre, date_prelevement AS last_sample, resultat_numerique,
+       resultat_alphanumerique, n::BIGINT AS n_results
+FROM r WHERE rn = 1
+"""
+
+SAMPLE_GAPS_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT regexp_replace(code_commune, {_STRIP}, '', 'g') AS code_commune,
+         code_parametre, {_UTC_DAY} AS day
+  FROM water_results WHERE date_prelevement IS NOT NULL
+), g AS (
+  SELECT *, day - lag(day) OVER (PARTITION BY code_commune, code_parametre ORDER BY day) AS gap
+  FROM d
+)
+SELECT code_commune, code_parametre, count(*)::BIGINT AS sample_days, min(day) AS first_day,
+       max(day) AS last_day, max(gap)::INTEGER AS max_gap_days,
+       CASE WHEN count(*) > 1 THEN (max(day) - min(day)) / (count(*) - 1) END::DOUBLE
+         AS mean_gap_days
+FROM g GROUP BY code_commune, code_parametre
+"""
+
+RESULTS_BY_OPERATOR_SQL = f"""
+SELECT regexp_replace(nom_distributeur, {_STRIP}, '', 'g') AS nom_distributeur,
+       count(*)::BIGINT AS results, count(DISTINCT code_prelevement)::BIGINT AS samples,
+       count(DISTINCT regexp_replace(code_commune, {_STRIP}, '', 'g'))::BIGINT AS communes,
+       count(DISTINCT code_parametre)::BIGINT AS parametres,
+       min(date_prelevement) AS first_sample, max(date_prelevement) AS last_sample
+FROM water_results GROUP BY 1
+"""
+
+RESULTS_BY_DEPARTMENT_SQL = f"""
+SELECT regexp_replace(code_departement, {_STRIP}, '', 'g') AS code_departement,
+       year({_UTC_DAY})::INTEGER AS year, count(*)::BIGINT AS results,
+       count(DISTINCT code_prelevement)::BIGINT AS samples,
+       count(DISTINCT regexp_replace(code_commune, {_STRIP}, '', 'g'))::BIGINT AS communes
+FROM water_results GROUP BY 1, 2
+"""
+
+CONFORMITY_BREAKDOWN_SQL = f"""
+WITH u AS (
+  SELECT regexp_replace(code_commune, {_STRIP}, '', 'g') AS code_commune, code_prelevement,
+         unnest([
+           {{'flag': 'conformite_limites_bact_prelevement',
+             'value': conformite_limites_bact_prelevement}},
+           {{'flag': 'conformite_limites_pc_prelevement',
+             'value': conformite_limites_pc_prelevement}},
+           {{'flag': 'conformite_references_bact_prelevement',
+             'value': conformite_references_bact_prelevement}},
+           {{'flag': 'conformite_references_pc_prelevement',
+             'value': conformite_references_pc_prelevement}}]) AS p
+  FROM water_results
+)
+SELECT code_commune, p.flag AS flag, p.value AS value,
+       count(DISTINCT code_prelevement)::BIGINT AS samples, count(*)::BIGINT AS results
+FROM u GROUP BY 1, 2, 3
+"""
+
+COMMUNE_PARAMETER_COVERAGE_SQL = f"""
+WITH w AS (
+  SELECT regexp_replace(code_commune, {_STRIP}, '', 'g') AS code_commune,
+         count(DISTINCT code_parametre) AS parametres, count(*) AS results,
+         max(date_prelevement) AS last_sample
+  FROM water_results GROUP BY 1
+)
+SELECT c.code_commune, c.nom_commune, coalesce(w.parametres, 0)::BIGINT AS parametres,
+       coalesce(w.results, 0)::BIGINT AS results, w.last_sample
+FROM communes c LEFT JOIN w ON w.code_commune = c.code_commune
+"""
+
+TOP_COMMUNES_SQL = f"""
+WITH s AS (
+  SELECT regexp_replace(code_commune, {_STRIP}, '', 'g') AS code_commune,
+         count(DISTINCT code_prelevement)::BIGINT AS samples
+  FROM water_results WHERE code_commune IS NOT NULL AND code_prelevement IS NOT NULL
+  GROUP BY 1
+)
+SELECT (row_number() OVER (ORDER BY samples DESC, code_commune))::INTEGER AS rank, code_commune,
+       samples
+FROM s ORDER BY samples DESC, code_commune LIMIT 10
+"""
+
+TREND_SLOPE_SQL = f"""
+WITH d AS (
+  SELECT regexp_replace(code_commune, {_STRIP}, '', 'g') AS code_commune, code_parametre,
+         epoch_us(date_prelevement) / (365.25 * 86400 * 1e6) AS t, resultat_numerique AS v
+  FROM water_results
+  WHERE date_prelevement IS NOT NULL AND code_parametre IS NOT NULL AND {_FINITE}
+)
+SELECT code_commune, code_parametre, count(*)::BIGINT AS n,
+       CASE WHEN var_pop(t) > 0 THEN regr_slope(v, t) END AS slope_per_year, avg(v) AS mean_value
+FROM d GROUP BY 1, 2 HAVING count(*) >= 10
+"""

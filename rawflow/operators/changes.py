@@ -114,7 +114,8 @@ def result_history(updates: DataFrame, key: list[str] | None = None,
     for v in values:
         e = F.col(v).eqNullSafe(F.lag(v).over(w))
         same = e if same is None else same & e
-    starts = rows.withColumn("_start", F.coalesce(~same, F.lit(True))).where("_start")
+    first = F.lag(F.lit(1)).over(w).isNull()
+    starts = rows.withColumn("_start", first | ~same).where("_start")
     w2 = Window.partitionBy(*key).orderBy(*order)
     return starts.select(
         *key,
@@ -137,3 +138,93 @@ def late_arrivals_report(updates: DataFrame, lateness_days: int = 365) -> DataFr
         F.count_if(d.isNull()).alias("null_dates"),
         F.min(d).alias("oldest_sample"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+_COLUMNS = ", ".join(STORED_NAMES)
+# ties beyond the documented order go to the greatest remaining columns, in stored order
+_REST = ", ".join(f"{c} DESC NULLS LAST" for c in STORED_NAMES
+                  if c not in KEY and c not in ("resultat_numerique", "resultat_alphanumerique"))
+_WINNERS = f"""
+winners AS (
+  SELECT {_COLUMNS} FROM (
+    SELECT *, row_number() OVER (PARTITION BY reference_analyse, code_parametre
+      ORDER BY extracted_at DESC, batch_no DESC, resultat_numerique DESC NULLS LAST,
+               resultat_alphanumerique DESC NULLS LAST, {_REST}) AS rn
+    FROM result_updates
+    WHERE reference_analyse IS NOT NULL AND code_parametre IS NOT NULL)
+  WHERE rn = 1
+)"""
+
+MERGE_RESULT_UPDATES_SQL = f"""
+WITH {_WINNERS}
+SELECT {_COLUMNS} FROM water_results s
+WHERE NOT EXISTS (SELECT 1 FROM winners w WHERE w.reference_analyse = s.reference_analyse
+                  AND w.code_parametre = s.code_parametre)
+UNION ALL
+SELECT * FROM winners
+"""
+
+APPEND_NEW_RESULTS_SQL = f"""
+WITH {_WINNERS}
+SELECT {_COLUMNS} FROM water_results
+UNION ALL
+SELECT * FROM winners w
+WHERE NOT EXISTS (SELECT 1 FROM water_results s WHERE w.reference_analyse = s.reference_analyse
+                  AND w.code_parametre = s.code_parametre)
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH {_WINNERS},
+counts AS (
+  SELECT reference_analyse, code_parametre, count(*) AS n FROM water_results
+  WHERE reference_analyse IS NOT NULL AND code_parametre IS NOT NULL GROUP BY 1, 2
+),
+same AS (
+  SELECT DISTINCT w.reference_analyse, w.code_parametre FROM winners w JOIN water_results s
+  ON {" AND ".join(f"w.{c} IS NOT DISTINCT FROM s.{c}" for c in STORED_NAMES)}
+)
+SELECT w.reference_analyse, w.code_parametre,
+       CASE WHEN c.n IS NULL THEN 'added'
+            WHEN x.reference_analyse IS NOT NULL THEN 'unchanged' ELSE 'changed' END AS status,
+       coalesce(c.n, 0)::BIGINT AS stored_rows
+FROM winners w
+LEFT JOIN counts c USING (reference_analyse, code_parametre)
+LEFT JOIN same x USING (reference_analyse, code_parametre)
+"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT batch_no, count(*)::BIGINT AS rows,
+       count_if(date_prelevement IS NOT NULL
+                AND date_prelevement < extracted_at - INTERVAL '365 days')::BIGINT AS late_rows,
+       count_if(date_prelevement IS NULL)::BIGINT AS null_dates,
+       min(date_prelevement) AS oldest_sample
+FROM result_updates GROUP BY batch_no
+"""
+
+RESULT_HISTORY_SQL = """
+WITH r AS (
+  SELECT DISTINCT reference_analyse, code_parametre, extracted_at, batch_no, resultat_numerique,
+         resultat_alphanumerique, conformite_limites_pc_prelevement
+  FROM result_updates WHERE reference_analyse IS NOT NULL AND code_parametre IS NOT NULL
+), o AS (
+  SELECT *, lag(row(resultat_numerique, resultat_alphanumerique,
+                    conformite_limites_pc_prelevement)) OVER w AS prev,
+         row_number() OVER w AS rn
+  FROM r
+  WINDOW w AS (PARTITION BY reference_analyse, code_parametre ORDER BY extracted_at, batch_no,
+               resultat_numerique NULLS FIRST, resultat_alphanumerique NULLS FIRST,
+               conformite_limites_pc_prelevement NULLS FIRST)
+), s AS (
+  SELECT * FROM o
+  WHERE rn = 1 OR prev IS DISTINCT FROM row(resultat_numerique, resultat_alphanumerique,
+                                            conformite_limites_pc_prelevement)
+)
+SELECT reference_analyse, code_parametre, extracted_at AS valid_from,
+       lead(extracted_at) OVER (PARTITION BY reference_analyse, code_parametre
+                                ORDER BY rn) AS valid_to,
+       lead(extracted_at) OVER (PARTITION BY reference_analyse, code_parametre
+                                ORDER BY rn) IS NULL AS is_current,
+       resultat_numerique, resultat_alphanumerique, conformite_limites_pc_prelevement
+FROM s
+"""

@@ -183,3 +183,96 @@ def quality_checks_by_scope(df: DataFrame, scope: tuple[str, str] = ("code_commu
     )
     return g.withColumn("passed", (F.col("duplicates") == 0) & (F.col("null_dates") == 0)
                         & (F.col("not_list") == 0))
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+CHECK_ROW_COUNT_SQL = """
+SELECT count(*)::BIGINT AS rows, 301::BIGINT AS expected, count(*) = 301 AS passed
+FROM water_results
+"""
+
+CHECK_DUPLICATES_SQL = """
+SELECT count(*)::BIGINT AS rows, count(DISTINCT row(reference_analyse))::BIGINT AS distinct_keys,
+       (count(*) - count(DISTINCT row(reference_analyse)))::BIGINT AS duplicates,
+       count(*) = count(DISTINCT row(reference_analyse)) AS passed
+FROM water_results
+"""
+
+CHECK_NUMERIC_SQL = """
+SELECT true AS is_numeric,
+       count_if(resultat_numerique IS NULL OR isnan(resultat_numerique))::BIGINT AS missing,
+       count_if(coalesce(isinf(resultat_numerique), false))::BIGINT AS infinite,
+       true AS passed
+FROM water_results
+"""
+
+CHECK_DATES_SQL = """
+SELECT true AS is_timestamp, count_if(date_prelevement IS NULL)::BIGINT AS nulls,
+       min(date_prelevement) AS min_date, max(date_prelevement) AS max_date,
+       count_if(date_prelevement IS NULL) = 0 AS passed
+FROM water_results
+"""
+
+QUALITY_CHECKS_BY_SCOPE_SQL = """
+SELECT code_commune, code_parametre, count(*)::BIGINT AS rows,
+       (count(*) - count(DISTINCT row(reference_analyse)))::BIGINT AS duplicates,
+       sum((code_departement IS NULL)::INT + (nom_departement IS NULL)::INT
+         + (code_prelevement IS NULL)::INT + (code_parametre IS NULL)::INT
+         + (code_parametre_se IS NULL)::INT + (code_parametre_cas IS NULL)::INT
+         + (libelle_parametre IS NULL)::INT + (libelle_parametre_maj IS NULL)::INT
+         + (libelle_parametre_web IS NULL)::INT + (code_type_parametre IS NULL)::INT
+         + (code_lieu_analyse IS NULL)::INT + (resultat_alphanumerique IS NULL)::INT
+         + (resultat_numerique IS NULL OR isnan(resultat_numerique))::INT
+         + (libelle_unite IS NULL)::INT + (code_unite IS NULL)::INT
+         + (limite_qualite_parametre IS NULL)::INT + (reference_qualite_parametre IS NULL)::INT
+         + (code_commune IS NULL)::INT + (nom_commune IS NULL)::INT + (nom_uge IS NULL)::INT
+         + (nom_distributeur IS NULL)::INT + (nom_moa IS NULL)::INT
+         + (date_prelevement IS NULL)::INT + (conclusion_conformite_prelevement IS NULL)::INT
+         + (conformite_limites_bact_prelevement IS NULL)::INT
+         + (conformite_limites_pc_prelevement IS NULL)::INT
+         + (conformite_references_bact_prelevement IS NULL)::INT
+         + (conformite_references_pc_prelevement IS NULL)::INT
+         + (reference_analyse IS NULL)::INT + (code_installation_amont IS NULL)::INT
+         + (nom_installation_amont IS NULL)::INT + (reseaux IS NULL)::INT)::BIGINT AS null_cells,
+       count_if(resultat_numerique IS NULL OR isnan(resultat_numerique))::BIGINT
+         AS missing_results,
+       count_if(coalesce(isinf(resultat_numerique), false))::BIGINT AS infinite_results,
+       count_if(date_prelevement IS NULL)::BIGINT AS null_dates,
+       min(date_prelevement) AS min_date, max(date_prelevement) AS max_date,
+       count_if(reseaux IS NULL)::BIGINT AS not_list,
+       (count(*) = count(DISTINCT row(reference_analyse))) AND count_if(date_prelevement IS NULL) = 0
+         AND count_if(reseaux IS NULL) = 0 AS passed
+FROM water_results
+GROUP BY code_commune, code_parametre
+"""
+
+QUALITY_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS rows, 32::INTEGER AS columns,
+       (count(*) - count(DISTINCT row(reference_analyse)))::BIGINT AS duplicates,
+       (SELECT null_cells FROM (""" + """
+SELECT sum((code_departement IS NULL)::INT + (nom_departement IS NULL)::INT
+         + (code_prelevement IS NULL)::INT + (code_parametre IS NULL)::INT
+         + (code_parametre_se IS NULL)::INT + (code_parametre_cas IS NULL)::INT
+         + (libelle_parametre IS NULL)::INT + (libelle_parametre_maj IS NULL)::INT
+         + (libelle_parametre_web IS NULL)::INT + (code_type_parametre IS NULL)::INT
+         + (code_lieu_analyse IS NULL)::INT + (resultat_alphanumerique IS NULL)::INT
+         + (resultat_numerique IS NULL OR isnan(resultat_numerique))::INT
+         + (libelle_unite IS NULL)::INT + (code_unite IS NULL)::INT
+         + (limite_qualite_parametre IS NULL)::INT + (reference_qualite_parametre IS NULL)::INT
+         + (code_commune IS NULL)::INT + (nom_commune IS NULL)::INT + (nom_uge IS NULL)::INT
+         + (nom_distributeur IS NULL)::INT + (nom_moa IS NULL)::INT
+         + (date_prelevement IS NULL)::INT + (conclusion_conformite_prelevement IS NULL)::INT
+         + (conformite_limites_bact_prelevement IS NULL)::INT
+         + (conformite_limites_pc_prelevement IS NULL)::INT
+         + (conformite_references_bact_prelevement IS NULL)::INT
+         + (conformite_references_pc_prelevement IS NULL)::INT
+         + (reference_analyse IS NULL)::INT + (code_installation_amont IS NULL)::INT
+         + (nom_installation_amont IS NULL)::INT + (reseaux IS NULL)::INT)::BIGINT AS null_cells
+FROM water_results""" + """)) AS null_cells,
+       list_sort(list(DISTINCT code_commune) FILTER (WHERE code_commune IS NOT NULL)) AS communes,
+       list_sort(list(DISTINCT code_parametre) FILTER (WHERE code_parametre IS NOT NULL))
+         AS parametres,
+       min(date_prelevement) AS min_date, max(date_prelevement) AS max_date,
+       count_if(reseaux IS NULL) = 0 AS lists_ok
+FROM water_results
+"""

@@ -70,3 +70,20 @@ def conflicting_duplicates(df: DataFrame, key: list[str] | None = None,
     diff = F.array_sort(F.filter(names, lambda x: x.isNotNull()))
     return (g.select(*key, "copies", diff.alias("differing_columns"))
             .where(F.size("differing_columns") > 0))
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+DROP_EXACT_DUPLICATES_SQL = "SELECT DISTINCT * FROM water_results"
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT *, count(*)::BIGINT AS copies FROM water_results GROUP BY ALL HAVING count(*) >= 2
+"""
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH v AS (
+  SELECT *, count(*) AS n FROM water_results
+  WHERE reference_analyse IS NOT NULL AND code_parametre IS NOT NULL GROUP BY ALL
+)
+SELECT reference_analyse, code_parametre, sum(n)::BIGINT AS copies, count(*)::BIGINT AS versions
+FROM v GROUP BY 1, 2 HAVING sum(n) >= 2
+"""

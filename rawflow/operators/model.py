@@ -179,3 +179,135 @@ def orphan_communes(df: DataFrame, communes: DataFrame) -> DataFrame:
     counts = (df.where(F.col("code_commune").isNotNull()).groupBy("code_commune")
               .agg(F.count(F.lit(1)).alias("rows")))
     return counts.join(communes.select("code_commune"), "code_commune", "left_anti")
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.  `STRIP` is the
+# white-space class of `rawflow.functions.columns.strip_text` in RE2 syntax.
+STRIP = r"'^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$'"
+
+DIM_COMMUNE_SQL = f"""
+WITH c AS (
+  SELECT nullif(regexp_replace(code_commune, {STRIP}, '', 'g'), '') AS code, *
+  FROM water_results
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY code ORDER BY date_prelevement DESC NULLS LAST,
+           nom_commune DESC NULLS LAST, nom_departement DESC NULLS LAST,
+           code_departement DESC NULLS LAST) AS rn,
+         min(date_prelevement) OVER (PARTITION BY code) AS first_sample,
+         max(date_prelevement) OVER (PARTITION BY code) AS last_sample,
+         count(*) OVER (PARTITION BY code) AS n_results
+  FROM c WHERE code IS NOT NULL
+)
+SELECT code AS code_commune, nom_commune, code_departement, nom_departement, first_sample,
+       last_sample, n_results::BIGINT AS n_results
+FROM r WHERE rn = 1
+"""
+
+DIM_PARAMETRE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY code_parametre ORDER BY date_prelevement DESC NULLS
+           LAST, libelle_parametre DESC NULLS LAST, code_type_parametre DESC NULLS LAST,
+           code_unite DESC NULLS LAST, libelle_unite DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY code_parametre) AS n_results,
+         count(*) FILTER (WHERE resultat_numerique IS NOT NULL AND isfinite(resultat_numerique))
+           OVER (PARTITION BY code_parametre) AS n_numeric
+  FROM water_results WHERE code_parametre IS NOT NULL
+)
+SELECT code_parametre, libelle_parametre, code_type_parametre, code_unite, libelle_unite,
+       n_results::BIGINT AS n_results, n_numeric::BIGINT AS n_numeric
+FROM r WHERE rn = 1
+"""
+
+BRIDGE_ANALYSIS_NETWORK_SQL = """
+SELECT DISTINCT reference_analyse, (i - 1)::INTEGER AS position, reseaux[i].code AS code_reseau,
+       reseaux[i].nom AS nom_reseau, reseaux[i].debit AS debit_reseau
+FROM (SELECT reference_analyse, reseaux, generate_subscripts(reseaux, 1) AS i
+      FROM water_results WHERE reference_analyse IS NOT NULL)
+"""
+
+DIM_RESEAU_SQL = """
+WITH e AS (
+  SELECT reference_analyse, code_commune, unnest(reseaux) AS r FROM water_results
+)
+SELECT r.code AS code_reseau,
+       list_sort(list(DISTINCT r.nom) FILTER (WHERE r.nom IS NOT NULL)) AS noms,
+       count(DISTINCT reference_analyse)::BIGINT AS n_analyses,
+       count(DISTINCT code_commune)::BIGINT AS n_communes
+FROM e WHERE r.code IS NOT NULL GROUP BY r.code
+"""
+
+NETWORK_NAME_CONFLICTS_SQL = """
+WITH n AS (
+  SELECT r.code AS code_reseau, list_sort(list(DISTINCT r.nom)) AS noms
+  FROM (SELECT unnest(reseaux) AS r FROM water_results)
+  WHERE r.code IS NOT NULL AND r.nom IS NOT NULL GROUP BY r.code
+), c AS (
+  SELECT code AS code_reseau, count(*)::BIGINT AS n_rows
+  FROM (SELECT unnest(list_distinct(list_transform(reseaux, lambda x: x.code))) AS code
+        FROM water_results)
+  WHERE code IS NOT NULL GROUP BY code
+)
+SELECT n.code_reseau, noms, n_rows FROM n JOIN c USING (code_reseau) WHERE len(noms) >= 2
+"""
+
+FACT_MEASUREMENTS_SQL = f"""
+SELECT DISTINCT reference_analyse, code_prelevement,
+       nullif(regexp_replace(code_commune, {STRIP}, '', 'g'), '') AS code_commune,
+       code_parametre, date_prelevement,
+       CASE WHEN isnan(resultat_numerique) THEN NULL ELSE resultat_numerique END
+         AS resultat_numerique,
+       resultat_alphanumerique, code_unite,
+       nullif(regexp_replace(code_commune, {STRIP}, '', 'g'), '') IN
+         (SELECT code_commune FROM communes) IS TRUE AS known_commune,
+       code_parametre IN (SELECT code_parametre FROM parametres) AS known_parametre
+FROM water_results
+WHERE reference_analyse IS NOT NULL AND code_parametre IS NOT NULL
+"""
+
+TEST_NOT_NULL_SQL = """
+SELECT 'reference_analyse' AS column_name, count_if(reference_analyse IS NULL)::BIGINT AS failures,
+       count_if(reference_analyse IS NULL) = 0 AS passed FROM water_results
+UNION ALL SELECT 'code_commune', count_if(code_commune IS NULL)::BIGINT,
+       count_if(code_commune IS NULL) = 0 FROM water_results
+UNION ALL SELECT 'code_parametre', count_if(code_parametre IS NULL)::BIGINT,
+       count_if(code_parametre IS NULL) = 0 FROM water_results
+UNION ALL SELECT 'date_prelevement', count_if(date_prelevement IS NULL)::BIGINT,
+       count_if(date_prelevement IS NULL) = 0 FROM water_results
+"""
+
+TEST_UNIQUE_SQL = """
+WITH k AS (
+  SELECT count(*) AS n FROM water_results
+  WHERE reference_analyse IS NOT NULL AND code_parametre IS NOT NULL
+  GROUP BY reference_analyse, code_parametre
+)
+SELECT count_if(n >= 2)::BIGINT AS keys_repeated,
+       coalesce(sum(n) FILTER (WHERE n >= 2), 0)::BIGINT AS rows_involved,
+       count_if(n >= 2) = 0 AS passed
+FROM k
+"""
+
+TEST_ACCEPTED_VALUES_SQL = """
+WITH u AS (
+  SELECT 'code_type_parametre' AS column_name, code_type_parametre AS value FROM water_results
+    WHERE code_type_parametre NOT IN ('N', 'T')
+  UNION ALL SELECT 'code_lieu_analyse', code_lieu_analyse FROM water_results
+    WHERE code_lieu_analyse NOT IN ('L', 'T')
+  UNION ALL SELECT 'conformite_limites_bact_prelevement', conformite_limites_bact_prelevement
+    FROM water_results WHERE conformite_limites_bact_prelevement NOT IN ('C', 'N', 'S', 'D')
+  UNION ALL SELECT 'conformite_limites_pc_prelevement', conformite_limites_pc_prelevement
+    FROM water_results WHERE conformite_limites_pc_prelevement NOT IN ('C', 'N', 'S', 'D')
+  UNION ALL SELECT 'conformite_references_bact_prelevement',
+    conformite_references_bact_prelevement FROM water_results
+    WHERE conformite_references_bact_prelevement NOT IN ('C', 'N', 'S', 'D')
+  UNION ALL SELECT 'conformite_references_pc_prelevement', conformite_references_pc_prelevement
+    FROM water_results WHERE conformite_references_pc_prelevement NOT IN ('C', 'N', 'S', 'D')
+)
+SELECT column_name, value, count(*)::BIGINT AS rows FROM u GROUP BY column_name, value
+"""
+
+ORPHAN_COMMUNES_SQL = """
+SELECT code_commune, count(*)::BIGINT AS rows FROM water_results
+WHERE code_commune IS NOT NULL AND code_commune NOT IN (SELECT code_commune FROM communes)
+GROUP BY code_commune
+"""

@@ -148,3 +148,97 @@ def approx_result_quantiles(df: DataFrame, group: str = "code_parametre",
         F.percentile_approx(value, list(quantiles), accuracy).alias("_q"),
     )
     return g.select(group, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+TABLE_SHAPE_SQL = """
+SELECT count(*)::BIGINT AS rows, 32::INTEGER AS columns FROM water_results
+"""
+
+VOLUME_SUMMARY_SQL = """
+SELECT count(*)::BIGINT AS nombre_lignes,
+       count(DISTINCT reference_analyse)::BIGINT AS nombre_analyses_uniques,
+       min(date_prelevement) AS date_min, max(date_prelevement) AS date_max
+FROM water_results
+"""
+
+DISTINCT_VALUES_SQL = """
+SELECT DISTINCT code_commune AS value FROM water_results WHERE code_commune IS NOT NULL
+"""
+
+TIME_COVERAGE_SQL = """
+SELECT count_if(date_prelevement IS NULL)::BIGINT AS nulls,
+       min(date_prelevement) AS min_date, max(date_prelevement) AS max_date
+FROM water_results
+"""
+
+NULL_TOTAL_SQL = """
+SELECT (count_if(code_departement IS NULL) + count_if(nom_departement IS NULL)
+  + count_if(code_prelevement IS NULL) + count_if(code_parametre IS NULL)
+  + count_if(code_parametre_se IS NULL) + count_if(code_parametre_cas IS NULL)
+  + count_if(libelle_parametre IS NULL) + count_if(libelle_parametre_maj IS NULL)
+  + count_if(libelle_parametre_web IS NULL) + count_if(code_type_parametre IS NULL)
+  + count_if(code_lieu_analyse IS NULL) + count_if(resultat_alphanumerique IS NULL)
+  + count_if(resultat_numerique IS NULL OR isnan(resultat_numerique))
+  + count_if(libelle_unite IS NULL) + count_if(code_unite IS NULL)
+  + count_if(limite_qualite_parametre IS NULL) + count_if(reference_qualite_parametre IS NULL)
+  + count_if(code_commune IS NULL) + count_if(nom_commune IS NULL) + count_if(nom_uge IS NULL)
+  + count_if(nom_distributeur IS NULL) + count_if(nom_moa IS NULL)
+  + count_if(date_prelevement IS NULL) + count_if(conclusion_conformite_prelevement IS NULL)
+  + count_if(conformite_limites_bact_prelevement IS NULL)
+  + count_if(conformite_limites_pc_prelevement IS NULL)
+  + count_if(conformite_references_bact_prelevement IS NULL)
+  + count_if(conformite_references_pc_prelevement IS NULL)
+  + count_if(reference_analyse IS NULL) + count_if(code_installation_amont IS NULL)
+  + count_if(nom_installation_amont IS NULL) + count_if(reseaux IS NULL))::BIGINT AS null_cells
+FROM water_results
+"""
+
+NULL_PROFILE_SQL = """
+WITH m AS (
+  SELECT * REPLACE (CASE WHEN isnan(resultat_numerique) THEN NULL
+                         ELSE resultat_numerique END AS resultat_numerique)
+  FROM water_results
+), u AS (
+  SELECT 'code_departement' AS column_name, count_if(code_departement IS NULL) AS nulls FROM m
+  UNION ALL SELECT 'nom_departement', count_if(nom_departement IS NULL) FROM m
+  UNION ALL SELECT 'code_prelevement', count_if(code_prelevement IS NULL) FROM m
+  UNION ALL SELECT 'code_parametre', count_if(code_parametre IS NULL) FROM m
+  UNION ALL SELECT 'code_parametre_se', count_if(code_parametre_se IS NULL) FROM m
+  UNION ALL SELECT 'code_parametre_cas', count_if(code_parametre_cas IS NULL) FROM m
+  UNION ALL SELECT 'libelle_parametre', count_if(libelle_parametre IS NULL) FROM m
+  UNION ALL SELECT 'libelle_parametre_maj', count_if(libelle_parametre_maj IS NULL) FROM m
+  UNION ALL SELECT 'libelle_parametre_web', count_if(libelle_parametre_web IS NULL) FROM m
+  UNION ALL SELECT 'code_type_parametre', count_if(code_type_parametre IS NULL) FROM m
+  UNION ALL SELECT 'code_lieu_analyse', count_if(code_lieu_analyse IS NULL) FROM m
+  UNION ALL SELECT 'resultat_alphanumerique', count_if(resultat_alphanumerique IS NULL) FROM m
+  UNION ALL SELECT 'resultat_numerique', count_if(resultat_numerique IS NULL) FROM m
+  UNION ALL SELECT 'libelle_unite', count_if(libelle_unite IS NULL) FROM m
+  UNION ALL SELECT 'code_unite', count_if(code_unite IS NULL) FROM m
+  UNION ALL SELECT 'limite_qualite_parametre', count_if(limite_qualite_parametre IS NULL) FROM m
+  UNION ALL SELECT 'reference_qualite_parametre', count_if(reference_qualite_parametre IS NULL)
+    FROM m
+  UNION ALL SELECT 'code_commune', count_if(code_commune IS NULL) FROM m
+  UNION ALL SELECT 'nom_commune', count_if(nom_commune IS NULL) FROM m
+  UNION ALL SELECT 'nom_uge', count_if(nom_uge IS NULL) FROM m
+  UNION ALL SELECT 'nom_distributeur', count_if(nom_distributeur IS NULL) FROM m
+  UNION ALL SELECT 'nom_moa', count_if(nom_moa IS NULL) FROM m
+  UNION ALL SELECT 'date_prelevement', count_if(date_prelevement IS NULL) FROM m
+  UNION ALL SELECT 'conclusion_conformite_prelevement',
+    count_if(conclusion_conformite_prelevement IS NULL) FROM m
+  UNION ALL SELECT 'conformite_limites_bact_prelevement',
+    count_if(conformite_limites_bact_prelevement IS NULL) FROM m
+  UNION ALL SELECT 'conformite_limites_pc_prelevement',
+    count_if(conformite_limites_pc_prelevement IS NULL) FROM m
+  UNION ALL SELECT 'conformite_references_bact_prelevement',
+    count_if(conformite_references_bact_prelevement IS NULL) FROM m
+  UNION ALL SELECT 'conformite_references_pc_prelevement',
+    count_if(conformite_references_pc_prelevement IS NULL) FROM m
+  UNION ALL SELECT 'reference_analyse', count_if(reference_analyse IS NULL) FROM m
+  UNION ALL SELECT 'code_installation_amont', count_if(code_installation_amont IS NULL) FROM m
+  UNION ALL SELECT 'nom_installation_amont', count_if(nom_installation_amont IS NULL) FROM m
+  UNION ALL SELECT 'reseaux', count_if(reseaux IS NULL) FROM m
+)
+SELECT column_name, nulls::BIGINT AS nulls FROM u WHERE nulls > 0
+ORDER BY nulls DESC, column_name
+"""

@@ -71,3 +71,37 @@ def union_batches(stored: DataFrame, batches: DataFrame) -> DataFrame:
                       *[F.lit(None).cast(f.dataType).alias(f.name) for f in BATCH_SCHEMA.fields
                         if f.name not in STORED_NAMES])
     return s.unionByName(batches.select(*cols))
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+SCOPE_FILTER_SQL = """
+SELECT w.* FROM water_results w
+WHERE EXISTS (SELECT 1 FROM fetch_scopes s
+              WHERE s.code_commune = w.code_commune AND s.code_parametre = w.code_parametre)
+"""
+
+PROJECT_COLUMNS_SQL = """
+SELECT reference_analyse, code_commune, code_parametre, date_prelevement,
+       resultat_numerique AS resultat, libelle_unite AS unite,
+       reseaux[1].code AS code_reseau_principal, len(reseaux)::INTEGER AS nb_reseaux
+FROM water_results
+"""
+
+UNNEST_NETWORKS_SQL = """
+SELECT reference_analyse, code_commune, date_prelevement, r.code AS code_reseau,
+       r.nom AS nom_reseau, r.debit AS debit_reseau
+FROM (SELECT reference_analyse, code_commune, date_prelevement, unnest(reseaux) AS r
+      FROM water_results)
+"""
+
+PERIOD_FILTER_SQL = """
+SELECT * FROM water_results
+WHERE date_prelevement >= TIMESTAMPTZ '2024-01-01 00:00:00+00'
+  AND date_prelevement < TIMESTAMPTZ '2025-01-01 00:00:00+00'
+"""
+
+UNION_BATCHES_SQL = """
+SELECT *, NULL::INTEGER AS batch_no, NULL::TIMESTAMPTZ AS extracted_at FROM water_results
+UNION ALL
+SELECT * FROM result_updates
+"""
