@@ -118,20 +118,19 @@ def check_nested_list(spark: SparkSession, tables: str) -> DataFrame:
     return records.nested_list_check(_records(spark, tables), "reseaux")
 
 
-def _chosen_records(spark: SparkSession, tables: str) -> DataFrame:
+def _scope_check(spark: SparkSession, tables: str, column: str) -> DataFrame:
     pages = _pages(spark, tables)
-    winners = landed.choose_landings(landed.landing_meta(pages)).select("page_id")
-    return landed.record_variants(pages.join(winners, "page_id", "left_semi"))
+    winners = landed.choose_landings(landed.landing_meta(pages)).select("page_id", "scope_id")
+    recs = landed.record_variants(pages.join(winners.select("page_id"), "page_id", "left_semi"))
+    return checks.check_scope_values(_scopes(spark, tables), winners, recs, column)
 
 
 def check_commune_scope(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_scope_values(_scopes(spark, tables), _chosen_records(spark, tables),
-                                     "code_commune")
+    return _scope_check(spark, tables, "code_commune")
 
 
 def check_parameter_scope(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.check_scope_values(_scopes(spark, tables), _chosen_records(spark, tables),
-                                     "code_parametre")
+    return _scope_check(spark, tables, "code_parametre")
 
 
 # ---- stored table: relational ------------------------------------------------------------

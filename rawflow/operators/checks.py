@@ -78,11 +78,13 @@ def check_dates(df: DataFrame, column: str = "date_prelevement") -> DataFrame:
              (F.lit(is_ts) & (F.col("nulls") == 0)).alias("passed"))
 
 
-def check_scope_values(scopes: DataFrame, recs: DataFrame, column: str) -> DataFrame:
-    """Per requested scope with landed records: the distinct non-null values of `column` in its
+def check_scope_values(scopes: DataFrame, landed: DataFrame, recs: DataFrame,
+                       column: str) -> DataFrame:
+    """Per requested scope with a valid landing: the distinct non-null values of `column` in its
     records, and whether they are exactly the requested one.
 
-    `recs` holds record variants (`rec`) with their scope_id.  Values are de-duplicated per scope
+    `landed` lists the scope_id of every chosen landing; `recs` holds their record variants
+    (`rec`) with their scope_id.  Values are de-duplicated per scope
     before they are gathered, so a scope's list is only as long as its distinct values.
     """
     found = (
@@ -90,7 +92,7 @@ def check_scope_values(scopes: DataFrame, recs: DataFrame, column: str) -> DataF
         .where(F.col("v").isNotNull()).distinct()
         .groupBy("scope_id").agg(F.sort_array(F.collect_list("v")).alias("found"))
     )
-    present = recs.select("scope_id").distinct()
+    present = landed.select("scope_id").distinct()
     s = scopes.select("scope_id", F.col(column).alias("requested"))
     return (
         s.join(present, "scope_id")

@@ -79,19 +79,24 @@ def _range_text(c: str, dtype: T.DataType, agg) -> Column:
 
 
 def column_profile(df: DataFrame) -> DataFrame:
-    """Per top-level column in one pass: position, SQL type, missing cells, exact distinct
-    non-null values, and smallest and largest value as text."""
+    """Per top-level column: position, SQL type, missing cells, exact distinct non-null values,
+    and smallest and largest value as text.
+
+    Two aggregations over the table: one for missing cells and ranges, one for the distinct
+    counts (which Spark evaluates by expanding each row once per column); their per-column rows
+    are joined on the column name.
+    """
     spark = df.sparkSession
     fields = df.schema.fields
-    aggs = []
-    for f in fields:
-        aggs += [
+    ranges = df.groupBy().agg(*[
+        a for f in fields for a in (
             F.count_if(is_missing(f.name, f.dataType)).alias(f"n__{f.name}"),
-            F.count_distinct(F.col(f.name)).alias(f"d__{f.name}"),
             _range_text(f.name, f.dataType, F.min).alias(f"lo__{f.name}"),
             _range_text(f.name, f.dataType, F.max).alias(f"hi__{f.name}"),
-        ]
-    wide = df.groupBy().agg(*aggs)
+        )
+    ])
+    distinct = df.groupBy().agg(*[F.count_distinct(F.col(f.name)).alias(f"d__{f.name}")
+                                  for f in fields])
 
     def text(f: T.StructField, prefix: str) -> Column:
         x = F.col(f"{prefix}__{f.name}")
@@ -101,19 +106,25 @@ def column_profile(df: DataFrame) -> DataFrame:
             return utc_iso_text(x, spark)
         return x.cast("string")
 
-    rows = F.array(*[
+    range_rows = ranges.select(F.inline(F.array(*[
         F.struct(
             F.lit(f.name).alias("column_name"),
             F.lit(i + 1).alias("position"),
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col(f"n__{f.name}").cast("bigint").alias("nulls"),
-            F.col(f"d__{f.name}").cast("bigint").alias("distinct_values"),
             text(f, "lo").alias("min_value"),
             text(f, "hi").alias("max_value"),
         )
         for i, f in enumerate(fields)
-    ])
-    return wide.select(F.inline(rows))
+    ])))
+    distinct_rows = distinct.select(F.inline(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"),
+                 F.col(f"d__{f.name}").cast("bigint").alias("distinct_values"))
+        for f in fields
+    ])))
+    return range_rows.join(distinct_rows, "column_name").select(
+        "column_name", "position", "data_type", "nulls", "distinct_values", "min_value",
+        "max_value")
 
 
 def null_profile_by_scope(df: DataFrame, scope: str = "code_commune") -> DataFrame:
