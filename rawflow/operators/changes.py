@@ -45,23 +45,24 @@ def merge_updates(stored: DataFrame, updates: DataFrame, key: list[str] | None =
     """Upsert: each updated key's winning row replaces all its stored rows; other stored rows,
     including those with a null key part, stay as they are.  Idempotent."""
     key = key or KEY
-    win = winning_updates(updates, key).select(*STORED_NAMES)
+    cols = stored.columns
+    win = winning_updates(updates, key).select(*cols)
     kept = stored.join(win.select(*key), key, "left_anti")
-    return kept.select(*STORED_NAMES).unionByName(win)
+    return kept.select(*cols).unionByName(win)
 
 
 def new_results(stored: DataFrame, updates: DataFrame, key: list[str] | None = None
                 ) -> DataFrame:
     """Winning update rows whose key is not stored yet (32 columns)."""
     key = key or KEY
-    win = winning_updates(updates, key).select(*STORED_NAMES)
+    win = winning_updates(updates, key).select(*stored.columns)
     return win.join(stored.where(_has_key(key)).select(*key), key, "left_anti")
 
 
 def append_new_results(stored: DataFrame, updates: DataFrame, key: list[str] | None = None
                        ) -> DataFrame:
     """Stored rows unchanged plus the new keys' winning rows."""
-    return stored.select(*STORED_NAMES).unionByName(new_results(stored, updates, key))
+    return stored.unionByName(new_results(stored, updates, key))
 
 
 def snapshot_diff(stored: DataFrame, updates: DataFrame, key: list[str] | None = None
