@@ -27,7 +27,7 @@ from rawflow.operators import (
 )
 from rawflow.plans import ingest, publish, refresh
 from rawflow.schema import STORED_NAMES, STORED_SCHEMA
-from rawflow.session import checkpoint_dir
+from rawflow.session import checkpoint_dir, spread
 from rawflow.sources import api, chains, landed
 from rawflow.streaming import pages as stream_pages
 from rawflow.streaming import updates as stream_updates
@@ -43,7 +43,8 @@ def _results(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "result_pages")
+    # bodies are parsed on every core even when the landing table is one file
+    return spread(read_table(spark, tables, "result_pages"))
 
 
 def _scopes(spark: SparkSession, tables: str) -> DataFrame:
@@ -189,11 +190,11 @@ def time_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, tables: str) -> DataFrame:
-    return profile.column_profile(_results(spark, tables))
+    return profile.column_profile(spread(_results(spark, tables)))
 
 
 def null_profile_by_scope(spark: SparkSession, tables: str) -> DataFrame:
-    return profile.null_profile_by_scope(_results(spark, tables), "code_commune")
+    return profile.null_profile_by_scope(spread(_results(spark, tables)), "code_commune")
 
 
 def approx_distinct_keys(spark: SparkSession, tables: str) -> DataFrame:
@@ -233,7 +234,7 @@ def quality_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def quality_checks_by_scope(spark: SparkSession, tables: str) -> DataFrame:
-    return checks.quality_checks_by_scope(_results(spark, tables))
+    return checks.quality_checks_by_scope(spread(_results(spark, tables)))
 
 
 
@@ -264,7 +265,7 @@ def _scratch(spark: SparkSession, job: str) -> str:
 # ---- stored table: model, duplicates, analytics ------------------------------------------
 
 def stage_results(spark: SparkSession, tables: str) -> DataFrame:
-    return model.stage_results(_results(spark, tables))
+    return model.stage_results(spread(_results(spark, tables)))
 
 
 def dim_commune(spark: SparkSession, tables: str) -> DataFrame:
@@ -321,7 +322,7 @@ def duplicate_key_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def conflicting_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    return duplicates.conflicting_duplicates(_results(spark, tables))
+    return duplicates.conflicting_duplicates(spread(_results(spark, tables)))
 
 
 def monthly_parameter_stats(spark: SparkSession, tables: str) -> DataFrame:

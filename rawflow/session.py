@@ -27,3 +27,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     that a lost executor never forces recomputation of the whole lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input partitions than the cluster has cores (a few large
+    files with one row group each) before heavy per-row work such as JSON parsing.  On large
+    inputs, which already have more splits than cores, this changes nothing."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
