@@ -381,7 +381,9 @@ def merge_result_updates(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def append_new_results(spark: SparkSession, tables: str) -> DataFrame:
-    name = "appended_results"
+    # one store per source folder, created from its stored table on first use
+    import hashlib
+    name = "appended_results_" + hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:10]
     if not spark.catalog.tableExists(name):
         publish.replace_table(_results(spark, tables).select(*STORED_NAMES), name)
     new = changes.new_results(spark.table(name), _updates(spark, tables))

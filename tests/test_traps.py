@@ -268,3 +268,22 @@ def test_top_communes_ties_by_code(spark):
                                "code_commune string, code_prelevement string")
     got = [(r["rank"], r["code_commune"]) for r in analytics.top_communes(df).collect()]
     assert got == [(i + 1, f"{i:05d}") for i in range(10)]
+
+
+def test_reruns_are_idempotent(spark, sf01):
+    from rawflow import jobs
+    first = jobs.append_new_results(spark, sf01).count()
+    assert jobs.append_new_results(spark, sf01).count() == first
+    stored = spark.read.parquet(os.path.join(sf01, "water_results.parquet"))
+    updates = spark.read.parquet(os.path.join(sf01, "result_updates.parquet"))
+    once = changes.merge_updates(stored, updates)
+    from tests.compare import spark_rows
+    assert spark_rows(changes.merge_updates(once, updates)) == spark_rows(once)
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf01):
+    from rawflow import jobs
+    plan = jobs.period_filter(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(date_prelevement), GreaterThanOrEqual(date_prelevement" in plan
+    plan = jobs.volume_summary(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<date_prelevement:timestamp,reference_analyse:string>" in plan
