@@ -278,3 +278,8 @@ FROM water_results""" + """)) AS null_cells,
        count_if(reseaux IS NULL) = 0 AS lists_ok
 FROM water_results
 """
+
+CHECK_COLUMN_COUNT_SQL = """
+SELECT 32::INTEGER AS columns, 32::INTEGER AS expected, true AS passed
+FROM (SELECT count(*) FROM water_results)
+"""

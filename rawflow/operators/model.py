@@ -311,3 +311,26 @@ SELECT code_commune, count(*)::BIGINT AS rows FROM water_results
 WHERE code_commune IS NOT NULL AND code_commune NOT IN (SELECT code_commune FROM communes)
 GROUP BY code_commune
 """
+
+
+def _stage_sql() -> str:
+    from rawflow.schema import STORED_COLUMNS
+
+    def clean(expr: str) -> str:
+        return f"nullif(regexp_replace({expr}, {STRIP}, '', 'g'), '')"
+    cols = []
+    for name, dtype in STORED_COLUMNS:
+        if isinstance(dtype, T.StringType):
+            cols.append(f"{clean(name)} AS {name}")
+        elif name == "resultat_numerique":
+            cols.append(f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END AS {name}")
+        elif name == "reseaux":
+            cols.append("list_transform(reseaux, lambda e: {'code': " + clean("e.code")
+                        + ", 'nom': " + clean("e.nom") + ", 'debit': " + clean("e.debit")
+                        + "}) AS reseaux")
+        else:
+            cols.append(name)
+    return "SELECT " + ",\n       ".join(cols) + "\nFROM water_results"
+
+
+STAGE_RESULTS_SQL = _stage_sql()

@@ -153,3 +153,19 @@ def quarantine_bad_records(scopes: DataFrame, pages: DataFrame,
     chosen = pages.join(visits.select("page_id"), "page_id", "left_semi")
     recs = record_variants(chosen, keep=("scope_id", "page_no"))
     return quarantine(recs, keep=RECORD_KEY)
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+_STRIP = r"'^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$'"
+PLAN_SCOPES_SQL = f"""
+WITH s AS (
+  SELECT nullif(regexp_replace(code_commune, {_STRIP}, '', 'g'), '') AS code_commune,
+         nullif(regexp_replace(code_parametre, {_STRIP}, '', 'g'), '') AS code_parametre,
+         scope_id, page_size
+  FROM fetch_scopes
+)
+SELECT code_commune, code_parametre, min(scope_id) AS scope_id, count(*)::BIGINT AS requests,
+       max(page_size)::INTEGER AS page_size
+FROM s WHERE code_commune IS NOT NULL AND code_parametre IS NOT NULL
+GROUP BY code_commune, code_parametre
+"""

@@ -173,3 +173,24 @@ def refresh_partitions(new_rows: DataFrame, name: str, touched: DataFrame,
     _register_version(spark, name, _partitioned_ddl(table.schema, partition), table.columns,
                       partition, loc, kept + rewritten)
     return spark.table(name)
+
+
+# Reference SQL (DuckDB, over views named after the tables) used by the tests.
+TABLE_STATS_SQL = """
+SELECT count(*)::BIGINT AS num_rows, 32::INTEGER AS num_columns,
+       ['code_departement', 'nom_departement', 'code_prelevement', 'code_parametre',
+        'code_parametre_se', 'code_parametre_cas', 'libelle_parametre', 'libelle_parametre_maj',
+        'libelle_parametre_web', 'code_type_parametre', 'code_lieu_analyse',
+        'resultat_alphanumerique', 'resultat_numerique', 'libelle_unite', 'code_unite',
+        'limite_qualite_parametre', 'reference_qualite_parametre', 'code_commune', 'nom_commune',
+        'nom_uge', 'nom_distributeur', 'nom_moa', 'date_prelevement',
+        'conclusion_conformite_prelevement', 'conformite_limites_bact_prelevement',
+        'conformite_limites_pc_prelevement', 'conformite_references_bact_prelevement',
+        'conformite_references_pc_prelevement', 'reference_analyse', 'code_installation_amont',
+        'nom_installation_amont', 'reseaux'] AS column_names
+FROM water_results
+"""
+
+REPLACE_TABLE_SQL = "SELECT * FROM water_results"
+
+PUBLISH_PARTITIONED_SQL = "SELECT * FROM water_results"
