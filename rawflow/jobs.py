@@ -461,7 +461,8 @@ def fetch_pages(spark: SparkSession, tables: str) -> DataFrame:
     if not base:
         raise ValueError("no landed page names the API endpoint")
     scopes = _scopes(spark, tables).where(F.col("code_parametre").isNotNull())
-    fetched = api.fetch_pages(scopes, base[0]["u"], partitions=8, timeout=5)
+    fetched = api.fetch_pages(scopes, base[0]["u"],
+                              partitions=spark.sparkContext.defaultParallelism, timeout=5)
     run_id = int(dt.datetime.now(dt.timezone.utc).timestamp())
     return api.land_pages(fetched, "landed_pages", run_id)
 

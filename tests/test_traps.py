@@ -287,3 +287,13 @@ def test_filters_and_columns_reach_the_scan(spark, sf01):
     assert "PushedFilters: [IsNotNull(date_prelevement), GreaterThanOrEqual(date_prelevement" in plan
     plan = jobs.volume_summary(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<date_prelevement:timestamp,reference_analyse:string>" in plan
+
+
+def test_gate_publishes_only_clean_candidates(spark):
+    clean = pages_df(spark, [(1, 1, 200, body([rec("a"), rec("b")], None))])
+    dirty = pages_df(spark, [(1, 1, 200, body([rec("a"), rec("a", reseaux=None)], None))])
+    ok = ingest.gated_ingest(scopes_df(spark, [1]), clean, "gate_table").first()
+    assert (ok["candidate_rows"], list(ok["failed_checks"]), ok["published"]) == (2, [], True)
+    bad = ingest.gated_ingest(scopes_df(spark, [1]), dirty, "gate_table").first()
+    assert (list(bad["failed_checks"]), bad["published"]) == (["duplicates", "nested_list"], False)
+    assert sorted(r["reference_analyse"] for r in spark.table("gate_table").collect()) == ["a", "b"]
