@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from rawflow.operators.records import decode_records
 from rawflow.schema import PAGES_SCHEMA, STORED_NAMES, STORED_SCHEMA
+from rawflow.session import spread
 from rawflow.sources.landed import parse_landings
 from rawflow.streaming.common import file_stream, read_batches, run_available, write_batch
 
@@ -37,7 +38,7 @@ def stream_ingest_pages(spark: SparkSession, source: str, root: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        valid = parse_landings(batch).where(F.col("valid"))
+        valid = parse_landings(spread(batch)).where(F.col("valid"))
         first = (valid.groupBy("scope_id", "page_no")
                  .agg(F.min(F.struct("fetched_at", "page_id")).alias("_f"))
                  .select("scope_id", "page_no", F.col("_f.page_id").alias("page_id")))
