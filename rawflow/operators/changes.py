@@ -108,7 +108,8 @@ def result_history(updates: DataFrame, key: list[str] | None = None,
     key = key or KEY
     values = values or VALUE_COLUMNS
     rows = updates.where(_has_key(key)).select(*key, "extracted_at", "batch_no", *values).distinct()
-    order = [F.col("extracted_at"), F.col("batch_no"), F.col("resultat_numerique").asc_nulls_first()]
+    order = [F.col("extracted_at"), F.col("batch_no"),
+             F.col("resultat_numerique").asc_nulls_first()]
     order += [F.col(v).asc_nulls_first() for v in values if v != "resultat_numerique"]
     w = Window.partitionBy(*key).orderBy(*order)
     same = None

@@ -102,8 +102,8 @@ def network_name_conflicts(df: DataFrame) -> DataFrame:
 def fact_measurements(df: DataFrame, communes: DataFrame, parametres: DataFrame) -> DataFrame:
     """Distinct measurement rows, flagged against the commune and parameter references.
 
-    The commune and parameter lists are joined on their unique codes; Catalyst broadcasts them when their
-    size statistics allow, and falls back to a shuffle join otherwise.
+    The commune and parameter lists are joined on their unique codes; Catalyst broadcasts them
+    when their size statistics allow, and falls back to a shuffle join otherwise.
     """
     known_c = communes.select("code_commune").distinct().withColumn("known_commune", F.lit(True))
     known_p = parametres.select("code_parametre").distinct().withColumn("known_parametre",

@@ -1,11 +1,12 @@
 """Requesting pages from the paginated JSON API, in parallel over scopes.
 
-`fetch_pages(scopes, base_url)` takes a DataFrame of scopes.  Each task walks the chains of its scopes on an executor: it requests page 1 with the
-scope's parameters, then follows `next` links as given, and yields one row per response with
-the landed-pages columns.  HTTP errors are landed with their status and body; a transport
-failure is landed with status -1.  A chain stops on an error, a missing or null `next`, or a
-link already visited, or after `max_pages` pages (landed with status -2).  Rows should be written out once (see `land_pages`) so that a retry never
-requests the API again for pages already landed.
+`fetch_pages(scopes, base_url)` takes a DataFrame of scopes.  Each task walks the chains of its
+scopes on an executor: it requests page 1 with the scope's parameters, then follows `next` links
+as given, and yields one row per response with the landed-pages columns.  HTTP errors are landed
+with their status and body; a transport failure is landed with status -1.  A chain stops on an
+error, a missing or null `next`, a link already visited, or after `max_pages` pages (landed with
+status -2).  Rows should be written out once (see `land_pages`) so that a retry never requests
+the API again for pages already landed.
 """
 
 from __future__ import annotations

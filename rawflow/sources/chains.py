@@ -104,7 +104,8 @@ def walk_chains(pages: DataFrame) -> ChainWalk:
     for level in reversed(levels):
         j = level.select("scope_id", F.col("page_no").alias("node"), F.col("hop").alias("_hop"),
                          F.col("steps").alias("_steps"), F.col("wsum").alias("_wsum"))
-        child = F.struct(F.col("_hop").alias("node"), (F.col("step") + F.col("_steps")).alias("step"),
+        child = F.struct(F.col("_hop").alias("node"),
+                         (F.col("step") + F.col("_steps")).alias("step"),
                          (F.col("before") + F.col("_wsum")).alias("before"))
         me = F.struct(F.col("node"), F.col("step"), F.col("before"))
         frontier = (
