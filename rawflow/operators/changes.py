@@ -199,7 +199,7 @@ LATE_ARRIVALS_REPORT_SQL = """
 SELECT batch_no, count(*)::BIGINT AS rows,
        count_if(date_prelevement IS NOT NULL
                 AND epoch_us(date_prelevement)
-                    < epoch_us(extracted_at) - 365 * 86400 * 1000000)::BIGINT AS late_rows,
+                    < epoch_us(extracted_at) - 31536000000000::BIGINT)::BIGINT AS late_rows,
        count_if(date_prelevement IS NULL)::BIGINT AS null_dates,
        min(date_prelevement) AS oldest_sample
 FROM result_updates GROUP BY batch_no
