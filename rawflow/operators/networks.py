@@ -38,20 +38,26 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .where(F.col("u") != F.col("v")).distinct())
 
 
+def _signature(edges: DataFrame) -> tuple:
+    """Edge count and two order-free hashes of the edge set, from one pass without a shuffle."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))"),
+                           F.expr("bit_xor(xxhash64(v, u, 1))")).first())
+
+
 def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, label) with label the smallest node of the node's component, for every node that
-    has an edge.  `edges` has string columns u and v."""
+    has an edge.  `edges` has columns u and v of one orderable type."""
     e = cut_lineage(edges.where(F.col("u") != F.col("v"))
                     .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
                     .distinct())
+    before = _signature(e)
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
+        e = cut_lineage(_small_star(_large_star(e)))
         # converged when the edge set no longer changes
-        changed = (nxt.join(e, ["u", "v"], "left_anti").limit(1).count()
-                   + e.join(nxt, ["u", "v"], "left_anti").limit(1).count())
-        e = nxt
-        if changed == 0:
+        after = _signature(e)
+        if after == before:
             break
+        before = after
     else:
         raise RuntimeError("connected components did not converge")
     # after convergence every component is a star around its smallest node

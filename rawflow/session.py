@@ -1,4 +1,4 @@
-"""Session helpers: where to cut lineage and how to size work."""
+"""Session helpers: where to cut lineage."""
 
 from __future__ import annotations
 
@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Uses the folder the cluster names (`spark.checkpoint.dir`, or one set on the context); only
-    when none is set does it pick a folder below the SQL warehouse, which is shared storage too.
+    Uses the folder the cluster names (`spark.checkpoint.dir`, or one set on the context).  When
+    none is set, a local session gets a folder below its SQL warehouse; on a cluster that folder
+    may be visible to one machine only, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -17,6 +18,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         named = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir() or named
@@ -27,13 +30,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     that a lost executor never forces recomputation of the whole lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input partitions than the cluster has cores (a few large
-    files with one row group each) before heavy per-row work such as JSON parsing.  On large
-    inputs, which already have more splits than cores, this changes nothing."""
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
