@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with a vocabulary file of the `tokenizers` library.
 
-Merging works on one short word at a time with two parallel lists: the boundaries of its parts and
+Merging works on one short word at a time with two parallel lists: its parts between boundaries and
 the rank of each adjacent pair.  The smallest rank is looked up again and again, the boundary
 between its two parts is deleted, and the ranks on both sides are refreshed.  Words repeat, so
 each Python worker keeps the results for the words it has seen, up to a fixed number.
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from functools import cache
 from itertools import chain
 
@@ -23,30 +24,25 @@ from rawflow.llm.texts import text_udf, utf8
 WORD_FILE = "word_bpe_49k.json"
 KEPT_WORDS = 400_000
 _NEVER = 1 << 30
+# The file's split pattern for printable ASCII, where each character is its own symbol; saves two
+# calls into the library for most words
+_PLAIN = re.compile(r"[!-~]*").fullmatch
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 
 
-def merge(parts: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """The symbols left after all merges, the lowest rank first and the leftmost of equal ranks."""
-    word = "".join(parts)
-    bounds = [0]
-    for part in parts:
-        bounds.append(bounds[-1] + len(part))
-
-    def rank(i: int) -> int:
-        if i < 0 or i + 2 >= len(bounds):
-            return _NEVER
-        a, b, c = bounds[i:i + 3]
-        return ranks.get((word[a:b], word[b:c]), _NEVER)
-
-    adjacent = [rank(i) for i in range(len(parts) - 1)]
+def merge(parts: list[int], ranks: dict[int, int], made: list[int]) -> list[int]:
+    """The token ids left after all merges, the lowest rank first and the leftmost of equal ranks.
+    `ranks` has the rank of a pair under `first << 32 | second`, `made` the id each rank makes."""
+    adjacent = [ranks.get(a << 32 | b, _NEVER) for a, b in zip(parts, parts[1:])]
     while adjacent and (least := min(adjacent)) < _NEVER:
         i = adjacent.index(least)
-        del bounds[i + 1], adjacent[i]
+        parts[i] = made[least]
+        del parts[i + 1], adjacent[i]  # the boundary between the two parts
         if i < len(adjacent):
-            adjacent[i] = rank(i)
+            adjacent[i] = ranks.get(parts[i] << 32 | parts[i + 1], _NEVER)
         if i:
-            adjacent[i - 1] = rank(i - 1)
-    return [word[a:b] for a, b in zip(bounds, bounds[1:])]
+            adjacent[i - 1] = ranks.get(parts[i - 1] << 32 | parts[i], _NEVER)
+    return parts
 
 
 class WordEncoder:
@@ -62,17 +58,33 @@ class WordEncoder:
         self.tokens = Tokenizer.from_file(path)
         self.suffix = spec["model"]["end_of_word_suffix"] or ""
         self.vocabulary: dict[str, int] = spec["model"]["vocab"]
-        self.ranks = {tuple(pair): i for i, pair in enumerate(spec["model"]["merges"])}
+        merges = spec["model"]["merges"]
+        self.ranks = {self.vocabulary[a] << 32 | self.vocabulary[b]: i
+                      for i, (a, b) in enumerate(merges)}
+        self.made = [self.vocabulary[a + b] for a, b in merges]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.names = {i: t for t, i in (self.vocabulary | self.special).items()}
         self.seen: dict[bytes, tuple[int, ...]] = {}
+        self.pieces: dict[str, list[int]] = {}
+
+    def _split(self, text: str) -> list[str]:
+        """The pieces that merges stay within, in the symbols of the vocabulary."""
+        if _PLAIN(text):
+            return _PIECES(text.lower())
+        return [piece for piece, _ in self.tokens.pre_tokenizer.pre_tokenize_str(
+            self.tokens.normalizer.normalize_str(text))]
 
     def _plain(self, text: str) -> list[int]:
         ids = []
-        for piece, _ in self.tokens.pre_tokenizer.pre_tokenize_str(
-                self.tokens.normalizer.normalize_str(text)):
-            symbols = [*piece[:-1], piece[-1] + self.suffix]
-            ids += [self.vocabulary[s] for s in merge(symbols, self.ranks) if s in self.vocabulary]
+        for piece in self._split(text):
+            found = self.pieces.get(piece)
+            if found is None:
+                symbols = [*piece[:-1], piece[-1] + self.suffix]
+                found = merge([self.vocabulary[s] for s in symbols if s in self.vocabulary],
+                              self.ranks, self.made)
+                if len(self.pieces) < KEPT_WORDS:
+                    self.pieces[piece] = found
+            ids += found
         return ids
 
     def _word(self, word: bytes) -> tuple[int, ...]:
