@@ -1,9 +1,10 @@
 """Byte-pair encoding and decoding with a vocabulary file of the `tokenizers` library.
 
-Merging works on one short word at a time with two parallel lists: its parts between boundaries and
-the rank of each adjacent pair.  The smallest rank is looked up again and again, the boundary
-between its two parts is deleted, and the ranks on both sides are refreshed.  Words repeat, so
-each Python worker keeps the results for the words it has seen, up to a fixed number.
+A word being merged is a row of parts with the rank of each adjacent pair beside it.  The smallest
+rank is looked up again and again, the boundary between its two parts is deleted, and the ranks on
+both sides are refreshed.  All new words of a block of texts take these steps together, as rows of
+one array.  Words repeat, so each Python worker keeps the results for the words it has seen, up to
+a fixed number.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from tokenizers import Tokenizer
 from rawflow.llm.texts import text_udf, utf8
 
 WORD_FILE = "word_bpe_49k.json"
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
+_BLOCK = 1 << 20  # bytes of text whose words are looked up together
 _NEVER = 1 << 30
 # The file's split pattern for printable ASCII, where each character is its own symbol; saves two
 # calls into the library for most words
@@ -30,19 +32,63 @@ _PLAIN = re.compile(r"[!-~]*").fullmatch
 _PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 
 
-def merge(parts: list[int], ranks: dict[int, int], made: list[int]) -> list[int]:
-    """The token ids left after all merges, the lowest rank first and the leftmost of equal ranks.
-    `ranks` has the rank of a pair under `first << 32 | second`, `made` the id each rank makes."""
-    adjacent = [ranks.get(a << 32 | b, _NEVER) for a, b in zip(parts, parts[1:])]
-    while adjacent and (least := min(adjacent)) < _NEVER:
-        i = adjacent.index(least)
-        parts[i] = made[least]
-        del parts[i + 1], adjacent[i]  # the boundary between the two parts
-        if i < len(adjacent):
-            adjacent[i] = ranks.get(parts[i] << 32 | parts[i + 1], _NEVER)
-        if i:
-            adjacent[i - 1] = ranks.get(parts[i - 1] << 32 | parts[i], _NEVER)
-    return parts
+class Merges:
+    """The merge table: the rank of each pair of token ids and the id that it makes."""
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]], suffix: str):
+        self.size = max(vocabulary.values()) + 2
+        keys = np.array([(vocabulary[a] + 1) * self.size + vocabulary[b] + 1 for a, b in merges])
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+        self.made = np.array([vocabulary[a + b] for a, b in merges])
+        # the ids of single symbols by code point, inside a word and at its end
+        symbols = [*map(chr, range(512))]
+        self.inside = np.array([vocabulary.get(c, -1) for c in symbols])
+        self.last = np.array([vocabulary.get(c + suffix, -1) for c in symbols])
+
+    def rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        keys = (first + 1) * self.size + second + 1
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.order[at], _NEVER)
+
+    def apply(self, words: list[str]) -> list[tuple[int, ...]]:
+        """The token ids left of each word after all merges, the lowest rank first and the
+        leftmost of equal ranks."""
+        done: list[tuple[int, ...]] = [()] * len(words)
+        lengths = np.fromiter(map(len, words), "i8", len(words))
+        ends = np.cumsum(lengths)
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        ids = self.inside[codes]
+        ids[ends - 1] = self.last[codes[ends - 1]]
+        order = np.argsort(lengths, kind="stable")
+        while len(order):
+            # words of like length, so that short ones aren't padded to the longest
+            width = max(8, 2 * lengths[order[0]])
+            fits = np.searchsorted(lengths[order], width, "right")
+            rows, order = order[:fits], order[fits:]
+            place = np.arange(width + 1)
+            parts = ids[np.minimum((ends - lengths)[rows, None] + place, len(ids) - 1)]
+            parts[place >= lengths[rows, None]] = -1
+            ranks = self.rank(parts[:, :-1], parts[:, 1:])
+            while len(rows):
+                each = np.arange(len(rows))
+                at = ranks.argmin(axis=1)
+                least = ranks[each, at]
+                if (ready := least == _NEVER).any():
+                    for i, left in zip(rows[ready].tolist(), parts[ready].tolist()):
+                        done[i] = tuple(left[:left.index(-1)])
+                    rows, parts, ranks, at, least = (
+                        x[~ready] for x in (rows, parts, ranks, at, least))
+                    each = each[:len(rows)]
+                parts[each, at] = self.made[least]
+                # delete the boundary: what stands right of it moves one place to the left
+                place = np.arange(parts.shape[1] - 1)
+                parts[:, :-1] = np.take_along_axis(parts, place + (place > at[:, None]), axis=1)
+                ranks[:, :-1] = np.take_along_axis(ranks, place[:-1] + (place[:-1] >= at[:, None]), 1)
+                ranks[each, at] = self.rank(parts[each, at], parts[each, at + 1])
+                before = np.maximum(at - 1, 0)
+                ranks[each, before] = self.rank(parts[each, before], parts[each, before + 1])
+        return done
 
 
 class WordEncoder:
@@ -56,56 +102,48 @@ class WordEncoder:
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.tokens = Tokenizer.from_file(path)
-        self.suffix = spec["model"]["end_of_word_suffix"] or ""
-        self.vocabulary: dict[str, int] = spec["model"]["vocab"]
-        merges = spec["model"]["merges"]
-        self.ranks = {self.vocabulary[a] << 32 | self.vocabulary[b]: i
-                      for i, (a, b) in enumerate(merges)}
-        self.made = [self.vocabulary[a + b] for a, b in merges]
+        self.merges = Merges(spec["model"]["vocab"], spec["model"]["merges"],
+                             spec["model"]["end_of_word_suffix"] or "")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in (self.vocabulary | self.special).items()}
         self.seen: dict[bytes, tuple[int, ...]] = {}
-        self.pieces: dict[str, list[int]] = {}
 
-    def _split(self, text: str) -> list[str]:
+    def _pieces(self, text: str) -> list[str]:
         """The pieces that merges stay within, in the symbols of the vocabulary."""
         if _PLAIN(text):
             return _PIECES(text.lower())
         return [piece for piece, _ in self.tokens.pre_tokenizer.pre_tokenize_str(
             self.tokens.normalizer.normalize_str(text))]
 
-    def _plain(self, text: str) -> list[int]:
-        ids = []
-        for piece in self._split(text):
-            found = self.pieces.get(piece)
-            if found is None:
-                symbols = [*piece[:-1], piece[-1] + self.suffix]
-                found = merge([self.vocabulary[s] for s in symbols if s in self.vocabulary],
-                              self.ranks, self.made)
-                if len(self.pieces) < KEPT_WORDS:
-                    self.pieces[piece] = found
-            ids += found
+    def _learn(self, words: list[bytes]) -> None:
+        pieces, ends, special = [], [], []
+        for text in map(bytes.decode, words):
+            while "<|" in text and (found := [(text.find(s), s) for s in self.special if s in text]):
+                at, name = min(found)
+                pieces += [*self._pieces(text[:at]), "."]
+                special.append((len(pieces) - 1, self.special[name]))
+                text = text[at + len(name):]
+            pieces += self._pieces(text)
+            ends.append(len(pieces))
+        ids, start = self.merges.apply(pieces), 0
+        for at, token in special:
+            ids[at] = (token,)
+        for word, end in zip(words, ends):
+            self.seen[word] = ids[start] if end == start + 1 else sum(ids[start:end], ())
+            start = end
+
+    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+        """The ids of each text."""
+        # lower case is the normaliser's first effect on A-Z; only special tokens must keep theirs
+        texts = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        new = [*set(chain.from_iterable(texts)).difference(self.seen)]
+        self._learn(new)
+        ids = [np.fromiter(chain.from_iterable(map(self.seen.__getitem__, words)), "i4")
+               for words in texts]
+        if len(self.seen) > KEPT_WORDS:
+            for word in new:
+                del self.seen[word]
         return ids
 
-    def _word(self, word: bytes) -> tuple[int, ...]:
-        text, ids = word.decode(), []
-        while text:
-            at, name = min(((text.find(s), s) for s in self.special if s in text),
-                           default=(len(text), ""))
-            ids += self._plain(text[:at]) + ([self.special[name]] if name else [])
-            text = text[at + len(name):]
-        if len(self.seen) < KEPT_WORDS and len(word) < 64:
-            self.seen[word] = tuple(ids)
-        return tuple(ids)
-
-    def encode(self, text: bytes) -> list[int]:
-        words = text.split()
-        found = [*map(self.seen.get, words)]
-        for i, ids in enumerate(found):
-            if ids is None:
-                found[i] = self.seen.get(words[i]) or self._word(words[i])
-        return [*chain.from_iterable(found)]
-
 
 @cache
 def encoder(path: str) -> WordEncoder:
@@ -113,6 +151,16 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+@cache
+def token_names(path: str) -> list[str]:
+    """The names of all tokens by id; ids without a token have an empty name."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    names = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    by_id = {i: name for name, i in names.items()}
+    return [by_id.get(i, "") for i in range(max(by_id) + 1)]
+
+
 def word_file(folder: str | None = None) -> str:
     """The vocabulary file in `folder`, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_FILE)
@@ -122,22 +170,24 @@ def encode(text: Column | str, path: str) -> Column:
     """The token ids of each whole text as an array of ints, without special tokens around it.
     A null text gives an empty array.  Every machine needs the file at `path`."""
     def run(texts: pa.Array) -> pa.Array:
-        ids, ends = [], [0]
+        ids, block, size = [np.empty(0, "i4")], [], 0
         for text in utf8(texts):
-            ids.append(np.array(encoder(path).encode(text), "i4"))
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                        pa.array(np.concatenate([np.empty(0, "i4"), *ids])))
+            block.append(text)
+            size += len(text)
+            if size > _BLOCK:
+                ids += encoder(path).encode(block)
+                block, size = [], 0
+        ids += encoder(path).encode(block)
+        ends = np.cumsum([*map(len, ids)], dtype="i4")
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
     return text_udf(run, "array<int>")(text)
 
 
 def decode(ids: Column | str, path: str) -> Column:
     """The text of each array of token ids: their names joined by spaces, special tokens included.
-    Unknown ids are left out; a null array gives an empty text."""
+    A null array gives an empty text."""
     def run(arrays: pa.Array) -> pa.Array:
-        names = encoder(path).names
-        return pa.array([" ".join(map(names.__getitem__, filter(names.__contains__,
-                                                                a.values.to_pylist()
-                                                                if a.is_valid else ())))
-                         for a in arrays], pa.string())
+        name = token_names(path).__getitem__
+        return pa.array((" ".join(map(name, ids.values.to_numpy().tolist())) if ids.is_valid else ""
+                         for ids in arrays), pa.string())
     return text_udf(run, "string")(ids)
