@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
-from rawflow.llm.texts import text_udf, utf8
+from rawflow.llm.texts import table, text_udf, utf8
 
 WORD_FILE = "word_bpe_49k.json"
 KEPT_WORDS = 150_000
@@ -166,28 +166,40 @@ def word_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], WORD_FILE)
 
 
+def _encode(texts: pa.Array, path: str) -> pa.ListArray:
+    ids, block, size = [np.empty(0, "i4")], [], 0
+    for text in utf8(texts):
+        block.append(text)
+        size += len(text)
+        if size > _BLOCK:
+            ids += encoder(path).encode(block)
+            block, size = [], 0
+    ids += encoder(path).encode(block)
+    ends = np.cumsum([*map(len, ids)], dtype="i4")
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+
+
+def _decode(arrays: pa.ListArray, path: str) -> pa.Array:
+    name = token_names(path).__getitem__
+    return pa.array((" ".join(map(name, ids.values.to_numpy().tolist())) if ids.is_valid else ""
+                     for ids in arrays), pa.string())
+
+
 def encode(text: Column | str, path: str) -> Column:
     """The token ids of each whole text as an array of ints, without special tokens around it.
     A null text gives an empty array.  Every machine needs the file at `path`."""
-    def run(texts: pa.Array) -> pa.Array:
-        ids, block, size = [np.empty(0, "i4")], [], 0
-        for text in utf8(texts):
-            block.append(text)
-            size += len(text)
-            if size > _BLOCK:
-                ids += encoder(path).encode(block)
-                block, size = [], 0
-        ids += encoder(path).encode(block)
-        ends = np.cumsum([*map(len, ids)], dtype="i4")
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
-    return text_udf(run, "array<int>")(text)
+    return text_udf(lambda texts: _encode(texts, path), "array<int>")(text)
 
 
 def decode(ids: Column | str, path: str) -> Column:
     """The text of each array of token ids: their names joined by spaces, special tokens included.
     A null array gives an empty text."""
-    def run(arrays: pa.Array) -> pa.Array:
-        name = token_names(path).__getitem__
-        return pa.array((" ".join(map(name, ids.values.to_numpy().tolist())) if ids.is_valid else ""
-                         for ids in arrays), pa.string())
-    return text_udf(run, "string")(ids)
+    return text_udf(lambda arrays: _decode(arrays, path), "string")(ids)
+
+
+def round_trip(text: Column | str, path: str) -> Column:
+    """A struct of `encode`'s ids and the text that `decode` makes of them, from one pass."""
+    def run(texts: pa.Array) -> pa.Array:
+        ids = _encode(texts, path)
+        return table({"ids": ids, "decoded": _decode(ids, path)})
+    return text_udf(run, "struct<ids:array<int>,decoded:string>")(text)

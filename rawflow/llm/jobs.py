@@ -6,7 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawflow.llm import bpe, decontamination, quality, secret_scan, simhash
+from rawflow.llm import (bpe, decontamination, html_text, passages, quality, secret_scan, sharding,
+                         simhash, token_files, url_filter)
+from rawflow.session import checkpoint_dir
 
 
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -54,9 +56,52 @@ def secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as counts and digests."""
-    path = bpe.word_file()
-    ids = _read(spark, tables, "documents").select("doc_id", bpe.encode("text", path).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-                      .alias("ids_sha256"),
-                      F.sha2(bpe.decode("ids", path), 256).alias("decoded_sha256"))
+    found = _read(spark, tables, "documents").select(
+        "doc_id", bpe.round_trip("text", bpe.word_file()).alias("found"))
+    ids = F.col("found.ids").cast("array<string>")
+    return found.select("doc_id", F.size("found.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(ids, " "), 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
+
+
+def _new_folder(spark: SparkSession, name: str) -> str:
+    """A path for this run's files on storage that all executors share."""
+    run = spark.sql("SELECT uuid()").first()[0]
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{run}"
+
+
+def shuffled_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """All documents in random order, dealt to eight shards of equal row counts."""
+    path = _new_folder(spark, "shuffled")
+    sharding.write_shuffled(_read(spark, tables, "documents"), path)
+    text = F.coalesce(F.col("record.text"), F.lit(""))
+    return sharding.read_shards(spark, path, 8).select(
+        "record.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by classifier."""
+    return url_filter.judge_urls(_read(spark, tables, "pages"))
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _read(spark, tables, "pages").select(
+        "page_id", "url", html_text.main_text("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """The passages of 50 words or more that documents share with others."""
+    return passages.repeated_passages(_read(spark, tables, "documents"))
+
+
+def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's token ids written to compressed files, and what the files hold."""
+    path = _new_folder(spark, "tokens")
+    token_files.write_tokens(_read(spark, tables, "documents"), path, token_files.byte_file())
+    return token_files.read_tokens(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
