@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def utc_wall_clock(ts: Column, spark: SparkSession) -> Column:
+def utc_wall_clock(ts: Column) -> Column:
     """The UTC wall-clock time of an instant, as TIMESTAMP_NTZ."""
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    # counted from the epoch: a local wall-clock time is ambiguous when daylight saving ends
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / 1000000).cast("decimal(18,6)")
+    return F.to_timestamp_ntz(F.lit("1970-01-01")) + F.make_dt_interval(secs=seconds)
 
 
 def utc_iso_text(ts: Column, spark: SparkSession) -> Column:
     """ISO-8601 UTC text of an instant, e.g. `2024-01-01T00:09:58Z` (micros only when set)."""
-    wall = utc_wall_clock(ts, spark)
+    wall = utc_wall_clock(ts)
     with_fraction = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     plain = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss'Z'")
     return F.when(F.unix_micros(ts) % 1000000 == 0, plain).otherwise(with_fraction)

@@ -38,6 +38,7 @@ def date_form(text: str | Column) -> Column:
 
 
 def _with_zone(s: Column) -> Column:
+    s = F.regexp_replace(s, r"(\.\d{9})\d+", "$1")  # finer than a timestamp can hold
     return (
         F.when(s.rlike(_DATE), F.concat(s, F.lit("T00:00:00Z")))
         .when(s.rlike(_UTC) | s.rlike(_OFFSET), s)

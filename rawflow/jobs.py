@@ -43,7 +43,6 @@ def _results(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, tables: str) -> DataFrame:
-    # bodies are parsed on every core even when the landing table is one file
     return read_table(spark, tables, "result_pages")
 
 
@@ -460,9 +459,9 @@ def fetch_pages(spark: SparkSession, tables: str) -> DataFrame:
             .where(F.col("u") != "").limit(1).collect())
     if not base:
         raise ValueError("no landed page names the API endpoint")
-    scopes = _scopes(spark, tables).where(F.col("code_parametre").isNotNull())
+    scopes = ingest.plan_scopes(_scopes(spark, tables))
     fetched = api.fetch_pages(scopes, base[0]["u"],
-                              partitions=spark.sparkContext.defaultParallelism, timeout=5)
+                              partitions=spark.sparkContext.defaultParallelism, timeout=5, wait=0.1)
     run_id = int(dt.datetime.now(dt.timezone.utc).timestamp())
     return api.land_pages(fetched, "landed_pages", run_id)
 

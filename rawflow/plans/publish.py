@@ -34,10 +34,6 @@ def _quote(path: str) -> str:
     return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-
-
 def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFrame:
     """Replace table `name` with the rows of `df` and return the table read back.
 
@@ -52,10 +48,19 @@ def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
         if current == df.schema:
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(loc)}")
         else:
-            spark.sql(f"DROP TABLE {name}")
-            spark.sql(f"CREATE TABLE {name} ({_ddl(df)}) USING parquet LOCATION {_quote(loc)}")
+            # the new table exists before the old one gives up its name, and is dropped last
+            mark = loc.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
+            new, old = f"{name}_new_{mark}", f"{name}_old_{mark}"
+            spark.catalog.createTable(new, loc, "parquet", df.schema)
+            spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+            try:
+                spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+            except Exception:
+                spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+                raise
+            spark.sql(f"DROP TABLE {old}")
     else:
-        spark.sql(f"CREATE TABLE {name} ({_ddl(df)}) USING parquet LOCATION {_quote(loc)}")
+        spark.catalog.createTable(name, loc, "parquet", df.schema)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

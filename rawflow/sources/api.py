@@ -3,16 +3,19 @@
 `fetch_pages(scopes, base_url)` takes a DataFrame of scopes.  Each task walks the chains of its
 scopes on an executor: it requests page 1 with the scope's parameters, then follows `next` links
 as given, and yields one row per response with the landed-pages columns.  HTTP errors are landed
-with their status and body; a transport failure is landed with status -1.  A chain stops on an
-error, a missing or null `next`, a link already visited, or after `max_pages` pages (landed with
-status -2).  Rows should be written out once (see `land_pages`) so that a retry never requests
+with their status and body; a transport failure is landed with status -1.  A request that fails
+for a passing reason is repeated a few times first, and every answer is landed.  A chain stops on a
+lasting error, a missing or null `next`, or a link already visited, however long it is.  The pages
+of one scope follow from each other's links, so one task requests them in turn.  Rows should be written out once (see `land_pages`) so that a retry never requests
 the API again for pages already landed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -20,6 +23,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 SCHEMA = ("page_no int, scope_id bigint, request_url string, fetched_at timestamp, "
           "http_status int, body string")
@@ -31,7 +35,7 @@ def _http_get(url: str, timeout: float) -> tuple[int, str]:
             return int(r.status), r.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as e:
         return int(e.code), e.read().decode("utf-8", errors="replace")
-    except (urllib.error.URLError, OSError, ValueError) as e:
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as e:
         return -1, json.dumps({"error": str(e)})
 
 
@@ -41,28 +45,35 @@ def first_page_url(base_url: str, code_commune: str, code_parametre: str, size:
     return f"{base_url}?{q}"
 
 
+def _complete(status: int, body: str) -> dict | None:
+    """The body of a good answer, or None for an error or a body cut short."""
+    try:
+        doc = json.loads(body) if status == 200 else None
+    except ValueError:
+        return None
+    return doc if isinstance(doc, dict) else None
+
+
 def walk_scope(scope_id: int, url: str, get: Callable[[str], tuple[int, str]],
-               max_pages: int) -> Iterator[tuple]:
-    """Request a chain from `url`, yielding landed-page rows in order."""
+               attempts: int = 4, wait: float = 1.0) -> Iterator[tuple]:
+    """Request a chain from `url`, yielding landed-page rows in order.
+
+    Server errors, refusals for too many requests, lost connections and incomplete bodies are
+    requested up to `attempts` times, with twice the `wait` (in seconds) before each repetition.
+    """
     seen: set[str] = set()
     page_no = 1
-    while url:
-        if url in seen:
-            return
-        if page_no > max_pages:
-            yield (page_no, scope_id, url, dt.datetime.now(dt.timezone.utc), -2,
-                   json.dumps({"error": "page cap reached"}))
-            return
+    while url and url not in seen:
         seen.add(url)
-        status, body = get(url)
-        yield (page_no, scope_id, url, dt.datetime.now(dt.timezone.utc), status, body)
-        if status != 200:
-            return
-        try:
-            doc = json.loads(body)
-        except ValueError:
-            return
-        nxt = doc.get("next") if isinstance(doc, dict) else None
+        for attempt in range(attempts):
+            if attempt:
+                time.sleep(wait * 2 ** (attempt - 1))
+            status, body = get(url)
+            yield (page_no, scope_id, url, dt.datetime.now(dt.timezone.utc), status, body)
+            doc = _complete(status, body)
+            if doc is not None or 400 <= status < 500 and status != 429:
+                break
+        nxt = (doc or {}).get("next")
         if not isinstance(nxt, str) or not nxt:
             return
         qs = urllib.parse.parse_qs(urllib.parse.urlparse(nxt).query)
@@ -71,7 +82,7 @@ def walk_scope(scope_id: int, url: str, get: Callable[[str], tuple[int, str]],
 
 
 def fetch_pages(scopes: DataFrame, base_url: str, *, partitions: int | None = None,
-                timeout: float = 30, max_pages: int = 100000) -> DataFrame:
+                timeout: float = 30, attempts: int = 4, wait: float = 1.0) -> DataFrame:
     """Request the pages of every scope (scope_id, code_commune, code_parametre, page_size).
 
     Scopes are spread over `partitions` tasks (which caps the number of concurrent requests);
@@ -88,23 +99,22 @@ def fetch_pages(scopes: DataFrame, base_url: str, *, partitions: int | None = No
 
         cols = ["page_no", "scope_id", "request_url", "fetched_at", "http_status", "body"]
         for b in batches:
-            rows = []
             for scope_id, commune, parametre, size in b.itertuples(index=False):
                 url = first_page_url(base_url, commune, parametre, int(size))
-                rows.extend(walk_scope(int(scope_id), url, get, max_pages))
-            yield pd.DataFrame(rows, columns=cols)
+                for row in walk_scope(int(scope_id), url, get, attempts, wait):
+                    yield pd.DataFrame([row], columns=cols)  # no task holds a whole chain
 
     return s.mapInPandas(run, SCHEMA)
 
 
 def land_pages(fetched: DataFrame, table: str, run_id: int) -> DataFrame:
     """Write fetched responses once into the landing table (appending), tagging them with the
-    run, and return the landing table."""
-    from pyspark.sql import functions as F
+    run, and return the landing table.  New page ids follow the largest one landed so far."""
     spark = fetched.sparkSession
+    last = (spark.table(table).agg(F.max("page_id")).first()[0]
+            if spark.catalog.tableExists(table) else None)
     out = fetched.select(
-        (F.lit(run_id).cast("bigint") * F.lit(1 << 32) + F.monotonically_increasing_id())
-        .alias("page_id"), "scope_id", F.lit(run_id).cast("bigint").alias("run_id"), "page_no",
+        (F.lit(last or 0) + 1 + F.monotonically_increasing_id()).alias("page_id"), "scope_id", F.lit(run_id).cast("bigint").alias("run_id"), "page_no",
         "request_url", "fetched_at", "http_status", "body")
     if spark.catalog.tableExists(table):
         out.write.mode("append").insertInto(table)

@@ -24,11 +24,17 @@ def next_page_no(url: str | Column) -> Column:
 
 
 def parse_landings(pages: DataFrame) -> DataFrame:
-    """Add `_v` (the parsed body, null when it is not JSON), `_data` (the `data` array of
-    variants, null when absent or not an array) and `valid`."""
-    v = F.try_parse_json(F.col("body"))
+    """Add `_v` (the parsed body, null when it is not one JSON value), `_data` (the `data` array of
+    variants, null when absent or not an array) and `valid`.
+
+    A key given twice keeps its last value, which is a session setting of Spark's JSON parser.
+    """
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # the parser ignores what follows a value; as the one element of an array, nothing may follow
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
     return (
-        pages.withColumn("_v", v)
+        pages.withColumn("_v", F.when(alone, F.try_variant_get(listed, "$[0]", "variant")))
         .withColumn("_data", F.try_variant_get(F.col("_v"), "$.data", "array<variant>"))
         .withColumn("valid", F.coalesce((F.col("http_status") == 200) & F.col("_data").isNotNull(),
                                         F.lit(False)))

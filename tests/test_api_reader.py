@@ -2,7 +2,7 @@
 
 import json
 
-from rawflow.sources.api import first_page_url, walk_scope
+from rawflow.sources.api import SCHEMA, first_page_url, land_pages, walk_scope
 
 BASE = "https://api.test/v1/results"
 
@@ -25,18 +25,33 @@ def test_follows_next_links_in_order():
     u2 = u1.replace("page=1", "page=2")
     get, calls = fake({u1: (200, page(1, u2, [{"reference_analyse": "analyse_001"}])),
                        u2: (200, page(2, None, [{"reference_analyse": "analyse_002"}]))})
-    rows = list(walk_scope(7, u1, get, 100))
+    rows = list(walk_scope(7, u1, get))
     assert [r[0] for r in rows] == [1, 2] and calls == [u1, u2]
     assert [json.loads(r[5])["data"][0]["reference_analyse"] for r in rows] == [
         "analyse_001", "analyse_002"]
 
 
-def test_stops_on_error_cycle_and_cap():
+def test_stops_on_lasting_errors_and_cycles():
     u1 = first_page_url(BASE, "45234", "1340", 2)
     get, _ = fake({u1: (503, '{"error": "down"}')})
-    assert [r[4] for r in walk_scope(1, u1, get, 100)] == [503]
+    assert [r[4] for r in walk_scope(1, u1, get, 3, wait=0)] == [503] * 3
+    get, _ = fake({u1: (404, "")})
+    assert [r[4] for r in walk_scope(1, u1, get, 3, wait=0)] == [404]
     get, calls = fake({u1: (200, page(1, u1, []))})
-    assert len(list(walk_scope(1, u1, get, 100))) == 1 and calls == [u1]
+    assert len(list(walk_scope(1, u1, get))) == 1 and calls == [u1]
+
+
+def test_goes_on_after_an_interrupted_transfer():
+    u1 = first_page_url(BASE, "45234", "1340", 2)
     u2 = u1.replace("page=1", "page=2")
-    get, _ = fake({u1: (200, page(1, u2, [])), u2: (200, page(2, None, []))})
-    assert [r[4] for r in walk_scope(1, u1, get, 1)] == [200, -2]
+    # answers made up for the test: a body cut short, then the whole one
+    answers = {u1: [(200, '{"data": [{"a"'), (-1, "{}"), (200, page(1, u2, []))],
+               u2: [(200, page(2, None, []))]}
+    rows = list(walk_scope(1, u1, lambda url: answers[url].pop(0), wait=0))
+    assert [(r[0], r[4]) for r in rows] == [(1, 200), (1, -1), (1, 200), (2, 200)]
+
+
+def test_page_ids_differ_between_runs(spark):
+    one = spark.createDataFrame([(1, 5, "u", None, 200, "{}")] * 3, SCHEMA)
+    land_pages(one, "landed_twice", 7)
+    assert land_pages(one, "landed_twice", 7).select("page_id").distinct().count() == 6

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from rawflow.functions.render import utc_wall_clock
 from rawflow.functions.timestamps import parse_utc_timestamp
 from rawflow.operators import analytics, changes, checks, duplicates, networks, profile, records
 from rawflow.plans import ingest, publish
@@ -297,3 +298,27 @@ def test_gate_publishes_only_clean_candidates(spark):
     bad = ingest.gated_ingest(scopes_df(spark, [1]), dirty, "gate_table").first()
     assert (list(bad["failed_checks"]), bad["published"]) == (["duplicates", "nested_list"], False)
     assert sorted(r["reference_analyse"] for r in spark.table("gate_table").collect()) == ["a", "b"]
+
+
+def test_only_one_json_object_is_a_valid_page(spark):
+    # corrupted on purpose: text after the object, a second object, keys given twice
+    good = '{"data":[{"a":1,"a":2},{"b":3}],"next":null}'
+    rows = [(1, 1, 200, good), (2, 1, 200, good + " x"), (3, 1, 200, good + '{"c":1}'),
+            (4, 1, 200, good + "," + good), (5, 1, 200, " " + good + "\n"), (6, 1, 200, None)]
+    got = [(r.scope_id, r.record) for r in landed.page_records(pages_df(spark, rows)).collect()]
+    assert sorted(got) == [(s, x) for s in (1, 5) for x in ('{"a":2}', '{"b":3}')]
+
+
+def test_failed_schema_change_keeps_the_table(spark):
+    publish.replace_table(spark.range(3), "kept_table")
+    odd = spark.range(2).select(F.struct(F.col("id").alias("a b")).alias("s"))
+    assert publish.replace_table(odd, "kept_table").collect()[0].s["a b"] in (0, 1)
+    assert spark.table("kept_table").count() == 2
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("kept_table_")]
+
+
+def test_long_fractions_and_utc_text(spark):
+    df = spark.createDataFrame([("2026-10-25T01:30:00.1234567891234Z",)], "t string")
+    assert df.select(F.unix_micros(parse_utc_timestamp("t"))).first()[0] % 10**6 == 123456
+    assert df.select(utc_wall_clock(parse_utc_timestamp("t")).cast("string")).first()[0] == (
+        "2026-10-25 01:30:00.123456")
