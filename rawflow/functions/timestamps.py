@@ -58,9 +58,3 @@ def parse_utc_timestamp(text: str | Column, *, strict: bool = False) -> Column:
         return parsed
     junk = s.isNotNull() & (s != F.lit("")) & parsed.isNull()
     return F.when(junk, F.raise_error(F.concat(F.lit("unparseable date: "), s))).otherwise(parsed)
-
-
-def is_valid_date_text(text: str | Column) -> Column:
-    """False only for non-empty text that does not parse (never null)."""
-    s = _col(text)
-    return s.isNull() | (s == F.lit("")) | parse_utc_timestamp(s).isNotNull()

@@ -375,16 +375,23 @@ def network_clusters(spark: SparkSession, tables: str) -> DataFrame:
 # ---- extraction batches --------------------------------------------------------------------
 
 def merge_result_updates(spark: SparkSession, tables: str) -> DataFrame:
-    merged = changes.merge_updates(_results(spark, tables), _updates(spark, tables))
-    return publish.replace_table(merged, "merged_results")
+    """The merged table.  Updates without a whole key are set aside in merged_results_quarantine."""
+    updates = _updates(spark, tables)
+    publish.replace_table(changes.quarantine_null_keys(updates), "merged_results_quarantine")
+    return publish.replace_table(changes.merge_updates(_results(spark, tables), updates),
+                                 "merged_results")
 
 
 def append_new_results(spark: SparkSession, tables: str) -> DataFrame:
-    # one store per source folder, created from its stored table on first use
-    import hashlib
-    name = "appended_results_" + hashlib.sha1(tables.rstrip("/").encode()).hexdigest()[:10]
+    """The stored table with new results appended.  A store belongs to one state of the source's
+    files: a rerun appends to it, and changed files start another."""
+    stored = _results(spark, tables)
+    files = stored.select("_metadata.file_path", "_metadata.file_size",
+                          "_metadata.file_modification_time")
+    state = files.distinct().agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0]
+    name = f"appended_results_{state}".lower()
     if not spark.catalog.tableExists(name):
-        publish.replace_table(_results(spark, tables).select(*STORED_NAMES), name)
+        publish.replace_table(stored.select(*STORED_NAMES), name)
     new = changes.new_results(spark.table(name), _updates(spark, tables))
     return publish.append_rows(new, name)
 
@@ -429,7 +436,13 @@ def dynamic_partition_refresh(spark: SparkSession, tables: str) -> DataFrame:
 # ---- production runs ---------------------------------------------------------------------
 
 def paged_scan(spark: SparkSession, tables: str) -> DataFrame:
-    return chains.paged_scan(_scopes(spark, tables), _pages(spark, tables))
+    """The records of complete chains.  The other scopes are listed, with the reason, in table
+    scanned_incomplete_scopes."""
+    scopes, pages = _scopes(spark, tables), _pages(spark, tables)
+    walk = chains.walk_chains(pages)
+    verdicts = chains.page_chain_integrity(scopes, pages, walk)
+    publish.replace_table(verdicts.where("status <> 'complete'"), "scanned_incomplete_scopes")
+    return chains.paged_scan(scopes, pages, walk)
 
 
 def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -477,7 +490,7 @@ def stream_ingest_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_upsert_updates(spark: SparkSession, tables: str) -> DataFrame:
     root = _scratch(spark, "upsert_updates")
-    name = "streamed_results"
+    name = "streamed_results_by_department"
     stream_updates.stream_upsert_updates(spark, _results(spark, tables),
                                          stream_source(tables, "result_updates"), f"{root}/out",
                                          f"{root}/checkpoint", name)

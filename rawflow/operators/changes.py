@@ -59,12 +59,6 @@ def new_results(stored: DataFrame, updates: DataFrame, key: list[str] | None = N
     return win.join(stored.where(_has_key(key)).select(*key), key, "left_anti")
 
 
-def append_new_results(stored: DataFrame, updates: DataFrame, key: list[str] | None = None
-                       ) -> DataFrame:
-    """Stored rows unchanged plus the new keys' winning rows."""
-    return stored.unionByName(new_results(stored, updates, key))
-
-
 def snapshot_diff(stored: DataFrame, updates: DataFrame, key: list[str] | None = None
                   ) -> DataFrame:
     """Each update key as `added`, `changed` or `unchanged` against the stored table.

@@ -12,8 +12,9 @@ import datetime as dt
 import uuid
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 VERSION_PROPERTY = "rawflow.version"
 MANIFEST = "_partitions"
@@ -25,7 +26,8 @@ def storage_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rawflow_tables"
 
 
-def _fresh_location(spark: SparkSession, name: str, root: str | None) -> str:
+def fresh_location(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A new folder for the next version of table `name`."""
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{(root or storage_root(spark)).rstrip('/')}/{name}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -40,27 +42,29 @@ def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     The rows go to a new folder first; the catalog is switched only after that write has
     committed, so a failed write leaves the previous table readable and a rerun never appends.
     """
-    spark = df.sparkSession
-    loc = _fresh_location(spark, name, root)
+    loc = fresh_location(df.sparkSession, name, root)
     df.write.mode("errorifexists").parquet(loc)
-    if spark.catalog.tableExists(name):
-        current = spark.table(name).schema
-        if current == df.schema:
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(loc)}")
-        else:
-            # the new table exists before the old one gives up its name, and is dropped last
-            mark = loc.rstrip("/").rsplit("/", 1)[-1].replace("-", "_")
-            new, old = f"{name}_new_{mark}", f"{name}_old_{mark}"
-            spark.catalog.createTable(new, loc, "parquet", df.schema)
-            spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
-            try:
-                spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
-            except Exception:
-                spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
-                raise
-            spark.sql(f"DROP TABLE {old}")
+    return switch_table(df.sparkSession, name, loc, df.schema)
+
+
+def switch_table(spark: SparkSession, name: str, loc: str, schema: StructType) -> DataFrame:
+    """Let table `name` read the Parquet files in folder `loc` from now on, and return it."""
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, loc, "parquet", schema)
+    elif spark.table(name).schema == schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(loc)}")
     else:
-        spark.catalog.createTable(name, loc, "parquet", df.schema)
+        # the new table exists before the old one gives up its name, and is dropped last
+        mark = uuid.uuid4().hex[:12]
+        new, old = f"{name}_new_{mark}", f"{name}_old_{mark}"
+        spark.catalog.createTable(new, loc, "parquet", schema)
+        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
+        try:
+            spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
+        except Exception:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
+            raise
+        spark.sql(f"DROP TABLE {old}")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -82,101 +86,102 @@ def table_stats(table: DataFrame) -> DataFrame:
 
 
 # ---- partitioned tables behind a view ----------------------------------------------------
+#
+# Folder names can't tell empty text from null, so rows are partitioned by a text key made from the
+# value, and the value itself stays in the files.
 
-def _version_table(name: str) -> str:
-    return f"{name}__{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-
+def partition_key(value: Column | str) -> Column:
+    """The text that names a value's partition: `v` and the value, or `null`."""
+    text = (F.col(value) if isinstance(value, str) else value).cast("string")
+    return F.when(text.isNull(), "null").otherwise(F.concat(F.lit("v"), text))
 
-def _partition_value_sql(v: str | None) -> str:
-    return "'__HIVE_DEFAULT_PARTITION__'" if v is None else _quote(v)
 
+def _key_column(partition: str) -> str:
+    return f"{partition}_key"
 
-def _partitioned_ddl(schema, partition: str) -> str:
-    cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != partition]
-    return ", ".join(cols + [f"`{partition}` {schema[partition].dataType.simpleString()}"])
 
-
-def _register_version(spark: SparkSession, name: str, ddl: str, columns: list[str],
-                      partition: str, loc: str, parts: list[tuple[str | None, str]]) -> None:
+def _register_version(spark: SparkSession, name: str, schema: StructType, partition: str, loc: str,
+                      parts: list[tuple[str, str]]) -> None:
     """Record the partition manifest, register the version table and switch the view to it."""
-    manifest = f"{loc}/{MANIFEST}"
-    spark.createDataFrame(parts, "value string, location string").coalesce(1).write.mode(
+    manifest, key = f"{loc}/{MANIFEST}", _key_column(partition)
+    spark.createDataFrame(parts, "key string, location string").coalesce(1).write.mode(
         "errorifexists").parquet(manifest)
-    vt = _version_table(name)
-    spark.sql(f"CREATE TABLE {vt} ({ddl}) USING parquet PARTITIONED BY (`{partition}`) "
-              f"LOCATION {_quote(loc)}")
+    version = f"{name}__{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(f"CREATE TABLE {version} ({columns}, `{key}` string) USING parquet "
+              f"PARTITIONED BY (`{key}`) LOCATION {_quote(loc)}")
     if parts:
-        specs = " ".join(f"PARTITION (`{partition}` = {_partition_value_sql(v)}) "
-                         f"LOCATION {_quote(p)}" for v, p in parts)
-        spark.sql(f"ALTER TABLE {vt} ADD IF NOT EXISTS {specs}")
-    cols = ", ".join(f"`{c}`" for c in columns)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{vt}', "
-              f"'{MANIFEST_PROPERTY}' = {_quote(manifest)}) AS SELECT {cols} FROM {vt}")
+        specs = " ".join(f"PARTITION (`{key}` = {_quote(k)}) LOCATION {_quote(p)}"
+                         for k, p in parts)
+        spark.sql(f"ALTER TABLE {version} ADD IF NOT EXISTS {specs}")
+    names = ", ".join(f"`{f.name}`" for f in schema)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}', "
+              f"'{MANIFEST_PROPERTY}' = {_quote(manifest)}) AS SELECT {names} FROM {version}")
 
 
-def _write_partitions(df: DataFrame, partition: str, loc: str) -> list[tuple[str | None, str]]:
-    """Write `df` partitioned by `partition` under `loc`; return (value, folder) per partition,
-    listed from storage so that the data is computed only once."""
-    spark = df.sparkSession
-    df.write.mode("errorifexists").partitionBy(partition).parquet(loc)
+def _write_partitions(df: DataFrame, partition: str, loc: str) -> list[tuple[str, str]]:
+    """Write `df` under `loc`, one folder for each key; return (key, folder) pairs, listed from
+    storage so that the data is computed only once.
+
+    Rows are brought together by key first, so a small partition is one file, while Spark splits
+    a large one over several tasks.
+    """
+    spark, key = df.sparkSession, _key_column(partition)
+    (df.withColumn(key, partition_key(partition)).hint("rebalance", F.col(key))
+     .write.mode("errorifexists").partitionBy(key).parquet(loc))
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(loc)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = []
-    for st in fs.listStatus(path):
-        folder = st.getPath().getName()
-        if st.isDirectory() and folder.startswith(partition + "="):
-            raw = folder.split("=", 1)[1]
-            value = None if raw == "__HIVE_DEFAULT_PARTITION__" else unquote(raw)
-            parts.append((value, st.getPath().toString()))
-    return parts
+    folders = [st.getPath() for st in fs.listStatus(path) if st.isDirectory()]
+    return [(unquote(p.getName().split("=", 1)[1]), p.toString()) for p in folders
+            if p.getName().startswith(key + "=")]
 
 
 def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    if MANIFEST_PROPERTY not in found:
+        raise ValueError(f"{name} is not a partitioned table published by rawflow")
+    return found
 
 
 def publish_partitioned(df: DataFrame, name: str, partition: str = "code_departement",
                         root: str | None = None) -> DataFrame:
-    """Publish `df` as a table partitioned by the exact values of `partition` (null in a
-    partition of its own), readable as one table `name` in the original column order.
+    """Publish `df` as a table partitioned by the exact values of `partition` (null and empty text
+    in partitions of their own), readable as one table `name` in the original column order.
 
     Data is written to a new folder; readers are switched by replacing the view `name` once the
-    version table is registered.
+    version table is registered.  `partition` should have few values: the catalog lists them all.
     """
     spark = df.sparkSession
-    loc = _fresh_location(spark, name, root)
-    parts = _write_partitions(df, partition, loc)
-    _register_version(spark, name, _partitioned_ddl(df.schema, partition), df.columns, partition,
-                      loc, parts)
+    loc = fresh_location(spark, name, root)
+    _register_version(spark, name, df.schema, partition, loc, _write_partitions(df, partition, loc))
     return spark.table(name)
 
 
-def partition_locations(spark: SparkSession, name: str) -> list[tuple[str | None, str]]:
-    """(value, folder) of every partition of the current version behind view `name`."""
-    manifest = _properties(spark, name).get(MANIFEST_PROPERTY)
-    if manifest is None:
-        raise ValueError(f"{name} is not a partitioned table published by rawflow")
-    return [(r["value"], r["location"]) for r in spark.read.parquet(manifest).collect()]
+def partition_locations(spark: SparkSession, name: str) -> list[tuple[str, str]]:
+    """(key, folder) of every partition of the current version behind view `name`; see
+    `partition_key`."""
+    manifest = _properties(spark, name)[MANIFEST_PROPERTY]
+    return [(r["key"], r["location"]) for r in spark.read.parquet(manifest).collect()]
 
 
-def refresh_partitions(new_rows: DataFrame, name: str, touched: DataFrame,
-                       partition: str = "code_departement", root: str | None = None) -> DataFrame:
-    """Publish a new version of partitioned table `name` in which only the partitions listed in
-    `touched` (one column, `partition`) are rewritten, with the rows of `new_rows`; every other
-    partition keeps its existing files.  Readers switch when the view is replaced.
+def read_partitions(spark: SparkSession, name: str, keys: list[str],
+                    partition: str = "code_departement") -> DataFrame:
+    """The rows of some partitions of table `name`; no file of another partition is opened."""
+    version = spark.table(_properties(spark, name)[VERSION_PROPERTY])
+    return version.where(F.col(_key_column(partition)).isin(keys)).drop(_key_column(partition))
 
-    The partition lists are catalog metadata (one entry per partition value), not data.
-    """
+
+def refresh_partitions(new_rows: DataFrame, name: str, keys: list[str],
+                       partition: str = "code_departement", root: str | None = None) -> DataFrame:
+    """Publish a new version of partitioned table `name` in which only the partitions `keys` are
+    rewritten, with the rows of `new_rows`; every other partition keeps its existing files.
+    Readers switch when the view is replaced."""
     spark = new_rows.sparkSession
-    current = partition_locations(spark, name)
-    touched_values = {r[0] for r in touched.select(partition).distinct().collect()}
-    loc = _fresh_location(spark, name, root)
+    kept = [(k, p) for k, p in partition_locations(spark, name) if k not in set(keys)]
+    loc = fresh_location(spark, name, root)
     rewritten = _write_partitions(new_rows, partition, loc)
-    kept = [(v, p) for v, p in current if v not in touched_values]
-    table = spark.table(name)
-    _register_version(spark, name, _partitioned_ddl(table.schema, partition), table.columns,
-                      partition, loc, kept + rewritten)
+    _register_version(spark, name, spark.table(name).schema, partition, loc, kept + rewritten)
     return spark.table(name)
 
 

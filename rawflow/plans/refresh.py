@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rawflow.operators.changes import KEY, merge_updates, winning_updates
-from rawflow.plans.publish import refresh_partitions
+from rawflow.plans.publish import partition_key, read_partitions, refresh_partitions
+from rawflow.session import cut_lineage
 
 
 def dynamic_partition_refresh(spark: SparkSession, name: str, updates: DataFrame,
@@ -15,17 +15,15 @@ def dynamic_partition_refresh(spark: SparkSession, name: str, updates: DataFrame
     """Upsert `updates` into partitioned table `name`, rewriting only touched partitions.
 
     A partition is touched when it receives a winning update row or holds a stored row of an
-    updated key.  Only the stored rows of touched partitions are read for the merge; the new
-    version reuses the files of every other partition.
+    updated key.  Finding them reads three columns of the table; the merge then opens the files of
+    touched partitions only, and the new version reuses those of every other partition.
     """
+    winners = cut_lineage(winning_updates(updates, KEY))
     stored = spark.table(name)
-    win = winning_updates(updates, KEY)
-    keys = win.select(*KEY).distinct()
-    touched = (win.select(partition)
-               .unionByName(stored.join(keys, KEY, "left_semi").select(partition))
-               .distinct())
-    t = touched.alias("t")
-    scoped = stored.alias("s").join(t, F.col(f"s.{partition}").eqNullSafe(F.col(f"t.{partition}")),
-                                    "left_semi")
-    merged = merge_updates(scoped, updates, KEY).select(*stored.columns)
-    return refresh_partitions(merged, name, touched, partition, root)
+    touched = winners.select(partition).unionByName(
+        stored.join(winners.select(*KEY), KEY, "left_semi").select(partition))
+    # one short text for each partition
+    keys = [r["key"] for r in touched.select(partition_key(partition).alias("key")).distinct()
+            .collect()]
+    merged = merge_updates(read_partitions(spark, name, keys, partition), winners, KEY)
+    return refresh_partitions(merged.select(*stored.columns), name, keys, partition, root)

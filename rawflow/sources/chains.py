@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from rawflow.session import cut_lineage
 from rawflow.sources.landed import choose_landings, landing_meta
 
+
 @dataclass
 class ChainWalk:
     """Result of walking every scope's chain.
@@ -37,9 +38,10 @@ class ChainWalk:
 
 def chain_nodes(pages: DataFrame) -> DataFrame:
     """Chosen landing per scope page, with its link kind: `end`, `nokey`, `missing` or `link`."""
-    chosen = choose_landings(landing_meta(pages)).select(
+    # stored before it meets itself in the join, so that bodies are parsed once
+    chosen = cut_lineage(choose_landings(landing_meta(pages)).select(
         "scope_id", "page_no", "page_id", "n_records", "declared", "has_next_key", "next_url",
-        "next_page")
+        "next_page"))
     targets = chosen.select("scope_id", F.col("page_no").alias("next_page"),
                             F.lit(True).alias("_target"))
     kind = (
@@ -112,14 +114,14 @@ def walk_chains(pages: DataFrame) -> ChainWalk:
             frontier.join(j, ["scope_id", "node"], "left")
             .select("scope_id", F.explode(
                 F.when(F.col("_steps") > 0, F.array(me, child)).otherwise(F.array(me))).alias("x"))
-            .select("scope_id", "x.node", "x.step", "x.before")
+            # a page reached twice leads to the same pages both times: its first visit is enough,
+            # and cycles never make more rows than there are pages
+            .groupBy("scope_id", F.col("x.node").alias("node"))
+            .agg(F.min(F.struct("x.step", "x.before")).alias("f"))
+            .select("scope_id", "node", "f.step", "f.before")
         )
-    first = (
-        frontier.groupBy("scope_id", "node")
-        .agg(F.min(F.struct("step", "before")).alias("f"))
-        .select("scope_id", F.col("node").alias("page_no"), F.col("f.step").alias("step"),
-                F.col("f.before").alias("records_before"))
-    )
+    first = frontier.select("scope_id", F.col("node").alias("page_no"), "step",
+                            F.col("before").alias("records_before"))
     visits = cut_lineage(
         first.join(nodes, ["scope_id", "page_no"]).select(
             "scope_id", "page_no", "page_id", "n_records", "step", "records_before", "kind",

@@ -59,10 +59,6 @@ def landing_meta(pages: DataFrame) -> DataFrame:
     ).withColumn("next_page", next_page_no("next_url"))
 
 
-def _latest_first() -> list[Column]:
-    return [F.col("fetched_at").desc(), F.col("page_id").desc()]
-
-
 def choose_landings(meta: DataFrame) -> DataFrame:
     """One valid landing per (scope_id, page_no): the latest fetched_at, then larger page_id.
 

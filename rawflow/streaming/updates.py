@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rawflow.functions.columns import strip_text, utc_date
-from rawflow.operators.changes import merge_updates, winning_updates
-from rawflow.plans.publish import replace_table
+from rawflow.operators.changes import KEY, winning_updates
+from rawflow.plans.publish import publish_partitioned
+from rawflow.plans.refresh import dynamic_partition_refresh
 from rawflow.schema import BATCH_SCHEMA
 from rawflow.streaming.common import file_stream, read_batches, run_available, write_batch
 
@@ -18,27 +19,23 @@ def stream_upsert_updates(spark: SparkSession, stored: DataFrame, source: str, r
                           max_files_per_trigger: int | None = None) -> None:
     """Upsert extraction batches into `table` as they arrive.
 
-    The state is the set of winning update rows per key, kept under `<root>/winners/batch_id=N`
-    (one version per micro-batch).  Each micro-batch combines the previous winners with its own
-    rows under the same order, so the result does not depend on arrival order or batch
-    boundaries, and re-applying a batch changes nothing.  The published table is the stored
-    frame with every updated key replaced by its winner.
+    `table` is partitioned by department and starts as the rows of `stored`.  Each micro-batch
+    keeps its winning rows under `<root>/winners/batch_id=N`, compares them with the earlier
+    winners of the same keys, and rewrites only the partitions that these keys touch.  The result
+    doesn't depend on arrival order or batch boundaries, and re-applying a batch changes nothing.
     """
     winners_root = f"{root.rstrip('/')}/winners"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        previous = read_batches(s, winners_root, BATCH_SCHEMA)
-        if batch_id > 0:
-            last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-            previous = previous.where(F.col("batch_id") == F.lit(last))
+        write_batch(winning_updates(batch.select(*BATCH_SCHEMA.names)), winners_root, batch_id)
+        winners = read_batches(s, winners_root, BATCH_SCHEMA, before=batch_id + 1)
+        if batch_id == 0 or not s.catalog.tableExists(table):
+            publish_partitioned(stored, table, root=table_root)
         else:
-            previous = previous.where(F.lit(False))
-        combined = previous.drop("batch_id").unionByName(batch.select(*BATCH_SCHEMA.names))
-        write_batch(winning_updates(combined), winners_root, batch_id)
-        current = read_batches(s, winners_root, BATCH_SCHEMA).where(
-            F.col("batch_id") == batch_id).drop("batch_id")
-        replace_table(merge_updates(stored, current), table, table_root)
+            arrived = winners.where(F.col("batch_id") == batch_id).select(*KEY)
+            winners = winners.join(arrived, KEY, "left_semi")
+        dynamic_partition_refresh(s, table, winners.select(*BATCH_SCHEMA.names), root=table_root)
 
     run_available(file_stream(spark, source, BATCH_SCHEMA, max_files_per_trigger), handle,
                   checkpoint)

@@ -202,8 +202,8 @@ def test_partition_refresh_rewrites_only_touched(spark):
         "extracted_at timestamp")
     out = dynamic_partition_refresh(spark, "trap_parts", upd)
     after = dict(publish.partition_locations(spark, "trap_parts"))
-    assert after["01"] == before["01"] and after[None] == before[None]
-    assert after["02"] != before["02"]
+    assert after["v01"] == before["v01"] and after["null"] == before["null"]
+    assert after["v02"] != before["v02"]
     got = sorted(((r[0] or ""), r[3]) for r in out.collect())
     assert got == [("", 3.0), ("01", 1.0), ("02", 20.0)]
 
@@ -322,3 +322,35 @@ def test_long_fractions_and_utc_text(spark):
     assert df.select(F.unix_micros(parse_utc_timestamp("t"))).first()[0] % 10**6 == 123456
     assert df.select(utc_wall_clock(parse_utc_timestamp("t")).cast("string")).first()[0] == (
         "2026-10-25 01:30:00.123456")
+
+
+def test_partitions_keep_empty_text_and_null_apart(spark):
+    rows = [("", 1), (None, 2), ("01", 3), ("a/b =%", 4), ("null", 5)]
+    out = publish.publish_partitioned(spark.createDataFrame(rows, "code_departement string, x int"),
+                                      "trap_empty_text")
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[1]) == rows
+    some = publish.read_partitions(spark, "trap_empty_text", ["v", "null"])
+    assert sorted(r["x"] for r in some.collect()) == [1, 2]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [code_departement_key" in plan
+
+
+def test_partition_files_do_not_grow_with_tasks(spark):
+    df = spark.range(0, 4000, 1, 16).select((F.col("id") % 40).cast("string").alias(
+        "code_departement"), "id")
+    publish.publish_partitioned(df, "trap_few_files")
+    assert len(spark.table("trap_few_files").inputFiles()) <= 50
+
+
+def test_cycles_beside_a_long_chain_add_no_rows(spark):
+    link = "https://api.example.org/r?page="
+    rows = [(1, n, body([rec("a")], link + str(n + 1) if n < 70 else None)) for n in range(1, 71)]
+    rows += [(s, n, body([rec("b")], link + str(3 - n))) for s in range(2, 12) for n in (1, 2)]
+    pages = spark.createDataFrame(
+        [(i, s, 1, n, link + str(n), T0, 200, b) for i, (s, n, b) in enumerate(rows)],
+        "page_id bigint, scope_id bigint, run_id bigint, page_no int, request_url string, "
+        "fetched_at timestamp, http_status int, body string")
+    walk = chains.walk_chains(pages)
+    assert walk.visits.count() == 70 + 20
+    found = {r["scope_id"]: (r["status"], r["pages_walked"]) for r in walk.scopes.collect()}
+    assert found == {1: ("complete", 70)} | {s: ("cycle", 2) for s in range(2, 12)}
