@@ -8,12 +8,12 @@ These are the entry points a scheduler calls; the operators they use live in `ra
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from rawflow.operators import (
     analytics,
     changes,
@@ -25,7 +25,8 @@ from rawflow.operators import (
     records,
     relational,
 )
-from rawflow.plans import ingest, publish, refresh
+from rawflow.plans import ingest, publish, refresh, warehouse
+from rawflow.plans.versions import TableVersions
 from rawflow.schema import STORED_NAMES, STORED_SCHEMA
 from rawflow.session import checkpoint_dir
 from rawflow.sources import api, chains, landed
@@ -257,8 +258,8 @@ def stream_source(tables: str, name: str) -> str:
 
 
 def _scratch(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of a streaming job, below the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/rawflow_streams/{job}-{uuid.uuid4().hex}"
+    """A fresh folder for one run of a job, below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/rawflow_runs/{job}-{uuid.uuid4().hex}"
 
 
 # ---- stored table: model, duplicates, analytics ------------------------------------------
@@ -368,6 +369,10 @@ def kpi_indicators(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.kpi_indicators(_results(spark, tables))
 
 
+def nonconformity_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.nonconformity_episodes(_results(spark, tables))
+
+
 def network_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return networks.network_clusters(_results(spark, tables))
 
@@ -479,6 +484,42 @@ def fetch_pages(spark: SparkSession, tables: str) -> DataFrame:
     return api.land_pages(fetched, "landed_pages", run_id)
 
 
+def ingest_from_api(spark: SparkSession, tables: str) -> DataFrame:
+    """The results table after a run answered by the recorded API responses."""
+    return ingest.ingest_from_api(_scopes(spark, tables), read_table(spark, tables, "api_responses"),
+                                  "api_results")[0].table
+
+
+def api_run_report(spark: SparkSession, tables: str) -> DataFrame:
+    """How each scope of the same run ended, with its requests, records and stored rows."""
+    return ingest.ingest_from_api(_scopes(spark, tables), read_table(spark, tables, "api_responses"),
+                                  "reported_api_results")[1]
+
+
+def build_warehouse(spark: SparkSession, tables: str) -> DataFrame:
+    """The test results of the model's tables, which are published together."""
+    return warehouse.build_warehouse(_results(spark, tables), _communes(spark, tables),
+                                     _parametres(spark, tables), "warehouse_tests")
+
+
+def expire_table_versions(spark: SparkSession, tables: str, keep: int = 3) -> DataFrame:
+    """Replace a table with each extraction batch in turn, remove all but the newest `keep`
+    versions and count the rows of those that are left."""
+    updates = _updates(spark, tables)
+    versions = TableVersions(spark, "versioned_results")
+    # one number for each batch
+    numbers = [r[0] for r in updates.select("batch_no").distinct().orderBy("batch_no").collect()]
+    for number in numbers:
+        versions.replace(updates.where(F.col("batch_no") == number).select(*STORED_NAMES))
+    left = versions.expire(keep)
+    counts = [spark.read.schema(STORED_SCHEMA).parquet(folder).groupBy().agg(
+        F.lit(number).cast("int").alias("batch_no"), F.count(F.lit(1)).alias("rows"),
+        F.lit(folder == left[-1]).alias("is_current"))
+        for number, folder in zip(numbers[-keep:], left)]
+    return reduce(DataFrame.unionByName, counts) if counts else spark.createDataFrame(
+        [], "batch_no int, rows bigint, is_current boolean")
+
+
 # ---- streams -----------------------------------------------------------------------------
 
 def stream_ingest_pages(spark: SparkSession, tables: str) -> DataFrame:
@@ -513,6 +554,7 @@ def stream_dedup_updates(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingested_volume_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Volume summary of the rows a production run would publish: complete chains only, bad
-    records left out.  Nothing is written."""
-    cand = ingest.build_candidate(_scopes(spark, tables), _pages(spark, tables))
+    records left out.  No table is published."""
+    cand = ingest.build_candidate(_scopes(spark, tables), _pages(spark, tables),
+                                  _scratch(spark, "volume_summary"))
     return profile.volume_summary(cand.good)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rawflow.functions.columns import is_finite, strip_text, utc_date, utc_month, utc_year
+from rawflow.functions.columns import blank_to_null, is_finite, strip_text, utc_date, utc_month, utc_year
 
 FLAGS = ["conformite_limites_bact_prelevement", "conformite_limites_pc_prelevement",
          "conformite_references_bact_prelevement", "conformite_references_pc_prelevement"]
@@ -210,6 +210,37 @@ def kpi_indicators(df: DataFrame) -> DataFrame:
         (F.col("_num") / F.col("results")).alias("numeric_share"))
 
 
+def nonconformity_episodes(df: DataFrame) -> DataFrame:
+    """Each commune's periods of non-conforming water.
+
+    A day is bad when any result of the commune carries flag N in the bacteriological or the
+    physico-chemical limit check, and good when there is none but some C; other days say nothing.
+    An episode is a run of bad days without a good day between them; recovered_on is the first
+    good day after it.  Rows are reduced to one per commune and day before they are put in order.
+    """
+    bact, pc = (F.coalesce(F.upper(strip_text(c)), F.lit("")) for c in FLAGS[:2])
+    days = (df.select(blank_to_null("code_commune").alias("code_commune"),
+                      utc_date("date_prelevement").alias("day"), bact.alias("b"), pc.alias("p"))
+            .where(F.col("code_commune").isNotNull() & F.col("day").isNotNull())
+            .groupBy("code_commune", "day")
+            .agg(F.bool_or(F.col("b") == "N").alias("bact"), F.bool_or(F.col("p") == "N").alias("pc"),
+                 F.bool_or((F.col("b") == "C") | (F.col("p") == "C")).alias("c"))
+            .withColumn("bad", F.col("bact") | F.col("pc")).where("bad OR c"))
+    by_day = Window.partitionBy("code_commune").orderBy("day")
+    # bad days with the same number of good days before them belong together
+    return (days.withColumn("good_before", F.count_if(~F.col("bad")).over(
+                by_day.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("code_commune", "good_before")
+            .agg(F.min(F.when(~F.col("bad"), F.col("day"))).alias("good_day"),
+                 F.min(F.when(F.col("bad"), F.col("day"))).alias("first_day"),
+                 F.max(F.when(F.col("bad"), F.col("day"))).alias("last_day"),
+                 F.count_if("bad").alias("bad_days"), F.bool_or("bact").alias("bact"),
+                 F.bool_or("pc").alias("pc"))
+            .withColumn("recovered_on", F.lead("good_day").over(
+                Window.partitionBy("code_commune").orderBy("good_before")))
+            .where("bad_days > 0").drop("good_before", "good_day"))
+
+
 # Reference SQL (DuckDB, over views named after the tables) used by the tests.
 _STRIP = r"'^[\s\x0b\x1c-\x1f\x{85}\p{Z}]+|[\s\x0b\x1c-\x1f\x{85}\p{Z}]+$'"
 _UTC_DAY = "(date_prelevement AT TIME ZONE 'UTC')::DATE"
@@ -327,3 +358,25 @@ SELECT code_commune, code_parametre, count(*)::BIGINT AS n,
        CASE WHEN var_pop(t) > 0 THEN regr_slope(v, t) END AS slope_per_year, avg(v) AS mean_value
 FROM d GROUP BY 1, 2 HAVING count(*) >= 10
 """
+
+NONCONFORMITY_EPISODES_SQL = f"""
+WITH r AS (
+  SELECT nullif(regexp_replace(code_commune, {_STRIP}, '', 'g'), '') AS code_commune,
+         {_UTC_DAY} AS day,
+         coalesce(upper(regexp_replace(conformite_limites_bact_prelevement, {_STRIP}, '', 'g')), '') AS b,
+         coalesce(upper(regexp_replace(conformite_limites_pc_prelevement, {_STRIP}, '', 'g')), '') AS p
+  FROM water_results
+), d AS (
+  SELECT code_commune, day, bool_or(b = 'N') AS bact, bool_or(p = 'N') AS pc,
+         bool_or(b = 'C' OR p = 'C') AS c
+  FROM r WHERE code_commune IS NOT NULL AND day IS NOT NULL GROUP BY ALL
+), good AS (SELECT code_commune, day FROM d WHERE c AND NOT (bact OR pc)),
+bad AS (
+  SELECT d.*, (SELECT min(good.day) FROM good
+               WHERE good.code_commune = d.code_commune AND good.day > d.day) AS recovered_on
+  FROM d WHERE bact OR pc
+)
+SELECT code_commune, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS bad_days,
+       bool_or(bact) AS bact, bool_or(pc) AS pc, recovered_on
+FROM bad GROUP BY code_commune, recovered_on
+"""
