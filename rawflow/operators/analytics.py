@@ -183,18 +183,22 @@ def limit_exceedances(df: DataFrame, parametres: DataFrame) -> DataFrame:
 
 
 def kpi_indicators(df: DataFrame) -> DataFrame:
-    """Water-quality indicators per department and UTC year for dashboards: samples, results,
-    communes, the share of samples whose bacteriological and physico-chemical limit flags are
-    `C` (among flagged samples), and the share of results with a finite numeric value.
+    """Water-quality indicators per department and UTC year for dashboards: samples, results, the
+    share of conforming samples by bacteriological and by physico-chemical limits, and the share of
+    results with a finite numeric value.
 
-    A sample's flag is the largest flag value among its result rows; samples are reduced first,
-    so each is counted once in the department roll-up.
+    A sample fails a check when any of its rows carries flag `N`, and conforms when there is none
+    but some `C`, in either case of letters; samples with other flags only are left out of that
+    share.  Samples are reduced first, so each is counted once in the department roll-up.
     """
+    # N comes after C, so the larger of a sample's flags decides
+    decisive = lambda c: F.max(F.when(F.upper(strip_text(c)).isin("C", "N"),
+                                      F.upper(strip_text(c))))
     per_sample = (df.where(F.col("code_prelevement").isNotNull())
                   .groupBy(strip_text("code_departement").alias("code_departement"),
                            utc_year("date_prelevement").alias("year"), "code_prelevement")
-                  .agg(F.max("conformite_limites_bact_prelevement").alias("bact"),
-                       F.max("conformite_limites_pc_prelevement").alias("pc"),
+                  .agg(decisive("conformite_limites_bact_prelevement").alias("bact"),
+                       decisive("conformite_limites_pc_prelevement").alias("pc"),
                        F.count(F.lit(1)).alias("results"),
                        F.count_if(is_finite("resultat_numerique")).alias("numeric")))
     g = per_sample.groupBy("code_departement", "year").agg(

@@ -63,29 +63,19 @@ def snapshot_diff(stored: DataFrame, updates: DataFrame, key: list[str] | None =
                   ) -> DataFrame:
     """Each update key as `added`, `changed` or `unchanged` against the stored table.
 
-    A key is unchanged when some stored row equals its winning update on every column; that
-    test is an equi-join on all columns with null-safe equality, so it spreads by whole rows
-    rather than by key.
+    A key is unchanged when some stored row equals its winning update on every column.  Stored rows
+    are joined with the one winner of their key and compared there.
     """
     key = key or KEY
-    win = winning_updates(updates, key).select(*STORED_NAMES)
-    counts = stored.where(_has_key(key)).groupBy(*key).agg(F.count(F.lit(1)).alias("stored_rows"))
-    s = stored.select(*STORED_NAMES).alias("s")
-    w = win.alias("w")
-    cond = None
-    for c in STORED_NAMES:
-        e = F.col(f"w.{c}").eqNullSafe(F.col(f"s.{c}"))
-        cond = e if cond is None else cond & e
-    same = w.join(s, cond, "left_semi").select(*[F.col(k) for k in key]).withColumn(
-        "_same", F.lit(True))
-    return (
-        win.select(*key).join(counts, key, "left").join(same, key, "left")
-        .select(*key,
-                F.when(F.col("stored_rows").isNull(), F.lit("added"))
-                .when(F.col("_same"), F.lit("unchanged"))
-                .otherwise(F.lit("changed")).alias("status"),
-                F.coalesce("stored_rows", F.lit(0)).cast("bigint").alias("stored_rows"))
-    )
+    others = [c for c in STORED_NAMES if c not in key]
+    row = F.struct(*others)
+    win = winning_updates(updates, key).select(*key, row.alias("_new"))
+    old = stored.where(_has_key(key)).select(*key, row.alias("_old"))
+    return (win.join(old, key, "left").groupBy(*key)
+            .agg(F.count("_old").alias("stored_rows"),
+                 F.bool_or(F.col("_old").eqNullSafe(F.col("_new"))).alias("_same"))
+            .select(*key, F.when(F.col("stored_rows") == 0, "added").when(F.col("_same"), "unchanged")
+                    .otherwise("changed").alias("status"), "stored_rows"))
 
 
 VALUE_COLUMNS = ["resultat_numerique", "resultat_alphanumerique",

@@ -104,14 +104,6 @@ def check_scope_values(scopes: DataFrame, landed: DataFrame, recs: DataFrame,
     )
 
 
-def check_nested_list_typed(df: DataFrame, column: str = "reseaux") -> DataFrame:
-    """On a typed table: rows whose list is null (an empty list passes)."""
-    return df.groupBy().agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(F.col(column).isNull()).alias("not_list"),
-    ).select("records", "not_list", (F.col("not_list") == 0).alias("passed"))
-
-
 def notebook_quality_checks(df: DataFrame, expected_rows: int = 301, expected_columns: int = 32,
                             key: str = "reference_analyse", numeric: str = "resultat_numerique",
                             ts: str = "date_prelevement", nested: str = "reseaux") -> DataFrame:

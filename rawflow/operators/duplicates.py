@@ -57,12 +57,14 @@ def conflicting_duplicates(df: DataFrame, key: list[str] | None = None,
     """Keys whose rows are not all equal, with the sorted names of the columns that differ.
 
     A column differs within a key when its min and max differ or when it is null on some rows
-    only; both are plain aggregates, so one pass over the rows is enough.
+    only.  Most keys have one row; they are left out first, so that only rows of repeated keys are
+    compared on all columns.
     """
     key = key or KEY
     columns = columns or STORED_NAMES
     others = [c for c in columns if c not in key]
-    g = _keyed(df, key).groupBy(*key).agg(
+    repeated = _keyed(df, key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    g = df.join(repeated, key, "left_semi").groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
         *[F.coalesce(_differs(c), F.lit(False)).alias(f"_d_{i}") for i, c in enumerate(others)],
     )

@@ -9,6 +9,7 @@ counts, checks and quarantine read them there, and publishing only switches the
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from rawflow.operators.checks import _duplicates
 from rawflow.operators.records import decode_records
 from rawflow.plans.publish import append_rows, fresh_location, replace_table, switch_table
 from rawflow.schema import STORED_NAMES, STORED_SCHEMA, conform_schema
+from rawflow.session import checkpoint_dir
 from rawflow.sources.chains import ChainWalk, complete_visits, page_chain_integrity, walk_chains
 from rawflow.sources.landed import record_variants
 from rawflow.sources.recorded import replay, run_report
@@ -79,10 +81,11 @@ def decode_scope_records(pages: DataFrame, visits: DataFrame) -> DataFrame:
     return decode_records(recs, keep=RECORD_KEY)
 
 
-def build_candidate(scopes: DataFrame, pages: DataFrame, folder: str) -> Candidate:
+def build_candidate(scopes: DataFrame, pages: DataFrame, folder: str | None = None) -> Candidate:
     """Walk the chains, report incomplete ones and write the records of complete ones to the new
-    folder `folder`."""
+    folder `folder`, by default one below the shared checkpoint folder."""
     spark = pages.sparkSession
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/candidates/{uuid.uuid4().hex}"
     walk = walk_chains(pages)
     integrity = page_chain_integrity(scopes, pages, walk)
     rows = decode_scope_records(pages, complete_visits(scopes, walk)).withColumn(

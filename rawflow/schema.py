@@ -91,10 +91,6 @@ SCOPES_SCHEMA = T.StructType(
     ]
 )
 
-# Top-level fields of a page body.  Only `data` and `next` drive the walk; `count` is the
-# number of records the source declares for the whole scope.
-ENVELOPE_FIELDS = ("count", "first", "last", "prev", "next", "api_version", "data")
-
 
 class SchemaMismatch(ValueError):
     """Raised when a frame cannot be conformed to a target schema."""
