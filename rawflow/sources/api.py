@@ -6,8 +6,9 @@ as given, and yields one row per response with the landed-pages columns.  HTTP e
 with their status and body; a transport failure is landed with status -1.  A request that fails
 for a passing reason is repeated a few times first, and every answer is landed.  A chain stops on a
 lasting error, a missing or null `next`, or a link already visited, however long it is.  The pages
-of one scope follow from each other's links, so one task requests them in turn.  Rows should be written out once (see `land_pages`) so that a retry never requests
-the API again for pages already landed.
+of one scope follow from each other's links, so one task requests them in turn.  Rows should be
+written out once (see `land_pages`) so that a retry never requests the API again for pages already
+landed.  Interrupted chains go on from the page that `resume_incomplete_scopes` names.
 """
 
 from __future__ import annotations
@@ -55,14 +56,13 @@ def _complete(status: int, body: str) -> dict | None:
 
 
 def walk_scope(scope_id: int, url: str, get: Callable[[str], tuple[int, str]],
-               attempts: int = 4, wait: float = 1.0) -> Iterator[tuple]:
-    """Request a chain from `url`, yielding landed-page rows in order.
+               attempts: int = 4, wait: float = 1.0, page_no: int = 1) -> Iterator[tuple]:
+    """Request a chain from `url`, its page `page_no`, yielding landed-page rows in order.
 
     Server errors, refusals for too many requests, lost connections and incomplete bodies are
     requested up to `attempts` times, with twice the `wait` (in seconds) before each repetition.
     """
     seen: set[str] = set()
-    page_no = 1
     while url and url not in seen:
         seen.add(url)
         for attempt in range(attempts):
@@ -85,11 +85,19 @@ def fetch_pages(scopes: DataFrame, base_url: str, *, partitions: int | None = No
                 timeout: float = 30, attempts: int = 4, wait: float = 1.0) -> DataFrame:
     """Request the pages of every scope (scope_id, code_commune, code_parametre, page_size).
 
+    With columns resume_page_no and resume_url, a scope starts there instead of at its first page;
+    where they are null it starts from the beginning.
+
     Scopes are spread over `partitions` tasks (which caps the number of concurrent requests);
     each task walks the chains of its scopes with `mapInPandas`, so the scope list never passes
     through the driver.
     """
-    s = scopes.select("scope_id", "code_commune", "code_parametre", "page_size")
+    resumes = {"resume_page_no", "resume_url"} <= set(scopes.columns)
+    s = scopes.select(
+        "scope_id", "code_commune", "code_parametre", "page_size",
+        *(("resume_page_no", "resume_url") if resumes else
+          (F.lit(None).cast("int").alias("resume_page_no"),
+           F.lit(None).cast("string").alias("resume_url"))))
     if partitions:
         s = s.repartition(partitions, "scope_id")
 
@@ -99,9 +107,10 @@ def fetch_pages(scopes: DataFrame, base_url: str, *, partitions: int | None = No
 
         cols = ["page_no", "scope_id", "request_url", "fetched_at", "http_status", "body"]
         for b in batches:
-            for scope_id, commune, parametre, size in b.itertuples(index=False):
-                url = first_page_url(base_url, commune, parametre, int(size))
-                for row in walk_scope(int(scope_id), url, get, attempts, wait):
+            for scope_id, commune, parametre, size, page_no, url in b.itertuples(index=False):
+                if pd.isna(page_no) or not isinstance(url, str):
+                    page_no, url = 1, first_page_url(base_url, commune, parametre, int(size))
+                for row in walk_scope(int(scope_id), url, get, attempts, wait, int(page_no)):
                     yield pd.DataFrame([row], columns=cols)  # no task holds a whole chain
 
     return s.mapInPandas(run, SCHEMA)
@@ -114,8 +123,8 @@ def land_pages(fetched: DataFrame, table: str, run_id: int) -> DataFrame:
     last = (spark.table(table).agg(F.max("page_id")).first()[0]
             if spark.catalog.tableExists(table) else None)
     out = fetched.select(
-        (F.lit(last or 0) + 1 + F.monotonically_increasing_id()).alias("page_id"), "scope_id", F.lit(run_id).cast("bigint").alias("run_id"), "page_no",
-        "request_url", "fetched_at", "http_status", "body")
+        (F.lit(last or 0) + 1 + F.monotonically_increasing_id()).alias("page_id"), "scope_id",
+        F.lit(run_id).cast("bigint").alias("run_id"), "page_no", "request_url", "fetched_at", "http_status", "body")
     if spark.catalog.tableExists(table):
         out.write.mode("append").insertInto(table)
     else:

@@ -2,7 +2,7 @@
 
 import json
 
-from rawflow.sources.api import SCHEMA, first_page_url, land_pages, walk_scope
+from rawflow.sources.api import SCHEMA, fetch_pages, first_page_url, land_pages, walk_scope
 
 BASE = "https://api.test/v1/results"
 
@@ -55,3 +55,17 @@ def test_page_ids_differ_between_runs(spark):
     one = spark.createDataFrame([(1, 5, "u", None, 200, "{}")] * 3, SCHEMA)
     land_pages(one, "landed_twice", 7)
     assert land_pages(one, "landed_twice", 7).select("page_id").distinct().count() == 6
+
+
+def test_resumed_scopes_start_at_the_named_page(spark):
+    # a scheme that no client speaks, so every request fails at once and is landed
+    scopes = spark.createDataFrame(
+        [(1, "45234", "1340", 20, 7, "none://api/r?page=7"), (2, "45234", "1301", 20, None, None)],
+        "scope_id bigint, code_commune string, code_parametre string, page_size int, "
+        "resume_page_no int, resume_url string")
+    first = "none://api/r?code_commune=45234&code_parametre={}&page=1&size=20"
+    ask = lambda s: {(r["scope_id"], r["page_no"], r["request_url"], r["http_status"])
+                     for r in fetch_pages(s, "none://api/r", attempts=1).collect()}
+    assert ask(scopes) == {(1, 7, "none://api/r?page=7", -1), (2, 1, first.format(1301), -1)}
+    assert ask(scopes.drop("resume_page_no", "resume_url")) == {
+        (1, 1, first.format(1340), -1), (2, 1, first.format(1301), -1)}
