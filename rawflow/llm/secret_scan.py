@@ -101,7 +101,7 @@ def find_secrets(text: str, least_cost: float = 10.0) -> list[tuple[int, int, st
         taken = [(a, b) for a, b, _ in found]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
-            if (not any(a < end and start < b for a, b in taken)
+            if (not any(a <= start and end <= b for a, b in taken)
                     and _cached_cost(m[1]) >= least_cost):
                 found.append((start, end, "value"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
@@ -112,7 +112,7 @@ def secrets_in(text: Column | str, least_cost: float = 10.0) -> Column:
 
     Kinds: `assign` (a credential name with a value of 8 or more characters), `access` (an access
     key id), `hex` (32 or more hexadecimal digits) and `value` (a value in credential context that
-    takes at least 10**least_cost guesses and overlaps none of the others).  Null texts have none.
+    takes at least 10**least_cost guesses and isn't wholly inside one of the others).  Null texts have none.
     """
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 

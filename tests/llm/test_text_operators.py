@@ -101,6 +101,18 @@ def test_secrets(spark):
     assert clean[1].n_chars == 7
 
 
+def cleaned(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in secret_scan.redact(docs).orderBy("doc_id").collect()]
+
+
+def test_secrets_with_symbols_go_whole(spark):
+    # credentials made up for the test
+    assert secret_scan.find_secrets("password: Tr0ub4dor&3xyz!Q") == [
+        (0, 19, "assign"), (10, 26, "value")]
+    assert cleaned(spark, ["a password: Tr0ub4dor&3xyz!Q b"]) == ["a [secret] b"]
+
+
 def test_guess_cost_prefers_the_cheapest_parts():
     cost = secret_scan.guess_cost
     assert cost("password") < cost("passwordpassword") < cost("xkqvzjwypassword")
