@@ -25,8 +25,9 @@ _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
-# a credential word, then a separator or "is", then the value up to white space or a quote
-_CONTEXT = re.compile(r"""(?i:\b(?:password|passwd|passphrase|passcode|pwd|credentials?|login|"""
+# a credential word, also as the last part of a name such as DB_PWD or dbPassword, then a separator
+# or "is", then the value up to white space or a quote
+_CONTEXT = re.compile(r"""(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:(?:password|passwd|passphrase|passcode|pwd|credentials?|login|"""
                       r"""secret|token|api[_ ]?key)\b)["']?\x20*(?:[:=]|\x20is\b)\x20*["']?"""
                       r"""([^\s"'<>]{6,200})""", re.ASCII)
 _CONTEXT_HINTS = ("pass", "pwd", "credential", "login", *_ASSIGN_HINTS)

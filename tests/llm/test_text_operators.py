@@ -113,6 +113,15 @@ def test_secrets_with_symbols_go_whole(spark):
     assert cleaned(spark, ["a password: Tr0ub4dor&3xyz!Q b"]) == ["a [secret] b"]
 
 
+def test_secrets_behind_joined_names():
+    # credentials made up for the test
+    for name in ("DB_PWD", "DB_PASSWORD", "dbPassword", "smtp2pwd", "pwd"):
+        for value in ("Tr7kq9Zs1vBn", "Xk3$9vLq!mm2"):
+            text = f"{name}={value}"
+            assert max(end for _, end, _ in secret_scan.find_secrets(text)) == len(text), text
+    assert not secret_scan.find_secrets("weblogin: Xk3$9vLq!mm2")
+
+
 def test_guess_cost_prefers_the_cheapest_parts():
     cost = secret_scan.guess_cost
     assert cost("password") < cost("passwordpassword") < cost("xkqvzjwypassword")
