@@ -26,10 +26,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 _ASSIGN_HINTS = ("passw", "secret", "token", "api")
 # a credential word, also as the last part of a name such as DB_PWD or dbPassword, then a separator
-# or "is", then the value up to white space or a quote
+# or "is", then the value up to white space, a quote or a plain tag
 _CONTEXT = re.compile(r"""(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:(?:password|passwd|passphrase|passcode|pwd|credentials?|login|"""
                       r"""secret|token|api[_ ]?key)\b)["']?\x20*(?:[:=]|\x20is\b)\x20*["']?"""
-                      r"""([^\s"'<>]{6,200})""", re.ASCII)
+                      r"""((?:[^\s"'<]|<(?!/?[A-Za-z][\w-]*/?>)){6,})""", re.ASCII)
 _CONTEXT_HINTS = ("pass", "pwd", "credential", "login", *_ASSIGN_HINTS)
 KINDS = ("assign", "access", "hex", "value")
 
@@ -52,6 +52,7 @@ def _pieces(value: str, words: dict[str, int]) -> Iterator[tuple[int, int, float
     low = value.lower()
     plain = low.translate(_LEET)
     longest = max(map(len, words), default=0)
+    run = 0  # where the run of equal characters around i ends
     for i, char in enumerate(value):
         kind = 10 if char.isdigit() else 26 if char.isalpha() and char.isascii() else 33
         yield i, i + 1, log10(kind)
@@ -62,11 +63,12 @@ def _pieces(value: str, words: dict[str, int]) -> Iterator[tuple[int, int, float
                 yield i, j, log10(rank + 1) + 0.6 * changed
         if date := _DATE.match(value, i):
             yield i, date.end(), log10(365 * 120) if date.end() - i > 4 else log10(120)
-        end = i + 1
-        while end < len(value) and value[end] == char:
-            end += 1
-        if end - i > 2:
-            yield i, end, log10(kind * (end - i))
+        if i >= run:
+            run = i + 1
+            while run < len(value) and value[run] == char:
+                run += 1
+        if run - i > 2:
+            yield i, run, log10(kind * (run - i))
         for row in _KEY_ROWS:
             for line in (row, row[::-1]):
                 at, end = line.find(low[i]), i
@@ -76,14 +78,21 @@ def _pieces(value: str, words: dict[str, int]) -> Iterator[tuple[int, int, float
                     yield i, end, log10(len(_KEY_ROWS) * 2 * len(row) * (end - i))
 
 
-def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
+def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS,
+               enough: float = float("inf")) -> float:
     """log10 of the guesses needed for a value: the least sum over all ways to cut it in parts.
-    Each further part doubles the guesses, for the order of the parts."""
+    Each further part doubles the guesses, for the order of the parts.  A value that needs `enough`
+    or more may be given as `enough`, which saves reading the rest of long ones."""
     best = [0.0] + [float("inf")] * len(value)
+    open_end = 0  # the last place reached for less than enough
     for start, end, cost in _pieces(value, {w: r for r, w in enumerate(words, 1)}):
         # parts come in order of their start, so best[start] is final
+        if start > open_end:
+            return enough
         joined = log10(2) if start and end - start > 1 else 0.0
         best[end] = min(best[end], best[start] + cost + joined)
+        if best[end] < enough:
+            open_end = max(open_end, end)
     return best[-1]
 
 
@@ -103,7 +112,7 @@ def find_secrets(text: str, least_cost: float = 10.0) -> list[tuple[int, int, st
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
             if (not any(a <= start and end <= b for a, b in taken)
-                    and _cached_cost(m[1]) >= least_cost):
+                    and _cached_cost(m[1], enough=least_cost) >= least_cost):
                 found.append((start, end, "value"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

@@ -122,6 +122,15 @@ def test_secrets_behind_joined_names():
     assert not secret_scan.find_secrets("weblogin: Xk3$9vLq!mm2")
 
 
+def test_long_secrets_go_whole(spark):
+    # credentials made up for the test
+    token = "".join(random.Random(5).choices("abcdefghijkXYZ0123456789$&", k=600))
+    assert cleaned(spark, [f"login: {token} b", f"credentials={token}", f"<p>pwd: {token}</p>"]) == [
+        "login: [secret] b", "credentials=[secret]", "<p>pwd: [secret]</p>"]
+    assert secret_scan.find_secrets("pwd: Xk9<vQ2!pLw7zR") == [(5, 19, "value")]
+    assert not secret_scan.find_secrets("login: " + "=" * 300_000)
+
+
 def test_guess_cost_prefers_the_cheapest_parts():
     cost = secret_scan.guess_cost
     assert cost("password") < cost("passwordpassword") < cost("xkqvzjwypassword")
