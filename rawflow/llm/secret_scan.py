@@ -8,6 +8,7 @@ Placeholders such as "changeme2024" are cheap and pass; random strings are not.
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rawflow.llm.bpe import word_file
 from rawflow.llm.texts import text_udf
 
 # name=value pairs, access key ids and long hexadecimal strings
@@ -47,11 +49,23 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0\d|1[0-2])(?:[-/.]?[0-3]\d)?)?"
 _LEET = str.maketrans("013457@$!", "oieastasi")
 
 
-def _pieces(value: str, words: dict[str, int]) -> Iterator[tuple[int, int, float]]:
+@lru_cache(2)
+def ranked_words(path: str) -> tuple[dict[str, int], int]:
+    """The rank of each word, and the length of the longest: `COMMON_WORDS`, then the whole words of
+    three letters or more of a vocabulary file, which lists frequent words first (about 32,000 of
+    them).  Every Python worker reads the file itself, so nothing is broadcast."""
+    with open(path, encoding="utf-8") as file:
+        names = json.load(file)["model"]["vocab"]
+    whole = [m[1] for name in sorted(names, key=names.get)
+             if (m := re.fullmatch(r"([a-z]{3,})</w>", name))]
+    ranks = {word: rank for rank, word in enumerate(dict.fromkeys((*COMMON_WORDS, *whole)), 1)}
+    return ranks, max(map(len, ranks))
+
+
+def _pieces(value: str, words: dict[str, int], longest: int) -> Iterator[tuple[int, int, float]]:
     """(start, end, log10 of the guesses) for every part an attacker would try at once."""
     low = value.lower()
     plain = low.translate(_LEET)
-    longest = max(map(len, words), default=0)
     run = 0  # where the run of equal characters around i ends
     for i, char in enumerate(value):
         kind = 10 if char.isdigit() else 26 if char.isalpha() and char.isascii() else 33
@@ -78,14 +92,15 @@ def _pieces(value: str, words: dict[str, int]) -> Iterator[tuple[int, int, float
                     yield i, end, log10(len(_KEY_ROWS) * 2 * len(row) * (end - i))
 
 
-def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS,
+def guess_cost(value: str, path: str | None = None,
                enough: float = float("inf")) -> float:
     """log10 of the guesses needed for a value: the least sum over all ways to cut it in parts.
-    Each further part doubles the guesses, for the order of the parts.  A value that needs `enough`
+    Each further part doubles the guesses, for the order of the parts.  Words are ranked by the
+    vocabulary file at `path`, by default that of `word_file`.  A value that needs `enough`
     or more may be given as `enough`, which saves reading the rest of long ones."""
     best = [0.0] + [float("inf")] * len(value)
     open_end = 0  # the last place reached for less than enough
-    for start, end, cost in _pieces(value, {w: r for r, w in enumerate(words, 1)}):
+    for start, end, cost in _pieces(value, *ranked_words(path or word_file())):
         # parts come in order of their start, so best[start] is final
         if start > open_end:
             return enough
@@ -99,7 +114,8 @@ def guess_cost(value: str, words: tuple[str, ...] = COMMON_WORDS,
 _cached_cost = lru_cache(1 << 12)(guess_cost)
 
 
-def find_secrets(text: str, least_cost: float = 10.0) -> list[tuple[int, int, str]]:
+def find_secrets(text: str, least_cost: float = 10.0,
+                 path: str | None = None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and then in the order of `KINDS`."""
     low = text.lower()
     found = [(*m.span(), "hex") for m in _HEX.finditer(text)]
@@ -111,35 +127,42 @@ def find_secrets(text: str, least_cost: float = 10.0) -> list[tuple[int, int, st
         taken = [(a, b) for a, b, _ in found]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
+            # marks that end a clause say nothing about the value
             if (not any(a <= start and end <= b for a, b in taken)
-                    and _cached_cost(m[1], enough=least_cost) >= least_cost):
+                    and _cached_cost(m[1].rstrip(".,;:)"), path, least_cost) >= least_cost):
                 found.append((start, end, "value"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
-def secrets_in(text: Column | str, least_cost: float = 10.0) -> Column:
+def secrets_in(text: Column | str, least_cost: float = 10.0, path: str | None = None) -> Column:
     """An array of (start, end, kind) for each text, in code points with the end exclusive.
 
     Kinds: `assign` (a credential name with a value of 8 or more characters), `access` (an access
     key id), `hex` (32 or more hexadecimal digits) and `value` (a value in credential context that
-    takes at least 10**least_cost guesses and isn't wholly inside one of the others).  Null texts have none.
+    takes at least 10**least_cost guesses and isn't wholly inside one of the
+    others).  Null texts have none.
+    `path` is the vocabulary file that ranks common words, by default that of `word_file`.
     """
+    path = path or word_file()
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.array([[dict(zip(("start", "end", "kind"), s))
-                          for s in find_secrets(t.as_py() or "", least_cost)] for t in texts], kind)
+                          for s in find_secrets(t.as_py() or "", least_cost, path)] for t in texts], kind)
     return text_udf(run, "array<struct<start:int,end:int,kind:string>>")(text)
 
 
-def redact(docs: DataFrame, least_cost: float = 10.0, mark: str = "[secret]") -> DataFrame:
+def redact(docs: DataFrame, least_cost: float = 10.0, mark: str = "[secret]",
+           path: str | None = None) -> DataFrame:
     """The documents with every secret in `text` replaced by `mark`.  A column `n_chars`, if there
-    is one, is set to the new length of the texts that changed."""
+    is one, is set to the new length of the texts that changed.  `path` is as in `secrets_in`."""
+    path = path or word_file()
+
     def run(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts.to_pylist():
             end, parts = 0, []
-            for a, b, _ in find_secrets(text or "", least_cost):
+            for a, b, _ in find_secrets(text or "", least_cost, path):
                 if b > end:
                     parts += [text[end:a], mark] if a >= end else []
                     end = b

@@ -131,6 +131,13 @@ def test_long_secrets_go_whole(spark):
     assert not secret_scan.find_secrets("login: " + "=" * 300_000)
 
 
+def test_plain_sentences_keep_their_words(spark):
+    texts = ["The password is encrypted", "the secret is patience", "Login: required.",
+             "The password is incorrect, try again", "his secret is simplicity itself",
+             "Credentials: confidential", "The token is case-sensitive."]
+    assert cleaned(spark, texts) == texts
+
+
 def test_guess_cost_prefers_the_cheapest_parts():
     cost = secret_scan.guess_cost
     assert cost("password") < cost("passwordpassword") < cost("xkqvzjwypassword")
