@@ -6,7 +6,8 @@ and punctuation per path are smoothed over the page's pieces in order, so a head
 the paragraphs below it, then multiplied, and the paths above a threshold are the content.
 
 Parts that name themselves as something else than content (menus, forms, comments, adverts, by tag,
-role, class or id) are left out before; how much text they hold says nothing about them.
+role, class or id) are left out before, unless they hold the article or, on pages that mark none,
+most of the text.
 """
 
 from __future__ import annotations
@@ -26,13 +27,16 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
                     "label mark meter q rp rt ruby s samp small span strike strong sub sup time tt "
                     "u var wbr".split())
 _NEVER = frozenset("head title script style noscript template svg math iframe object canvas audio "
-                   "video nav footer aside form button select textarea dialog menu".split())
-# what a class, id or role says about parts that aren't content
-_OTHER = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|sponsor(?:ed)?|promo(?:tion)?|banner|nav(?:bar|igation)?"
-    r"|menu|breadcrumbs?|sidebar|side|footer|masthead|header|comments?|replies|disqus|cookies?|consent"
-    r"|notice|alert|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related"
-    r"|recommended|widget|contentinfo|complementary|skip)(?:$|[\s_-])", re.I)
+                   "video button select textarea".split())
+_ASIDE = frozenset("nav footer aside form dialog menu".split())
+# Words of classes, ids and roles of parts that aren't content.  Only whole names count:
+# "cookie-notice" and "comment-list" do, "has-sidebar" and "entry-header" say something else.
+_OTHER = frozenset(
+    "ad ads advert adverts advertisement advertisements sponsor sponsored promo promotion banner nav "
+    "navbar navigation menu breadcrumb breadcrumbs sidebar side footer masthead header comment comments "
+    "replies disqus cookie cookies consent notice alert popup modal newsletter subscribe signup login "
+    "search share sharing social related recommended widget contentinfo complementary skip".split())
+_PLACE = frozenset("site area list box bar block left right top bottom links buttons".split())
 _CONTENT = frozenset(("article", "main", "body", "html"))
 # an opening tag of the first kind ends an open tag of the second
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
@@ -41,20 +45,29 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 _SPACE = re.compile(r"\s+")
 
 
+def _names_other(names: str) -> bool:
+    """Whether one of the names consists of words for parts that aren't content."""
+    words = [set(re.split("[_-]+", name)) for name in names.lower().split()]
+    return any(name & _OTHER and name <= _OTHER | _PLACE for name in words)
+
+
 class _Pieces(HTMLParser):
-    """Collects (path, text) for each block of text that could be content."""
+    """Collects (path, text, numbers of the open elements) for each block of shown text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it or one above is left out
-        self.found: list[tuple[str, str]] = []
+        self.open: list[tuple[str, bool, int]] = []  # tag, whether it or one above is hidden, number
+        self.found: list[tuple[str, str, tuple[int, ...]]] = []
+        self.count = 0
+        self.aside: set[int] = set()  # elements that say they aren't content
+        self.holders: set[int] = set()  # elements around the article
         self.text: list[str] = []
 
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            path = "/".join(tag for tag, _ in self.open if tag not in _INLINE)
-            self.found.append((path, text))
+            path = "/".join(tag for tag, *_ in self.open if tag not in _INLINE)
+            self.found.append((path, text, tuple(number for *_, number in self.open)))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -74,11 +87,16 @@ class _Pieces(HTMLParser):
                 if name not in _INLINE:
                     break
         above = bool(self.open) and self.open[-1][1]
-        inside = any(name == "article" for name, _ in self.open)
+        inside = any(name == "article" for name, *_ in self.open)
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        out = (tag in _NEVER or (tag == "header" and not inside)
-               or (tag not in _CONTENT and bool(_OTHER.search(named))))
-        self.open.append((tag, above or out))
+        self.count += 1
+        if (tag in _ASIDE or (tag == "header" and not inside)
+                or (tag not in _CONTENT and _names_other(named))):
+            self.aside.add(self.count)
+        # an article inside another is a comment or a teaser
+        if tag == "main" or (tag == "article" and not inside):
+            self.holders.update(number for *_, number in self.open)
+        self.open.append((tag, above or tag in _NEVER, self.count))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
@@ -97,6 +115,21 @@ class _Pieces(HTMLParser):
         if not (self.open and self.open[-1][1]):
             self.text.append(data)
 
+    def content(self) -> list[tuple[str, str, tuple[int, ...]]]:
+        """The blocks outside the parts that aren't content."""
+        size: dict[int, int] = defaultdict(int)
+        for _, text, numbers in self.found:
+            for number in numbers:
+                size[number] += len(text)
+        marked = any(_is_marked(path) for path, *_ in self.found)
+        most = float("inf") if marked else sum(len(text) for _, text, _ in self.found) / 2
+        left_out = {n for n in self.aside - self.holders if size[n] <= most}
+        return [piece for piece in self.found if left_out.isdisjoint(piece[2])]
+
+
+def _is_marked(path: str) -> bool:
+    return not {"article", "main"}.isdisjoint(path.split("/"))
+
 
 def _smooth(values: np.ndarray) -> np.ndarray:
     """Each value with half its neighbours' weight on either side."""
@@ -110,25 +143,26 @@ def extract(html: str, threshold: float = 0.05) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    if not page.found:
+    found = page.content()
+    if not found:
         return ""
     lengths, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
-    for path, text in page.found:
+    for path, text, _ in found:
         count[path] += 1
         lengths[path] += len(text)
         marks[path] += 1 + len(_PUNCTUATION.findall(text))
-    paths = [path for path, _ in page.found]
+    paths = [path for path, *_ in found]
     fused = (_smooth(np.array([lengths[p] / count[p] for p in paths]))
              * _smooth(np.array([marks[p] / count[p] for p in paths]))) ** 0.5
     # a path counts as a whole; inside a marked article all but the thinnest are content
     mean: dict[str, float] = defaultdict(float)
     for path, score in zip(paths, fused):
         mean[path] += score / count[path]
-    marked = any("article" in p.split("/") or "main" in p.split("/") for p in paths)
+    marked = any(map(_is_marked, paths))
     top = max(mean.values())
-    inside = lambda path: not marked or bool({"article", "main"} & set(path.split("/")))
+    inside = lambda path: not marked or _is_marked(path)
     keep = {p for p, score in mean.items() if score >= (threshold if inside(p) else 1) * top}
-    return "\n".join(text for path, text in page.found if path in keep)
+    return "\n".join(text for path, text, _ in found if path in keep)
 
 
 def main_text(html: Column | str, threshold: float = 0.05) -> Column:

@@ -28,6 +28,18 @@ def test_main_text():
     assert html_text.extract(f"<body>{links}<div>{body}</div></body>").count("\n") == 4
 
 
+def test_layout_names_keep_the_article():
+    text = "<p>" + "A long sentence, with some marks in it. " * 8 + "</p>"
+    body = "A long sentence, with some marks in it. " * 7 + "A long sentence, with some marks in it."
+    for page in (f'<div class="content has-sidebar"><article>{text}</article></div>',
+                 f'<div class="sidebar"><main>{text}</main></div>', f"<form>{text}</form>",
+                 f'<div id="widget">{text}</div><div class="ad">Buy now, today.</div>'):
+        assert html_text.extract(f"<body>{page}</body>") == body, page
+    page = f"""<article><div class="entry-header"><h1>Title</h1></div>{text}
+        <div class="comment-list"><article>{text * 3}</article></div></article>"""
+    assert html_text.extract(page) == f"Title\n{body}"
+
+
 def plain_passages(texts, least):
     """doc -> words inside runs of `least` words that another document has too."""
     runs = {}
