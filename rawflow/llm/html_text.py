@@ -3,7 +3,9 @@
 Every piece of text hangs on a path of tags from the root.  Paths that carry articles hold much
 text and punctuation for each time they occur; paths of menus and notices hold little.  The text
 and punctuation per path are smoothed over the page's pieces in order, so a headline takes part in
-the paragraphs below it, then multiplied, and the paths above a threshold are the content.
+the paragraphs below it, then multiplied.  The scores choose the container of the content: the
+marked article or, on pages without one, the element around all blocks of the best path.  Every block
+in it is content, however short; outside it the blocks of paths above a threshold are.
 
 Parts that name themselves as something else than content (menus, forms, comments, adverts, by tag,
 role, class or id) are left out before, unless they hold the article or, on pages that mark none,
@@ -15,6 +17,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -154,15 +157,18 @@ def extract(html: str, threshold: float = 0.05) -> str:
     paths = [path for path, *_ in found]
     fused = (_smooth(np.array([lengths[p] / count[p] for p in paths]))
              * _smooth(np.array([marks[p] / count[p] for p in paths]))) ** 0.5
-    # a path counts as a whole; inside a marked article all but the thinnest are content
+    # a path counts as a whole
     mean: dict[str, float] = defaultdict(float)
     for path, score in zip(paths, fused):
         mean[path] += score / count[path]
     marked = any(map(_is_marked, paths))
-    top = max(mean.values())
-    inside = lambda path: not marked or _is_marked(path)
-    keep = {p for p, score in mean.items() if score >= (threshold if inside(p) else 1) * top}
-    return "\n".join(text for path, text, _ in found if path in keep)
+    best = max(mean, key=mean.get)
+    around = commonprefix([numbers[:-1] for path, _, numbers in found if path == best])
+    inside = lambda path, numbers: (_is_marked(path) if marked
+                                    else numbers[:len(around)] == around)
+    least = mean[best] * (1 if marked else threshold)
+    return "\n".join(text for path, text, numbers in found
+                     if inside(path, numbers) or mean[path] >= least)
 
 
 def main_text(html: Column | str, threshold: float = 0.05) -> Column:

@@ -40,6 +40,16 @@ def test_layout_names_keep_the_article():
     assert html_text.extract(page) == f"Title\n{body}"
 
 
+def test_short_blocks_of_an_article_stay():
+    long = "".join(f"<p>{'Some words of text, ' * 50}</p>" for _ in range(11))
+    items = "".join(f"<li>Flour {n} g</li>" for n in range(40))
+    cells = "".join(f"<tr><td>{n}</td><td>{n * n}</td></tr>" for n in range(30))
+    inner = f"{long}<ul>{items}</ul><table>{cells}</table>"
+    for page in (f"<article>{inner}</article>", f"<div>{inner}</div>"):
+        lines = html_text.extract(f"<body><div><ul><li>x</ul></div>{page}</body>").split("\n")
+        assert len(lines) == 11 + 40 + 60 and "Flour 7 g" in lines and "841" in lines
+
+
 def plain_passages(texts, least):
     """doc -> words inside runs of `least` words that another document has too."""
     runs = {}
