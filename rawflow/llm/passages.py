@@ -7,6 +7,9 @@ suffixes are sorted, which brings equal continuations together; neighbours from
 documents are compared, and their match is extended to the right and to the left of the place.
 Long passages come out whole as the union of the matches around their places.
 
+Where more suffixes have a common start than are compared, equal ones may lie apart.  There each
+stretch of the wanted length is also looked up by its hash, which finds all that two documents share.
+
 Suffixes with a common start meet in one partition, which Spark sorts on disk where needed; the
 comparison reads it as a stream and holds a few rows.  Words are compared by 16-bit hashes, so an
 end of a passage is a word too far about once in 65,000 cases.
@@ -49,12 +52,13 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     return _mix(sums)
 
 
-def _places(grams: np.ndarray, window: int) -> np.ndarray:
-    """The positions of the smallest value in each window, the rightmost of equal ones."""
+def _places(grams: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the smallest value in each window, the rightmost of equal ones, and how many
+    windows have each.  They follow one another, as the windows do."""
     views = np.lib.stride_tricks.sliding_window_view(grams[::-1], window)
     found = [np.arange(i, i + len(part)) + part.argmin(axis=1)
              for i in range(0, len(views), 1 << 14) for part in [views[i:i + (1 << 14)]]]
-    return np.unique(len(grams) - 1 - np.concatenate(found))
+    return np.unique(len(grams) - 1 - np.concatenate(found), return_counts=True)
 
 
 def _suffixes(least: int):
@@ -72,18 +76,21 @@ def _suffixes(least: int):
                 grams = np.zeros(len(words) - GRAM + 1, "u8")
                 for i in range(GRAM):
                     grams = _mix(grams + words[i:len(words) - GRAM + 1 + i])
-                at = _places(grams, window)
+                at, counts = _places(grams, window)
+                firsts = np.cumsum(counts) - counts
                 # codes 1 to 65535; 0 stands for the end of the text
                 codes = np.pad((words % np.uint64(65535) + np.uint64(1)).astype(">u2"), least)
-                for some in np.split(at, range(4096, len(at), 4096)):
+                for i in range(0, len(at), 4096):
+                    some = at[i:i + 4096]
                     right = codes[some[:, None] + least + np.arange(least)]
                     left = codes[some[:, None] + least - 1 - np.arange(window - 1)]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.full(len(some), doc, "i8")), pa.array(some),
+                        pa.array(firsts[i:i + 4096]), pa.array(counts[i:i + 4096]),
                         pa.array(grams[some].view("i8")),
                         pa.array(map(bytes, right), pa.binary()),
                         pa.array(map(bytes, left), pa.binary())],
-                        ["doc_id", "place", "start", "right", "left"])
+                        ["doc_id", "place", "first", "count", "start", "right", "left"])
     return cut
 
 
@@ -93,18 +100,37 @@ def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.where(differ.any(axis=1), differ.argmax(axis=1), a.shape[1])
 
 
+def _stretch_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each row the hashes of all stretches as long as `right` that hold the place, by start."""
+    words = _mix(np.concatenate([left[:, ::-1], right], axis=1).astype("u8"))
+    power = lambda base, n: np.cumprod(np.full(n, base, "u8")) if n else np.empty(0, "u8")
+    sums = np.cumsum(words * power(_FACTOR, words.shape[1]), axis=1)
+    sums = np.pad(sums, ((0, 0), (1, 0)))
+    n = left.shape[1] + 1
+    return _mix((sums[:, right.shape[1]:] - sums[:, :n]) * power(pow(_FACTOR, -1, 1 << 64), n))
+
+
 def _matches(least: int):
-    """A function from sorted suffixes to the passages that neighbours share."""
+    """A function from sorted suffixes to the passages that neighbours share, with `other`, and to
+    the stretches around places with a crowded start, without it."""
+    def stretches(doc, place, first, count, left, right) -> pa.RecordBatch:
+        row = np.repeat(np.arange(len(doc)), count)
+        start = first[row] + np.arange(len(row)) - (np.cumsum(count) - count)[row]
+        keys = _stretch_hashes(left, right)[row, start - place[row] + left.shape[1]]
+        return pa.RecordBatch.from_pydict({
+            "doc_id": doc[row], "place": place[row], "start": start, "end": start + least,
+            "other": pa.nulls(len(row), pa.int64()), "key": keys.view("i8")})
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             codes = lambda name: np.frombuffer(
                 b"".join(batch.column(name).to_pylist()), ">u2").reshape(batch.num_rows, -1)
-            rows = [batch.column(n).to_numpy() for n in ("doc_id", "place", "start")]
+            rows = [batch.column(n).to_numpy() for n in ("doc_id", "place", "first", "count", "start")]
             rows += [codes("right"), codes("left")]
             if held is not None:
                 rows = [np.concatenate([h, r]) for h, r in zip(held, rows)]
-            doc, place, start, right, left = rows
+            doc, place, first, count, start, right, left = rows
             for k in range(1, NEIGHBOURS + 1):
                 near = np.flatnonzero((start[k:] == start[:-k]) & (doc[k:] != doc[:-k]))
                 after, before = _same(right[near], right[near + k]), _same(left[near], left[near + k])
@@ -112,9 +138,16 @@ def _matches(least: int):
                 near, after, before = near[long], after[long], before[long]
                 for own, other in ((near, near + k), (near + k, near)):
                     yield pa.RecordBatch.from_pydict({
-                        "doc_id": doc[own], "start": place[own] - before,
-                        "end": place[own] + after, "other": doc[other]})
-            held = [r[-NEIGHBOURS:] for r in rows]
+                        "doc_id": doc[own], "place": place[own], "start": place[own] - before,
+                        "end": place[own] + after, "other": doc[other],
+                        # matches need no look-up; keys of their own spread them
+                        "key": _mix(_mix(doc[own].view("u8")) + place[own].view("u8")).view("i8")})
+            # one more row than is compared shows that a start is crowded
+            far = np.flatnonzero(start[NEIGHBOURS + 1:] == start[:-NEIGHBOURS - 1])
+            crowded = np.unique(far[:, None] + np.arange(NEIGHBOURS + 2))
+            for some in np.split(crowded, range(4096, len(crowded), 4096)):
+                yield stretches(*(r[some] for r in (doc, place, first, count, left, right)))
+            held = [r[-NEIGHBOURS - 1:] for r in rows]
     return compare
 
 
@@ -136,11 +169,19 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """
     suffixes = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
                 .select(F.col("doc_id").cast("long"), "text")
-                .mapInArrow(_suffixes(least), "doc_id long, place long, start long, right binary, "
-                                              "left binary"))
+                .mapInArrow(_suffixes(least), "doc_id long, place long, first long, count long, "
+                                              "start long, right binary, left binary"))
     sorted_ones = suffixes.repartition("start").sortWithinPartitions("start", "right", "left", "doc_id")
-    found = sorted_ones.mapInArrow(_matches(least), "doc_id long, start long, end long, other long")
-    return (found.groupBy("doc_id")
+    found = sorted_ones.mapInArrow(_matches(least), "doc_id long, place long, start long, end long, "
+                                                    "other long, key long")
+    shared = (found.where("other IS NULL").groupBy("key")
+              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high"))
+    # all that is found around one place holds the place, so it is one stretch
+    around = (found.join(shared, "key", "left").where("other IS NOT NULL OR low IS NOT NULL")
+              .groupBy("doc_id", "place")
+              .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                   F.min(F.expr("coalesce(other, if(low = doc_id, high, low))")).alias("other")))
+    return (around.groupBy("doc_id")
             .agg(F.collect_set(F.struct("start", "end")).alias("found"),
                  F.min("other").alias("other_doc_id"))
             .select("doc_id", F.expr(_JOINED).alias("passages"), "other_doc_id")

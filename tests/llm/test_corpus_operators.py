@@ -80,6 +80,20 @@ def test_shared_passages(spark):
     assert got == plain_passages(texts, 50)
 
 
+def test_shared_passages_with_crowded_starts(spark):
+    rng = random.Random(4)
+    some = lambda n: [f"w{rng.randint(0, 5000)}" for _ in range(n)]
+    common, lines = some(30), some(60)
+    # passages of two documents each that end in a sentence of all documents
+    pairs = [some(20) for _ in range(60)]
+    texts = {d: " ".join(some(30) + pairs[d % 60] + common + some(30)) for d in range(120)}
+    texts |= {d: " ".join(some(9) + lines * 40 + some(9)) for d in (200, 201)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.doc_id: {j for p in r.passages for j in range(p.start, p.end)}
+           for r in passages.repeated_passages(docs).collect()}
+    assert got == plain_passages(texts, 50)
+
+
 def test_shards_hold_every_row_once(spark, scratch):
     rows = [(i % 50 if i % 7 else None, "same" if i % 3 else None, i) for i in range(1000)]
     df = spark.createDataFrame(rows, "doc_id long, text string, shard long")
