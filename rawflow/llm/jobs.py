@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawflow.llm import (bpe, decontamination, html_text, passages, quality, secret_scan, sharding,
-                         simhash, token_files, url_filter)
+from rawflow.llm import (bpe, byte_bpe, collocations, decontamination, html_text, passages, quality,
+                         repeats, secret_scan, sharding, simhash, token_files, url_filter)
 from rawflow.session import checkpoint_dir
 
 
@@ -105,3 +105,30 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return token_files.read_tokens(spark, path).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of two or three words that hold together most firmly in each language."""
+    path = _new_folder(spark, "phrases")
+    return collocations.collocations(_read(spark, tables, "documents"), path,
+                                     path.rsplit("phrases-", 1)[1].replace("-", ""))
+
+
+def byte_token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document encoded to byte-level token ids and decoded again, as counts and digests."""
+    path = byte_bpe.rank_file()
+    found = byte_bpe.encode(_read(spark, tables, "documents"), path)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(byte_bpe.decode("ids", path), 256).alias("decoded_sha256"))
+
+
+def repeated_words(docs: DataFrame) -> DataFrame:
+    """The stretches of each document that repeat the same words, and its text without them."""
+    found = docs.select("doc_id", repeats.repeats("text").alias("found"))
+    lines = F.transform("found.runs", lambda r: F.format_string(
+        "%d,%d,%d\n", r["start"], r["length"], r["period"]))
+    return found.select("doc_id", *(f"found.{name}" for name in (
+        "n_runs", "start", "length", "period", "exponent_milli")),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("found.collapsed", 256).alias("collapsed_sha256"))
