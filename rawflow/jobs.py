@@ -24,12 +24,14 @@ from rawflow.operators import (
     profile,
     records,
     relational,
+    timelines,
 )
 from rawflow.plans import ingest, publish, refresh, warehouse
+from rawflow.plans.profiles import GrowingProfile
 from rawflow.plans.versions import TableVersions
 from rawflow.schema import STORED_NAMES, STORED_SCHEMA
 from rawflow.session import checkpoint_dir
-from rawflow.sources import api, chains, landed
+from rawflow.sources import chains, landed, recorded
 from rawflow.streaming import pages as stream_pages
 from rawflow.streaming import updates as stream_updates
 
@@ -373,6 +375,18 @@ def nonconformity_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.nonconformity_episodes(_results(spark, tables))
 
 
+def previous_bacteriology(spark: SparkSession, tables: str) -> DataFrame:
+    return timelines.previous_bacteriology(_results(spark, tables))
+
+
+def results_in_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    return timelines.results_in_episodes(_results(spark, tables))
+
+
+def level_shifts(spark: SparkSession, tables: str) -> DataFrame:
+    return timelines.level_shifts(_results(spark, tables))
+
+
 def network_clusters(spark: SparkSession, tables: str) -> DataFrame:
     return networks.network_clusters(_results(spark, tables))
 
@@ -413,6 +427,17 @@ def late_arrivals_report(spark: SparkSession, tables: str) -> DataFrame:
     return changes.late_arrivals_report(_updates(spark, tables), 365)
 
 
+def incremental_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """How the profile of the stored columns changes with each extraction batch."""
+    updates = _updates(spark, tables)
+    growing = GrowingProfile(spark, "results_profile")
+    growing.start(_results(spark, tables).select(*STORED_NAMES))
+    # one number for each batch
+    for number, in updates.select("batch_no").distinct().orderBy("batch_no").collect():
+        growing.add(updates.where(F.col("batch_no") == number).select(*STORED_NAMES), number)
+    return growing.report()
+
+
 def conform_schema(spark: SparkSession, tables: str) -> DataFrame:
     from rawflow.schema import conform_schema as conform
     return conform(_updates(spark, tables), STORED_SCHEMA, drop_extra=["batch_no", "extracted_at"])
@@ -472,16 +497,16 @@ def plan_scopes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def fetch_pages(spark: SparkSession, tables: str) -> DataFrame:
-    pages = _pages(spark, tables)
-    base = (pages.select(F.regexp_extract("request_url", r"^([^?]*)", 1).alias("u"))
-            .where(F.col("u") != "").limit(1).collect())
-    if not base:
-        raise ValueError("no landed page names the API endpoint")
-    scopes = ingest.plan_scopes(_scopes(spark, tables))
-    fetched = api.fetch_pages(scopes, base[0]["u"],
-                              partitions=spark.sparkContext.defaultParallelism, timeout=5, wait=0.1)
-    run_id = int(dt.datetime.now(dt.timezone.utc).timestamp())
-    return api.land_pages(fetched, "landed_pages", run_id)
+    """Every answer to the planned scopes' requests, stored once.  Recorded answers stand for the
+    API; rawflow.sources.api.fetch_pages asks a live one.  Scopes that stopped early are listed, with
+    the reason, in table fetched_answers_stopped."""
+    plan, responses = ingest.plan_scopes(_scopes(spark, tables)), read_table(spark, tables, "api_responses")
+    answers = recorded.replay(plan, responses)
+    walk = chains.walk_chains(answers.pages)
+    stopped = plan.select("scope_id").join(walk.scopes.select("scope_id", "status"), "scope_id", "left")
+    publish.replace_table(stopped.fillna("missing", ["status"]).where("status <> 'complete'"),
+                          "fetched_answers_stopped")
+    return publish.replace_table(recorded.received(plan, responses, answers, walk), "fetched_answers")
 
 
 def ingest_from_api(spark: SparkSession, tables: str) -> DataFrame:

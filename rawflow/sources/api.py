@@ -46,21 +46,23 @@ def first_page_url(base_url: str, code_commune: str, code_parametre: str, size:
     return f"{base_url}?{q}"
 
 
-def _complete(status: int, body: str) -> dict | None:
-    """The body of a good answer, or None for an error or a body cut short."""
+def _usable(status: int, body: str | None) -> dict | None:
+    """The body of a usable answer, one JSON object with an array `data` and a key `next`; else
+    None."""
     try:
-        doc = json.loads(body) if status == 200 else None
+        doc = json.loads(body or "") if status == 200 else None
     except ValueError:
         return None
-    return doc if isinstance(doc, dict) else None
+    return doc if (isinstance(doc, dict) and isinstance(doc.get("data"), list)
+                   and "next" in doc) else None
 
 
 def walk_scope(scope_id: int, url: str, get: Callable[[str], tuple[int, str]],
                attempts: int = 4, wait: float = 1.0, page_no: int = 1) -> Iterator[tuple]:
     """Request a chain from `url`, its page `page_no`, yielding landed-page rows in order.
 
-    Server errors, refusals for too many requests, lost connections and incomplete bodies are
-    requested up to `attempts` times, with twice the `wait` (in seconds) before each repetition.
+    Server errors, refusals for lateness or too many requests, lost connections and unusable bodies
+    are requested up to `attempts` times, with twice the `wait` (in seconds) before each repetition.
     """
     seen: set[str] = set()
     while url and url not in seen:
@@ -70,8 +72,8 @@ def walk_scope(scope_id: int, url: str, get: Callable[[str], tuple[int, str]],
                 time.sleep(wait * 2 ** (attempt - 1))
             status, body = get(url)
             yield (page_no, scope_id, url, dt.datetime.now(dt.timezone.utc), status, body)
-            doc = _complete(status, body)
-            if doc is not None or 400 <= status < 500 and status != 429:
+            doc = _usable(status, body)
+            if doc is not None or 400 <= status < 500 and status not in (408, 429):
                 break
         nxt = (doc or {}).get("next")
         if not isinstance(nxt, str) or not nxt:

@@ -26,7 +26,7 @@ class Replay:
     """What a run over the recording receives.
 
     pages: the usable answers, with the landed-pages columns
-    asked: scope_id, page_no, requests and last_status of every recorded page
+    asked: scope_id, page_no, request_url, requests and last_status of every recorded page
     """
 
     pages: DataFrame
@@ -42,7 +42,7 @@ def replay(scopes: DataFrame, responses: DataFrame, attempts: int = 4) -> Replay
     most `attempts` requests of each URL.  An answer recorded twice counts once."""
     parsed = parse_landings(responses.where(F.col("attempt") <= attempts))
     usable = F.col("valid") & F.variant_get("_v", "$.next", "variant").isNotNull()
-    refused = F.col("http_status").between(400, 499) & (F.col("http_status") != 429)
+    refused = F.col("http_status").between(400, 499) & ~F.col("http_status").isin(408, 429)
     answers = parsed.select("request_url", "attempt", "http_status", "response_id",
                             F.coalesce(usable, F.lit(False)).alias("usable"),
                             refused.alias("refused"))
@@ -50,23 +50,40 @@ def replay(scopes: DataFrame, responses: DataFrame, attempts: int = 4) -> Replay
     asked = (answers.groupBy("request_url")
              .agg(F.coalesce(F.min(F.when(F.col("usable") | F.col("refused"), answer)),
                              F.max(answer)).alias("last"))
-             .select(_parameter("code_commune").alias("code_commune"),
+             .select("request_url", _parameter("code_commune").alias("code_commune"),
                      _parameter("code_parametre").alias("code_parametre"),
                      _parameter("size").try_cast("int").alias("page_size"),
                      next_page_no("request_url").alias("page_no"), "last"))
     plan = scopes.select("scope_id", "code_commune", "code_parametre", "page_size")
     asked = cut_lineage(
         asked.join(plan, ["code_commune", "code_parametre", "page_size"])
-        .select("scope_id", "page_no", F.col("last.attempt").cast("long").alias("requests"),
+        .select("scope_id", "page_no", "request_url", F.col("last.attempt").cast("long").alias("requests"),
                 F.col("last.http_status").alias("last_status"), "last.usable",
                 F.col("last.response_id").alias("response_id")))
-    pages = responses.join(asked.where("usable"), "response_id").select(
+    pages = responses.join(asked.where("usable").drop("request_url"), "response_id").select(
         F.col("response_id").alias("page_id"), "scope_id", F.lit(0).cast("long").alias("run_id"),
         "page_no", "request_url", F.timestamp_seconds(F.lit(0)).alias("fetched_at"), "http_status",
         "body")
     return Replay(pages, asked.drop("usable", "response_id"))
 
 
+def received(scopes: DataFrame, responses: DataFrame, answers: Replay, walk: ChainWalk) -> DataFrame:
+    """Every answer that the run received: scope_id, page_no (the page's place in the chain, from
+    1), attempt, request_url, http_status and body."""
+    stopped = scopes.select("scope_id").join(walk.scopes, "scope_id", "left").where(
+        "status IS NULL OR status NOT IN ('complete', 'cycle')").select(
+        "scope_id", F.coalesce("resume_page_no", F.lit(1)).alias("page_no"),
+        (F.coalesce("pages_walked", F.lit(0)) + 1).alias("place"))
+    reached = walk.visits.select("scope_id", "page_no", (F.col("step") + 1).alias("place"))
+    asked = answers.asked.join(reached.unionByName(stopped), ["scope_id", "page_no"]).select(
+        "scope_id", F.col("place").cast("int").alias("page_no"), "request_url", "requests")
+    # an answer recorded twice counts once
+    once = responses.groupBy("request_url", "attempt").agg(
+        F.min_by(F.struct("http_status", "body"), "response_id").alias("answer"))
+    return asked.join(once, "request_url").where("attempt <= requests").select(
+        "scope_id", "page_no", "attempt", "request_url", "answer.http_status", "answer.body")
+
+
 def run_report(scopes: DataFrame, asked: DataFrame, walk: ChainWalk, records: DataFrame) -> DataFrame:
     """One row per scope: how its run ended and what it brought.
 

@@ -6,15 +6,17 @@ import os
 import pytest
 
 from rawflow import jobs
-from rawflow.operators import analytics, changes, checks, duplicates, model, profile, relational
+from rawflow.operators import (analytics, changes, checks, duplicates, model, profile, relational,
+                               timelines)
 from rawflow.plans import ingest, publish
 from tests.compare import assert_same, duck
 
-MODULES = [analytics, changes, checks, duplicates, model, profile, relational, ingest, publish]
-CASES = sorted(
+MODULES = [analytics, changes, checks, duplicates, model, profile, relational, timelines, ingest,
+           publish]
+CASES = sorted({
     (name[: -len("_SQL")].lower(), getattr(m, name))
     for m in MODULES for name in dir(m) if name.endswith("_SQL") and name.isupper()
-)
+})
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
