@@ -34,6 +34,7 @@ from rawflow.session import checkpoint_dir
 from rawflow.sources import chains, landed, recorded
 from rawflow.streaming import pages as stream_pages
 from rawflow.streaming import updates as stream_updates
+from rawflow.streaming import watches
 
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -577,6 +578,20 @@ def stream_dedup_updates(spark: SparkSession, tables: str) -> DataFrame:
     return stream_updates.deduplicated_rows(spark, f"{root}/out")
 
 
+def silent_communes(spark: SparkSession, tables: str) -> DataFrame:
+    root = _scratch(spark, "silent_communes")
+    watches.watch_sampling(spark, _results(spark, tables), stream_source(tables, "result_updates"),
+                           f"{root}/out", f"{root}/checkpoint")
+    return watches.silent_communes(spark, f"{root}/out")
+
+
+def stream_overdue_scopes(spark: SparkSession, tables: str) -> DataFrame:
+    root = _scratch(spark, "overdue_scopes")
+    watches.watch_scopes(spark, stream_source(tables, "fetch_scopes"),
+                         stream_source(tables, "result_pages"), f"{root}/out", f"{root}/checkpoint")
+    return watches.overdue_scopes(spark, f"{root}/out")
+
+
 def ingested_volume_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Volume summary of the rows a production run would publish: complete chains only, bad
     records left out.  No table is published."""
