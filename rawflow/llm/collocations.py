@@ -1,9 +1,9 @@
 """Phrases whose words occur together more often than apart, mined as relations.
 
-Every word occurrence is a row (piece, place, word), stored sorted by piece and place.  Joining the
-relation with itself at adjacent places gives all phrases of two words; they are counted, and only
-occurrences of frequent ones are joined with the next word, and so on.  A piece is a stretch of one
-text without punctuation, so no group of rows grows with the corpus.
+Every word occurrence is a row (piece, place, word) of a relation that is stored in blocks, sorted by
+piece and place.  Merging it with itself at adjacent places gives all phrases of two words; Spark
+counts them over all blocks, and only occurrences of frequent ones are joined with the next word, and
+so on.  A piece is a stretch of one text without punctuation, and never spans two blocks.
 
 Words are held as 64-bit hashes of language and text.  The hash's seed is chosen so that no two
 words share one.
@@ -19,7 +19,7 @@ from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,6 +27,8 @@ LEAST = 10  # occurrences of a phrase
 LONGEST = 3  # words
 TOP = 2000  # phrases of each language
 COVERED = 50  # percent of a phrase's occurrences within a longer one, from which on it is left out
+_BLOCK = 2_000_000  # words in a block of the relation
+_SLOTS = 1 << 26
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _ENDS = re.compile(rb"[.,;:!?\x0A-\x0D]").split
 
@@ -55,39 +57,81 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from close()
 
 
-def _place_words(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    """Number of the piece within the task, place in it and hash of each word."""
-    known: dict[str, dict[bytes, int]] = defaultdict(dict)
-    first = 0
+def _store_words(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    """Blocks of the occurrence relation in order of piece and place: the number of each word in the
+    block, the length of each piece, and the hash of each numbered word."""
+    words: list[int] = []
+    sizes: list[int] = []
+    # of each language, but with common numbers
+    numbers: dict[str, dict[bytes, int]] = {}
+
+    def close() -> pa.RecordBatch:
+        hashes = np.empty(sum(map(len, numbers.values())), "<u8")
+        for lang, known in numbers.items():
+            start = f"{seed}\t{lang}\t".encode()
+            for word, n in known.items():
+                hashes[n] = xxh64_intdigest(start + word, 42)  # as xxhash64() of the same text
+        block = {"words": np.array(words, "<u4"), "sizes": np.array(sizes, "<u4"), "hashes": hashes}
+        return pa.RecordBatch.from_pydict({name: [part.tobytes()] for name, part in block.items()})
+
+    fresh = count()
     for lang, pieces in _texts(batches):
-        pieces = [words for words in pieces if len(words) > 1]
-        words, hashes = [*chain.from_iterable(pieces)], known[lang]
-        start = f"{seed}\t{lang}\t".encode()
-        for word in {*words}.difference(hashes):
-            hashes[word] = xxh64_intdigest(start + word, 42)  # as xxhash64() of the same text
-        size = np.fromiter(map(len, pieces), "i8", len(pieces))
-        yield pa.RecordBatch.from_pydict({
-            "piece": np.repeat(np.arange(first, first + len(size)), size),
-            "place": np.arange(len(words)) - np.repeat(np.cumsum(size) - size, size),
-            "word": np.fromiter(map(hashes.__getitem__, words), "u8", len(words)).view("i8")})
-        first += len(size)
-        if len(hashes) > 500_000:
-            hashes.clear()
+        number = numbers.setdefault(lang, defaultdict(fresh.__next__)).__getitem__
+        pieces = [piece for piece in pieces if len(piece) > 1]
+        sizes.extend(map(len, pieces))
+        words.extend(map(number, chain.from_iterable(pieces)))
+        if len(words) > _BLOCK:
+            yield close()
+            words, sizes, numbers, fresh = [], [], {}, count()
+    if words:
+        yield close()
+
+
+def _frequent(bits: np.ndarray, hashes: list[np.ndarray]) -> np.ndarray:
+    """Which phrases, given as their words' hashes, have their bit in a map of frequent ones."""
+    slot = reduce(np.bitwise_xor, (h >> np.uint64(7 * i) for i, h in enumerate(hashes))) % _SLOTS
+    return (bits[slot >> 3] >> (slot & 7).astype("u1") & 1).astype(bool)
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], length: int, frequent: list) -> Iterator[pa.RecordBatch]:
+    """How often each phrase of `length` words occurs in each block, if its shorter starts are
+    frequent and its last word is."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            words, sizes = (np.frombuffer(row[name], "<u4").astype("i8") for name in ("words", "sizes"))
+            hashes = np.frombuffer(row["hashes"], "<u8")
+            piece = np.repeat(np.arange(len(sizes)), sizes)
+            often = _frequent(frequent[0].value, [hashes])  # by word number
+            last = np.flatnonzero(often[words])
+            phrase = [words[last]]
+            for k in range(1, length):
+                if k > 1:
+                    kept = _frequent(frequent[k - 1].value, [hashes[w] for w in phrase])
+                    last, phrase = last[kept], [w[kept] for w in phrase]
+                # the relation is sorted, so only the next row can be the next place of the piece
+                following = np.minimum(last + 1, len(words) - 1)
+                joined = (following > last) & (piece[following] == piece[last]) & often[words[following]]
+                last = following[joined]
+                phrase = [*(w[joined] for w in phrase), words[last]]
+            group = phrase[0]
+            for word in phrase[1:]:
+                group = np.unique(group * len(hashes) + word, return_inverse=True)[1]
+            first, n = np.unique(group, return_index=True, return_counts=True)[1:]
+            yield pa.RecordBatch.from_pydict({
+                **{f"w{i}": hashes[w[first]].view("i8") for i, w in enumerate(phrase, 1)}, "f": n})
 
 
 def _store(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+    df.write.option("compression", "zstd").parquet(folder)
     return df.sparkSession.read.parquet(folder)
 
 
 class Occurrences:
     """The word occurrences of a corpus and the counts of its words and frequent phrases, stored in
-    a new folder.  `run` names this run's table."""
+    a new folder."""
 
-    def __init__(self, docs: DataFrame, folder: str, run: str, least: int = LEAST):
-        self.spark: SparkSession = docs.sparkSession
-        self.folder, self.least, self.table = folder, least, f"word_occurrences_{run}"
-        docs = docs.select("lang", "text")
+    def __init__(self, docs: DataFrame, folder: str, least: int = LEAST):
+        self.folder, self.least, docs = folder, least, docs.select("lang", "text")
         words = (docs.mapInArrow(_count_words, "lang string, f long, word string")
                  .groupBy("lang", "word").agg(F.sum("f").alias("f")))
         for seed in count():
@@ -95,39 +139,34 @@ class Occurrences:
                 F.concat_ws("\t", F.lit(str(seed)), "lang", "word"))), f"{folder}/words{seed}")
             if self.words.groupBy("w1").count().where("count > 1").isEmpty():
                 break
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        task = F.spark_partition_id().cast("long") * (1 << 40)
-        (docs.mapInArrow(lambda batches: _place_words(batches, seed),
-                         "piece long, place long, word long")
-         .withColumn("piece", F.col("piece") + task).repartition(buckets, "piece")
-         .write.bucketBy(buckets, "piece").sortBy("piece", "place").saveAsTable(self.table))
-
-    def extend(self, phrases: DataFrame | None, length: int) -> DataFrame:
-        """The occurrences of phrases of `length` words, from those one word shorter."""
-        one = self.spark.table(self.table)
-        phrases = one.withColumnRenamed("word", "w1") if phrases is None else phrases
-        following = one.select("piece", (F.col("place") - (length - 1)).alias("place"),
-                               F.col("word").alias(f"w{length}"))
-        return phrases.join(following, ["piece", "place"])
+        self.blocks = _store(docs.mapInArrow(lambda batches: _store_words(batches, seed),
+                                             "words binary, sizes binary, hashes binary"),
+                             f"{folder}/occurrences")
+
+    def _map(self, phrases: DataFrame, length: int):
+        """A map of fixed size in which each frequent phrase has its bit.  Others may share one; they
+        are counted in vain, but never come out as frequent."""
+        slot = reduce(Column.bitwiseXOR, (F.shiftrightunsigned(f"w{i + 1}", 7 * i) for i in range(length)))
+        slot = slot.bitwiseAND(_SLOTS - 1) + 1
+        bits = np.zeros(_SLOTS // 8, "u1")
+        for bucket, part in phrases.groupBy(F.bitmap_bucket_number(slot)).agg(
+                F.bitmap_construct_agg(F.bitmap_bit_position(slot))).collect():
+            bits[(bucket - 1) * len(part):bucket * len(part)] = np.frombuffer(part, "u1")
+        return phrases.sparkSession.sparkContext.broadcast(bits)
 
     def mine(self, longest: int = LONGEST) -> list[DataFrame]:
         """The words, and the frequent phrases of 2, 3... words, with their counts `f`."""
-        groups, found = [self.words.select("w1", "f")], None
-        # rows that lie together by piece needn't be dealt again for joins by piece and place
-        setting = "spark.sql.requireAllClusterKeysForCoPartition"
-        before = self.spark.conf.get(setting)
-        self.spark.conf.set(setting, "false")
-        try:
-            for length in range(2, longest + 1):
-                found = self.extend(found, length)
-                names = [f"w{i}" for i in range(1, length + 1)]
-                groups.append(_store(found.groupBy(*names).agg(F.count("*").alias("f"))
-                                     .where(F.col("f") >= self.least),
-                                     f"{self.folder}/phrases{length}"))
-                found = found.join(groups[-1].select(*names), names, "left_semi")
-        finally:
-            self.spark.conf.set(setting, before)
-            self.spark.sql(f"DROP TABLE {self.table}")
+        groups = [self.words.select("w1", "f")]
+        frequent = [self._map(groups[0].where(F.col("f") >= self.least), 1)]
+        for length in range(2, longest + 1):
+            names = [f"w{i}" for i in range(1, length + 1)]
+            found = self.blocks.mapInArrow(
+                lambda batches, n=length, maps=tuple(frequent): _count_phrases(batches, n, maps),
+                ", ".join(f"{name} long" for name in [*names, "f"]))
+            groups.append(_store(found.groupBy(*names).agg(F.sum("f").alias("f"))
+                                 .where(F.col("f") >= self.least), f"{self.folder}/phrases{length}"))
+            if length < longest:
+                frequent.append(self._map(groups[-1], length))
         return groups
 
 
@@ -137,7 +176,7 @@ def _part(counts: DataFrame, first: int, length: int, name: int, f: str) -> Data
                          F.col("f").alias(f))
 
 
-def collocations(docs: DataFrame, folder: str, run: str, least: int = LEAST,
+def collocations(docs: DataFrame, folder: str, least: int = LEAST,
                  longest: int = LONGEST, top: int = TOP) -> DataFrame:
     """Each language's `top` phrases of 2 to `longest` words that occur `least` times or more, by
     how firmly they hold together.
@@ -149,7 +188,7 @@ def collocations(docs: DataFrame, folder: str, run: str, least: int = LEAST,
     a longer one are left out.  Ties go to the more frequent phrase, then by text.  Intermediate
     tables are written to `folder`, which must be new.
     """
-    found = Occurrences(docs, folder, run, least)
+    found = Occurrences(docs, folder, least)
     groups, scored = found.mine(longest), []
     for length in range(2, longest + 1):
         phrases, cuts = groups[length - 1].withColumnRenamed("f", "a"), []

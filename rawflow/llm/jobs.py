@@ -109,9 +109,7 @@ def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """The phrases of two or three words that hold together most firmly in each language."""
-    path = _new_folder(spark, "phrases")
-    return collocations.collocations(_read(spark, tables, "documents"), path,
-                                     path.rsplit("phrases-", 1)[1].replace("-", ""))
+    return collocations.collocations(_read(spark, tables, "documents"), _new_folder(spark, "phrases"))
 
 
 def byte_token_digests(spark: SparkSession, tables: str) -> DataFrame:

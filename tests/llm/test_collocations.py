@@ -38,8 +38,7 @@ def every_phrase(docs, least, top):
 
 
 def mined(spark, docs, **options):
-    run = uuid.uuid4().hex
-    return collocations(docs, f"{checkpoint_dir(spark)}/phrases-{run}", run, **options)
+    return collocations(docs, f"{checkpoint_dir(spark)}/phrases-{uuid.uuid4()}", **options)
 
 
 @pytest.mark.parametrize("top", [7, 1000])
