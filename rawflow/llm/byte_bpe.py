@@ -107,7 +107,7 @@ class RankMap:
 def _split(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Blocks of texts as numbers of words, and the words that are new in each block."""
     ranks = read_ranks(path)
-    tokens = {rank: token for token, rank in ranks.items()}
+    tokens = _tokens(path)
     one = np.array([ranks[bytes([b])] for b in range(256)], "i8")
     find = regex.compile(WORDS).findall
 
@@ -145,7 +145,7 @@ def _split(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBa
         yield block(keys, places, old)
 
 
-def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _put_together(batches: Iterator[pa.RecordBatch], path: str, decoded: bool) -> Iterator[pa.RecordBatch]:
     """The token ids of each text, out of blocks in the order in which they were made."""
     ids, ends = np.empty(0, "<u4"), np.zeros(1, "i8")
     for batch in batches:
@@ -163,27 +163,39 @@ def _put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             text = ids[np.repeat(ends[place] - stop + length, length) + np.arange(length.sum())]
             cuts = np.concatenate([[0], stop])[np.cumsum([0, *sizes.as_py()])] * 4
             data = text.tobytes()
-            yield pa.RecordBatch.from_arrays([keys.values, pa.array(
-                [data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], ["doc_id", "ids"])
+            found = {"doc_id": keys.values, "ids": pa.array(
+                [data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())}
+            if decoded:
+                found["decoded"] = _decode(found["ids"], path)
+            yield pa.RecordBatch.from_pydict(found)
 
 
-def encode(docs: DataFrame, path: str) -> DataFrame:
+@cache
+def _tokens(path: str) -> dict[int, bytes]:
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
+def _decode(arrays: pa.Array, path: str) -> pa.Array:
+    token = _tokens(path).__getitem__
+    return pa.array((b"".join(map(token, np.frombuffer(ids.as_py(), "<u4").tolist()))
+                     if ids.is_valid else None for ids in arrays), pa.binary())
+
+
+def encode(docs: DataFrame, path: str, decoded: bool = False) -> DataFrame:
     """`doc_id` of each document and `ids`, the token ids of its whole text as little-endian
     unsigned 32-bit integers, without special tokens.  A null or empty text has none.  Repeated
-    rows stay, other columns don't.  Every machine needs the rank file at `path`."""
+    rows stay, other columns don't.  With `decoded`, that column holds what `decode` makes of the ids.
+    Every machine needs the rank file at `path`."""
     key = docs.schema["doc_id"].dataType.simpleString()
     ranks = RankMap(read_ranks(path))
     split = docs.select("doc_id", "text").mapInArrow(
         lambda batches: _split(batches, path),
         f"ids array<{key}>, sizes array<long>, first long, places binary, words array<array<bigint>>")
     return split.withColumn("words", F.transform("words", ranks.merge)).mapInArrow(
-        _put_together, f"doc_id {key}, ids binary")
+        lambda batches: _put_together(batches, path, decoded),
+        f"doc_id {key}, ids binary" + ", decoded binary" * decoded)
 
 
 def decode(ids: Column | str, path: str) -> Column:
     """The bytes of the tokens in `encode`'s form, one after the other; null for null."""
-    def run(arrays: pa.Array) -> pa.Array:
-        token = {rank: token for token, rank in read_ranks(path).items()}.__getitem__
-        return pa.array((None if a is None else b"".join(map(token, np.frombuffer(a, "<u4").tolist()))
-                         for a in arrays.to_pylist()), pa.binary())
-    return text_udf(run, "binary")(ids)
+    return text_udf(lambda arrays: _decode(arrays, path), "binary")(ids)

@@ -114,11 +114,10 @@ def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
 
 def byte_token_digests(spark: SparkSession, tables: str) -> DataFrame:
     """Every document encoded to byte-level token ids and decoded again, as counts and digests."""
-    path = byte_bpe.rank_file()
-    found = byte_bpe.encode(_read(spark, tables, "documents"), path)
+    found = byte_bpe.encode(_read(spark, tables, "documents"), byte_bpe.rank_file(), decoded=True)
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"),
-                        F.sha2(byte_bpe.decode("ids", path), 256).alias("decoded_sha256"))
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def repeated_words(docs: DataFrame) -> DataFrame:

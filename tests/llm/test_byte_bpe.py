@@ -24,13 +24,13 @@ def test_ids_match_the_library(spark):
     texts += ["".join(rng.choices("aetnhsion", k=60)) for _ in range(200)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(0, None, "x")],
                                  "doc_id long, text string, ids string").repartition(3)
-    got = byte_bpe.encode(docs, path)
+    got = byte_bpe.encode(docs, path, decoded=True)
     got = got.select("*", byte_bpe.decode("ids", path).alias("back")).collect()
     assert sorted(r.doc_id for r in got) == [0, *range(len(texts))]
     for r in got:
         text = texts[r.doc_id] or ""
         assert np.frombuffer(r.ids, "<u4").tolist() == library.encode_ordinary(text), text[:100]
-        assert bytes(r.back) == text.encode()
+        assert bytes(r.back) == bytes(r.decoded) == text.encode()
     assert byte_bpe.encode(docs.limit(0), path).collect() == []
 
 
