@@ -41,6 +41,8 @@ _OTHER = frozenset(
     "search share sharing social related recommended widget contentinfo complementary skip".split())
 _PLACE = frozenset("site area list box bar block left right top bottom links buttons".split())
 _CONTENT = frozenset(("article", "main", "body", "html"))
+_GUESTS = {"comment", "comments", "ad", "ads", "advert", "adverts", "advertisement"}
+_WHETHER = {"has", "no", "with", "without", "open", "closed", "enabled", "disabled"}
 # an opening tag of the first kind ends an open tag of the second
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"},
          "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -49,9 +51,11 @@ _SPACE = re.compile(r"\s+")
 
 
 def _names_other(names: str) -> bool:
-    """Whether one of the names consists of words for parts that aren't content."""
+    """Whether one of the names consists of words for parts that aren't content, or holds one for
+    comments or adverts, other than to say whether there are any."""
     words = [set(re.split("[_-]+", name)) for name in names.lower().split()]
-    return any(name & _OTHER and name <= _OTHER | _PLACE for name in words)
+    return any(name & _OTHER and name <= _OTHER | _PLACE or name & _GUESTS and not name & _WHETHER
+               for name in words)
 
 
 class _Pieces(HTMLParser):
@@ -66,6 +70,10 @@ class _Pieces(HTMLParser):
         self.holders: set[int] = set()  # elements around the article
         self.text: list[str] = []
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Declarations of unknown kinds are skipped like comments, as browsers do."""
+        return self.parse_bogus_comment(i, 0)
+
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:

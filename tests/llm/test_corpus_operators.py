@@ -40,6 +40,22 @@ def test_layout_names_keep_the_article():
     assert html_text.extract(page) == f"Title\n{body}"
 
 
+def test_odd_declarations():
+    # markup made up for the test
+    for odd in ("<![foo[bar]]>", "<![if IE]>", "<![CDATA[x]]>", "<![", "<!x[", "<!DOCTYPE [<!ELEMENT", "<?php"):
+        text = html_text.extract(f"<article><p>Clear water, every day.</p></article>{odd}")
+        assert text.startswith("Clear water, every day."), odd
+
+
+def test_comments_and_adverts_go():
+    # a page made up for the test
+    for name in ("user-comments", "comments-section", "post-comments", "ad-slot"):
+        other = f'<div class="{name}"><p>I disagree, strongly, with every word, of this! Again.</p></div>'
+        for page in (f"<article><p>Clear water.</p>{other}</article>",
+                     f"<article><p>Clear water.</p></article>{other}"):
+            assert html_text.extract(f'<body class="comments-open">{page}</body>') == "Clear water."
+
+
 def test_short_blocks_of_an_article_stay():
     long = "".join(f"<p>{'Some words of text, ' * 50}</p>" for _ in range(11))
     items = "".join(f"<li>Flour {n} g</li>" for n in range(40))
