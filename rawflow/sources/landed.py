@@ -105,7 +105,7 @@ def page_summary(pages: DataFrame) -> DataFrame:
         "page_id",
         "http_status",
         F.coalesce(is_json, F.lit(False)).alias("is_json"),
-        F.when(is_json, F.sort_array(keys)).alias("keys"),
+        F.when(is_json, F.sort_array(F.array_distinct(keys))).alias("keys"),
         F.size("_data").alias("_n"),
         F.coalesce(is_json & nxt.isNotNull(), F.lit(False)).alias("has_next_key"),
         F.when(is_json, F.try_variant_get(F.col("_v"), "$.next", "string")).alias("next_url"),

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from rawflow import jobs
+from rawflow.schema import PAGES_SCHEMA
+from rawflow.sources import landed
 from tests import brute
 from tests.compare import spark_rows
 
@@ -52,6 +54,13 @@ def test_page_summary(spark, tables):
     assert got == want
 
 
+def test_repeated_keys_are_listed_once(spark):
+    # a body made up for the test
+    page = (1, 1, 1, 1, "u", None, 200, '{"next": "a", "data": [1], "next": null, "data": []}')
+    r = landed.page_summary(spark.createDataFrame([page], PAGES_SCHEMA)).first()
+    assert (r["keys"], r.n_records, r.has_next_key, r.next_url) == (["data", "next"], 0, True, None)
+
+
 def test_page_chain_integrity(spark, tables):
     assert spark_rows(jobs.page_chain_integrity(spark, tables)) == brute.integrity(tables)
 
