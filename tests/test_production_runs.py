@@ -89,16 +89,19 @@ def test_replay_stops_at_a_refusal_and_uses_up_attempts(spark):
     url = "https://api.example.org/r?code_commune={}&code_parametre=1&page=1&size=20"
     good = '{"data": [], "next": null}'
     rows = [("a", 1, 503, None), ("a", 2, 200, good), ("a", 2, 200, good), ("b", 1, 404, "{}"),
-            ("b", 2, 200, good), ("c", 1, 429, None), ("c", 5, 200, good)]
+            ("b", 2, 200, good), ("c", 1, 429, None), ("c", 5, 200, good), ("d", 1, 408, None),
+            ("d", 2, 200, good)]
     responses = spark.createDataFrame(
         [(i, url.format(c), n, status, body) for i, (c, n, status, body) in enumerate(rows)],
         "response_id bigint, request_url string, attempt int, http_status int, body string")
-    scopes = spark.createDataFrame([(1, "a", "1", 20), (2, "b", "1", 20), (3, "c", "1", 20)],
+    scopes = spark.createDataFrame([(i, c, "1", 20) for i, c in enumerate("abcd", 1)],
                                    "scope_id bigint, code_commune string, code_parametre string, "
                                    "page_size int")
     got = replay(scopes, responses)
-    assert spark_rows(got.asked) == Counter([(1, 1, 2, 200), (2, 1, 1, 404), (3, 1, 1, 429)])
-    assert [r["scope_id"] for r in got.pages.collect()] == [1]
+    assert spark_rows(got.asked) == Counter(
+        (i, 1, url.format(c), requests, status) for i, c, requests, status in
+        [(1, "a", 2, 200), (2, "b", 1, 404), (3, "c", 1, 429), (4, "d", 2, 200)])
+    assert sorted(r["scope_id"] for r in got.pages.collect()) == [1, 4]
 
 
 def test_warehouse_reports_failures_and_switches_as_one(spark, tables):
