@@ -372,6 +372,10 @@ def kpi_indicators(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.kpi_indicators(_results(spark, tables))
 
 
+def indicator_rollups(spark: SparkSession, tables: str) -> DataFrame:
+    return analytics.indicator_rollups(_results(spark, tables))
+
+
 def nonconformity_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return analytics.nonconformity_episodes(_results(spark, tables))
 

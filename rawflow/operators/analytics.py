@@ -214,6 +214,27 @@ def kpi_indicators(df: DataFrame) -> DataFrame:
         (F.col("_num") / F.col("results")).alias("numeric_share"))
 
 
+def indicator_rollups(df: DataFrame) -> DataFrame:
+    """Totals for every combination of department, UTC year and parameter type, and for all of their
+    sums up to the grand total, from one pass over the results.
+
+    `level` tells which columns a row sums over: 4 for the department, 2 for the year and 1 for the
+    type, added up; those columns are null.  samples and communes are estimated by sketches that are
+    built for the finest groups and merged for the others, with a standard error of 1.6%.
+    """
+    keys = ["code_departement", "year", "code_type_parametre"]
+    finest = df.groupBy(strip_text(keys[0]).alias(keys[0]), utc_year("date_prelevement").alias("year"),
+                        strip_text(keys[2]).alias(keys[2])).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_finite("resultat_numerique")).alias("finite"),
+        F.hll_sketch_agg("code_prelevement", 12).alias("s"),
+        F.hll_sketch_agg("code_commune", 12).alias("c"))
+    return finest.cube(*keys).agg(
+        F.grouping_id().cast("int").alias("level"), F.sum("n").alias("results"),
+        F.sum("finite").alias("numeric_results"),
+        F.hll_sketch_estimate(F.hll_union_agg("s")).alias("samples"),
+        F.hll_sketch_estimate(F.hll_union_agg("c")).alias("communes"))
+
+
 def nonconformity_episodes(df: DataFrame) -> DataFrame:
     """Each commune's periods of non-conforming water.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rawflow.functions.jsonkind import json_kind
+from rawflow.functions.long_numbers import unmark_long_numbers, unmarked_value
 from rawflow.functions.timestamps import date_form, parse_utc_timestamp
 from rawflow.schema import NETWORKS_TYPE, STORED_COLUMNS, STORED_NAMES
 
@@ -83,9 +84,12 @@ def build_raw(recs: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def quarantine(recs: DataFrame, keep: list[str]) -> DataFrame:
-    """Bad records with their reason and compact JSON text."""
-    return recs.select(*keep, bad_reason("rec").alias("reason"),
-                       F.to_json("rec").alias("record")).where(F.col("reason").isNotNull())
+    """Bad records with their reason and compact JSON text.  Numbers keep every digit where the
+    records were parsed from text with marked long numbers."""
+    read = recs.withColumn("value", unmarked_value("rec"))
+    return (read.select(*keep, bad_reason("value").alias("reason"), "rec")
+            .where(F.col("reason").isNotNull())
+            .select(*keep, "reason", unmark_long_numbers(F.to_json("rec")).alias("record")))
 
 
 def parse_dates_report(recs: DataFrame) -> DataFrame:

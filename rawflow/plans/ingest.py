@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawflow.functions.columns import blank_to_null
+from rawflow.functions.long_numbers import mark_long_numbers
 from rawflow.operators.checks import _duplicates
 from rawflow.operators.records import decode_records
 from rawflow.plans.publish import append_rows, fresh_location, replace_table, switch_table
@@ -202,7 +203,8 @@ def quarantine_bad_records(scopes: DataFrame, pages: DataFrame,
     walk = walk or walk_chains(pages)
     visits = complete_visits(scopes, walk)
     chosen = pages.join(visits.select("page_id"), "page_id", "left_semi")
-    recs = record_variants(chosen, keep=("scope_id", "page_no"))
+    recs = record_variants(chosen.withColumn("body", mark_long_numbers("body")),
+                           keep=("scope_id", "page_no"))
     return quarantine(recs, keep=RECORD_KEY)
 
 

@@ -1,9 +1,9 @@
 """Publishing tables so that a failed or interrupted write never loses the previous copy.
 
-Every publish writes a complete new version into a fresh folder and only then switches the
-catalog to it: an unpartitioned table is repointed with `ALTER TABLE ... SET LOCATION`; a
-partitioned table is published as a versioned partitioned table behind a view that is replaced
-in one catalog operation.  Earlier versions stay on storage until an operator removes them.
+Every publish writes a complete new version into a fresh folder, registers it as a table of its own
+and only then switches readers to it, by replacing the view that carries the published name.  That is
+one catalog operation, also when the columns change.  Earlier versions stay on storage until an
+operator removes them.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 VERSION_PROPERTY = "rawflow.version"
+PREVIOUS_PROPERTY = "rawflow.previous"
 MANIFEST = "_partitions"
 MANIFEST_PROPERTY = "rawflow.manifest"
 
@@ -47,34 +48,52 @@ def replace_table(df: DataFrame, name: str, root: str | None = None) -> DataFram
     return switch_table(df.sparkSession, name, loc, df.schema)
 
 
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def _version_name(name: str) -> str:
+    return f"{name}__{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}".lower()
+
+
+def _point_view(spark: SparkSession, name: str, schema: StructType, properties: dict[str, str]) -> None:
+    """Let readers of `name` see the version that `properties` name."""
+    listed = ", ".join(f"{_quote(k)} = {_quote(v)}" for k, v in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({listed}) AS "
+              f"SELECT {', '.join(_name(f.name) for f in schema)} FROM {properties[VERSION_PROPERTY]}")
+
+
+def _properties(spark: SparkSession, name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+
+
 def switch_table(spark: SparkSession, name: str, loc: str, schema: StructType) -> DataFrame:
-    """Let table `name` read the Parquet files in folder `loc` from now on, and return it."""
-    if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(name, loc, "parquet", schema)
-    elif spark.table(name).schema == schema:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_quote(loc)}")
-    else:
-        # the new table exists before the old one gives up its name, and is dropped last
-        mark = uuid.uuid4().hex[:12]
-        new, old = f"{name}_new_{mark}", f"{name}_old_{mark}"
-        spark.catalog.createTable(new, loc, "parquet", schema)
-        spark.sql(f"ALTER TABLE {name} RENAME TO {old}")
-        try:
-            spark.sql(f"ALTER TABLE {new} RENAME TO {name}")
-        except Exception:
-            spark.sql(f"ALTER TABLE {old} RENAME TO {name}")
-            raise
-        spark.sql(f"DROP TABLE {old}")
-    spark.catalog.refreshTable(name)
+    """Let table `name` read the Parquet files in folder `loc` from now on, and return it.
+
+    The catalog keeps the previous version too, for readers that have just looked it up.  A name
+    that belongs to a table not published by this module is refused.
+    """
+    before = _properties(spark, name) if spark.catalog.tableExists(name) else {}
+    version = _version_name(name)
+    spark.catalog.createTable(version, loc, "parquet", schema)
+    _point_view(spark, name, schema, {VERSION_PROPERTY: version,
+                                      PREVIOUS_PROPERTY: before.get(VERSION_PROPERTY, "")})
+    if before.get(PREVIOUS_PROPERTY):  # leaves its files
+        spark.sql(f"DROP TABLE IF EXISTS {before[PREVIOUS_PROPERTY]}")
     return spark.table(name)
 
 
+def current_version(spark: SparkSession, name: str) -> str:
+    """The catalog table that readers of the published table `name` see."""
+    return _properties(spark, name)[VERSION_PROPERTY]
+
+
 def append_rows(df: DataFrame, name: str) -> DataFrame:
-    """Append `df` to an existing table without rewriting its rows.  New files are committed by
+    """Append `df` to a published table without rewriting its rows.  New files are committed by
     Spark's output committer, so a failed append adds nothing."""
-    spark = df.sparkSession
-    df.select(*spark.table(name).columns).write.mode("append").insertInto(name)
-    spark.catalog.refreshTable(name)
+    spark, version = df.sparkSession, current_version(df.sparkSession, name)
+    df.select(*map(_name, spark.table(name).columns)).write.mode("append").insertInto(version)
+    spark.catalog.refreshTable(version)
     return spark.table(name)
 
 
@@ -106,17 +125,15 @@ def _register_version(spark: SparkSession, name: str, schema: StructType, partit
     manifest, key = f"{loc}/{MANIFEST}", _key_column(partition)
     spark.createDataFrame(parts, "key string, location string").coalesce(1).write.mode(
         "errorifexists").parquet(manifest)
-    version = f"{name}__{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%dT%H%M%S%f')}"
-    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    version = _version_name(name)
+    columns = ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in schema)
     spark.sql(f"CREATE TABLE {version} ({columns}, `{key}` string) USING parquet "
               f"PARTITIONED BY (`{key}`) LOCATION {_quote(loc)}")
     if parts:
         specs = " ".join(f"PARTITION (`{key}` = {_quote(k)}) LOCATION {_quote(p)}"
                          for k, p in parts)
         spark.sql(f"ALTER TABLE {version} ADD IF NOT EXISTS {specs}")
-    names = ", ".join(f"`{f.name}`" for f in schema)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ('{VERSION_PROPERTY}' = '{version}', "
-              f"'{MANIFEST_PROPERTY}' = {_quote(manifest)}) AS SELECT {names} FROM {version}")
+    _point_view(spark, name, schema, {VERSION_PROPERTY: version, MANIFEST_PROPERTY: manifest})
 
 
 def _write_partitions(df: DataFrame, partition: str, loc: str) -> list[tuple[str, str]]:
@@ -137,13 +154,6 @@ def _write_partitions(df: DataFrame, partition: str, loc: str) -> list[tuple[str
             if p.getName().startswith(key + "=")]
 
 
-def _properties(spark: SparkSession, name: str) -> dict[str, str]:
-    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-    if MANIFEST_PROPERTY not in found:
-        raise ValueError(f"{name} is not a partitioned table published by rawflow")
-    return found
-
-
 def publish_partitioned(df: DataFrame, name: str, partition: str = "code_departement",
                         root: str | None = None) -> DataFrame:
     """Publish `df` as a table partitioned by the exact values of `partition` (null and empty text
@@ -161,14 +171,16 @@ def publish_partitioned(df: DataFrame, name: str, partition: str = "code_departe
 def partition_locations(spark: SparkSession, name: str) -> list[tuple[str, str]]:
     """(key, folder) of every partition of the current version behind view `name`; see
     `partition_key`."""
-    manifest = _properties(spark, name)[MANIFEST_PROPERTY]
+    manifest = _properties(spark, name).get(MANIFEST_PROPERTY)
+    if not manifest:
+        raise ValueError(f"{name} is not a partitioned table published by rawflow")
     return [(r["key"], r["location"]) for r in spark.read.parquet(manifest).collect()]
 
 
 def read_partitions(spark: SparkSession, name: str, keys: list[str],
                     partition: str = "code_departement") -> DataFrame:
     """The rows of some partitions of table `name`; no file of another partition is opened."""
-    version = spark.table(_properties(spark, name)[VERSION_PROPERTY])
+    version = spark.table(current_version(spark, name))
     return version.where(F.col(_key_column(partition)).isin(keys)).drop(_key_column(partition))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawflow.operators import model
-from rawflow.plans.publish import fresh_location, switch_table
+from rawflow.plans.publish import current_version, fresh_location, switch_table
 
 MODELS = ("dim_commune", "dim_parametre", "dim_reseau", "bridge_analysis_network",
           "fact_measurements")
@@ -83,5 +83,5 @@ def _read(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def read_warehouse(spark: SparkSession, name: str) -> dict[str, DataFrame]:
     """The model's tables by name, all of the run that was published last."""
-    described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'")
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {current_version(spark, name)}").where("col_name = 'Location'")
     return _read(spark, described.first()["data_type"].rsplit("/", 1)[0])

@@ -30,10 +30,11 @@ SCHEMA = ("page_no int, scope_id bigint, request_url string, fetched_at timestam
           "http_status int, body string")
 
 
-def _http_get(url: str, timeout: float) -> tuple[int, str]:
+def http_get(url: str, timeout: float) -> tuple[int, str]:
+    """Status and body of a response; a file that answers for the API has status 200."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as r:
-            return int(r.status), r.read().decode("utf-8", errors="replace")
+            return int(r.status or 200), r.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as e:
         return int(e.code), e.read().decode("utf-8", errors="replace")
     except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError) as e:
@@ -105,7 +106,7 @@ def fetch_pages(scopes: DataFrame, base_url: str, *, partitions: int | None = No
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def get(url: str) -> tuple[int, str]:
-            return _http_get(url, timeout)
+            return http_get(url, timeout)
 
         cols = ["page_no", "scope_id", "request_url", "fetched_at", "http_status", "body"]
         for b in batches:

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rawflow.functions.long_numbers import mark_long_numbers, unmark_long_numbers
+
 from rawflow.session import cut_lineage
 from rawflow.sources.landed import choose_landings, landing_meta
 
@@ -203,14 +205,16 @@ def resume_incomplete_scopes(scopes: DataFrame, pages: DataFrame,
 
 
 def _visited_records(pages: DataFrame, visits: DataFrame) -> DataFrame:
-    """Records of the visited landings, with their position across the chain (`seq`)."""
+    """Records of the visited landings as JSON text, with their position across the chain (`seq`)."""
     from rawflow.sources.landed import parse_landings
-    chosen = pages.join(visits.select("page_id", "records_before"), "page_id")
+    chosen = (pages.join(visits.select("page_id", "records_before"), "page_id")
+              .withColumn("body", mark_long_numbers("body")))
     p = parse_landings(chosen).where(F.col("valid"))
     return p.select("scope_id", "page_no", "records_before",
                     F.posexplode("_data").alias("pos", "rec")).select(
         "scope_id", "page_no", "pos",
-        (F.col("records_before") + F.col("pos") + 1).cast("bigint").alias("seq"), "rec")
+        (F.col("records_before") + F.col("pos") + 1).cast("bigint").alias("seq"),
+        unmark_long_numbers(F.to_json("rec")).alias("record"))
 
 
 def paged_scan(scopes: DataFrame, pages: DataFrame, walk: ChainWalk | None = None) -> DataFrame:
@@ -218,7 +222,7 @@ def paged_scan(scopes: DataFrame, pages: DataFrame, walk: ChainWalk | None = Non
     position in the page's data.  Incomplete chains give no rows (see page_chain_integrity)."""
     walk = walk or walk_chains(pages)
     recs = _visited_records(pages, complete_visits(scopes, walk))
-    return recs.select("scope_id", "page_no", "pos", "seq", F.to_json("rec").alias("record"))
+    return recs.select("scope_id", "page_no", "pos", "seq", "record")
 
 
 def preview_rows(scopes: DataFrame, pages: DataFrame, n: int = 5,
@@ -228,5 +232,4 @@ def preview_rows(scopes: DataFrame, pages: DataFrame, n: int = 5,
     walk = walk or walk_chains(pages)
     visits = complete_visits(scopes, walk).where(F.col("records_before") < n)
     recs = _visited_records(pages, visits).where(F.col("seq") <= n)
-    return recs.select("scope_id", F.col("seq").cast("int").alias("seq"),
-                       F.to_json("rec").alias("record"))
+    return recs.select("scope_id", F.col("seq").cast("int").alias("seq"), "record")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rawflow.functions.long_numbers import mark_long_numbers, unmark_long_numbers
+
 PAGE_COLUMNS = ["page_id", "scope_id", "run_id", "page_no", "request_url", "fetched_at",
                 "http_status", "body"]
 
@@ -79,12 +81,12 @@ def choose_landings(meta: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """Every element of the `data` array of every valid landing, as compact JSON text.
 
-    Landings of the same page by several runs each give their rows; nothing is de-duplicated.
+    Numbers keep every digit.  Landings of the same page by several runs each give their rows;
+    nothing is de-duplicated.
     """
-    p = parse_landings(pages).where(F.col("valid"))
-    return p.select("page_id", "scope_id", "page_no",
-                    F.posexplode("_data").alias("pos", "_e")).select(
-        "page_id", "scope_id", "page_no", "pos", F.to_json(F.col("_e")).alias("record"))
+    marked = pages.withColumn("body", mark_long_numbers("body"))
+    return record_variants(marked).select("page_id", "scope_id", "page_no", "pos",
+                                          unmark_long_numbers(F.to_json("rec")).alias("record"))
 
 
 def record_variants(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "scope_id", "page_no")

@@ -69,3 +69,27 @@ def test_resumed_scopes_start_at_the_named_page(spark):
     assert ask(scopes) == {(1, 7, "none://api/r?page=7", -1), (2, 1, first.format(1301), -1)}
     assert ask(scopes.drop("resume_page_no", "resume_url")) == {
         (1, 1, first.format(1340), -1), (2, 1, first.format(1301), -1)}
+
+
+def test_data_source_follows_the_pages_of_each_scope(spark, tmp_path):
+    from rawflow.sources.page_format import ApiPages
+    base, want = f"file://{tmp_path}/answers", []
+    scopes = [(i, f"0100{i}", "1340", 20) for i in range(1, 6)] + [(6, None, "1340", 20)]
+    for scope, commune, parametre, size in scopes[:4]:  # the fifth has no answer
+        urls = [first_page_url(base, commune, parametre, size)]
+        urls += [f"file://{tmp_path}/next?scope={scope}&page={n}" for n in range(2, scope + 1)]
+        for n, url in enumerate(urls, 1):
+            body = page(n, urls[n] if n < len(urls) else None, [{"n": n}])
+            (tmp_path / url.rsplit("/", 1)[1]).write_text(body)
+            want.append((scope, n, url, 200, body))
+    table = f"{tmp_path}/scopes.parquet"
+    spark.createDataFrame(scopes, "scope_id long, code_commune string, code_parametre string, "
+                                  "page_size int").repartition(2).write.parquet(table)
+    spark.dataSource.register(ApiPages)
+    for each in (1, 4):
+        found = (spark.read.format("api_pages").option("url", base).option("scopesPerTask", each)
+                 .option("attempts", 1).load(table))
+        rows = [tuple(r) for r in found.select("scope_id", "page_no", "request_url", "http_status",
+                                               "body").collect()]
+        assert sorted(r for r in rows if r[0] != 5) == sorted(want)
+        assert [r[3] for r in rows if r[0] == 5] == [-1]

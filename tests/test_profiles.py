@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from rawflow import jobs
+from rawflow.functions.columns import strip_text, utc_year
 from rawflow.operators import analytics, checks, changes
 from rawflow.schema import STORED_NAMES, STORED_SCHEMA
 from rawflow.sources import landed
@@ -129,3 +130,25 @@ def test_volume_summary_of_ingested_rows(spark, tables):
         "unix_micros(date_max)").first()
     dates = [brute.micros(d) for d in dates if d is not None]
     assert tuple(got) == (len(good), len(set(keys) - {None}), min(dates), max(dates))
+
+
+def test_indicator_rollups_of_every_level(spark, tables):
+    keys = ["code_departement", "year", "code_type_parametre"]
+    rows = spark.read.parquet(f"{tables}/water_results.parquet").select(
+        strip_text(keys[0]).alias(keys[0]), utc_year("date_prelevement").alias("year"),
+        strip_text(keys[2]).alias(keys[2]), "code_prelevement", "code_commune").collect()
+    groups = {}
+    for *key, sample, commune in rows:
+        for level in range(8):
+            kept = tuple(None if level & bit else v for v, bit in zip(key, (4, 2, 1)))
+            group = groups.setdefault((level, *kept), [0, set(), set()])
+            group[0] += 1
+            group[1].add(sample)
+            group[2].add(commune)
+    found = jobs.indicator_rollups(spark, tables).collect()
+    assert len(found) == len(groups)
+    for r in found:
+        n, samples, communes = groups[r["level"], *(r[k] for k in keys)]
+        assert r["results"] == n
+        assert r["samples"] == pytest.approx(len(samples - {None}), rel=0.06)
+        assert r["communes"] == pytest.approx(len(communes - {None}), rel=0.06)

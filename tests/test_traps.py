@@ -314,7 +314,44 @@ def test_failed_schema_change_keeps_the_table(spark):
     odd = spark.range(2).select(F.struct(F.col("id").alias("a b")).alias("s"))
     assert publish.replace_table(odd, "kept_table").collect()[0].s["a b"] in (0, 1)
     assert spark.table("kept_table").count() == 2
-    assert not [t for t in spark.catalog.listTables() if t.name.startswith("kept_table_")]
+
+
+def test_readers_see_a_table_at_every_step_of_a_schema_change(spark, monkeypatch):
+    publish.replace_table(spark.range(3), "switched_table")
+    run, seen = type(spark).sql, []
+
+    def stopped(session, text, *args, **kwargs):
+        seen.append(run(session, "SELECT count(*) FROM switched_table").first()[0])
+        if text.startswith("CREATE OR REPLACE VIEW"):
+            raise KeyboardInterrupt  # the driver is lost just before the switch
+        return run(session, text, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark), "sql", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        publish.replace_table(spark.range(5).selectExpr("id", "id AS more"), "switched_table")
+    monkeypatch.undo()
+    assert set(seen) == {3} and spark.table("switched_table").columns == ["id"]
+    for n in range(4, 8):
+        publish.replace_table(spark.range(n).selectExpr("id", "id AS `m.o``re`"), "switched_table")
+    assert publish.append_rows(spark.table("switched_table"), "switched_table").count() == 14
+
+
+def test_record_text_keeps_long_numbers(spark):
+    # made up: numbers beyond a double, beside strings that look like them
+    long = "123456789012345678901234567890123456789012"
+    record = f'{{"a":{long},"b":-1e400,"c":"x \\\\\\", {long}, 1e400 ]","d":[0.{long},2]}}'
+    rows = [(1, 1, 200, f'{{"data": [ {record} , {long} ], "next": null}}'),
+            (2, 1, 200, f'{{"data":[0{long}],"next":null}}'),
+            (3, 1, 200, f'{{"data":[{{{long}:1}}],"next":null}}'),
+            (4, 1, 200, f'{{"data":[{{"reseaux":1,"resultat_numerique":{long}}}],"next":null}}')]
+    pages, scopes = pages_df(spark, rows), scopes_df(spark, [1, 2, 3, 4])
+    bad = rows[3][3][9:-14]
+    want = [(1, record), (1, long), (4, bad)]
+    for found in (landed.page_records(pages), chains.paged_scan(scopes, pages),
+                  chains.preview_rows(scopes, pages)):
+        assert sorted((r.scope_id, r.record) for r in found.collect()) == sorted(want)
+    found = ingest.quarantine_bad_records(scopes, pages).where("scope_id = 4").first()
+    assert (found.reason, found.record) == ("bad_reseaux", bad)
 
 
 def test_long_fractions_and_utc_text(spark):
