@@ -15,9 +15,8 @@ most of the text.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html.parser import HTMLParser
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -59,15 +58,23 @@ def _names_other(names: str) -> bool:
 
 
 class _Pieces(HTMLParser):
-    """Collects (path, text, numbers of the open elements) for each block of shown text."""
+    """Collects (path, text, element) for each block of shown text.
+
+    Elements are numbered as they open, after their parents; paths are numbered too, so that deeply
+    nested pages need no more than one step for each tag.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, whether it or one above is hidden, number
-        self.found: list[tuple[str, str, tuple[int, ...]]] = []
-        self.count = 0
+        # tag, whether it or one above is hidden, whether one is an article, element, path
+        self.open: list[tuple[str, bool, bool, int, int]] = [("", False, False, 0, 0)]
+        self.held: Counter[str] = Counter()  # open elements by tag
+        self.found: list[tuple[int, str, int]] = []
+        self.parent = [0]
+        self.paths: dict[tuple[int, str], int] = {}
+        self.marked = [False]  # whether a path leads through an article
         self.aside: set[int] = set()  # elements that say they aren't content
-        self.holders: set[int] = set()  # elements around the article
+        self.holders = {0}  # elements around the article
         self.text: list[str] = []
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -77,10 +84,22 @@ class _Pieces(HTMLParser):
     def flush(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
         if text:
-            path = "/".join(tag for tag, *_ in self.open if tag not in _INLINE)
-            self.found.append((path, text, tuple(number for *_, number in self.open)))
+            self.found.append((self.open[-1][4], text, self.open[-1][3]))
         self.text = []
 
+    def end(self, i: int) -> None:
+        """Close the open element at place `i` and all inside it."""
+        self.held.subtract(tag for tag, *_ in self.open[i:])
+        del self.open[i:]
+
+    def path(self, above: int, tag: str) -> int:
+        if tag in _INLINE:
+            return above
+        number = self.paths.setdefault((above, tag), len(self.marked))
+        if number == len(self.marked):
+            self.marked.append(self.marked[above] or tag in ("article", "main"))
+        return number
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.text.append(" ")
@@ -90,56 +109,77 @@ class _Pieces(HTMLParser):
             self.flush()
             ends = _ENDS.get(tag, ())
             # a block ends an open paragraph; list items and cells end their like
-            for i in range(len(self.open) - 1, -1, -1):
+            for i in range(len(self.open) - 1, 0, -1):
                 name = self.open[i][0]
                 if name == "p" or name in ends:
-                    del self.open[i:]
+                    self.end(i)
                     break
                 if name not in _INLINE:
                     break
-        above = bool(self.open) and self.open[-1][1]
-        inside = any(name == "article" for name, *_ in self.open)
+        _, hidden, inside, above, path = self.open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        self.count += 1
+        number = len(self.parent)
+        self.parent.append(above)
         if (tag in _ASIDE or (tag == "header" and not inside)
                 or (tag not in _CONTENT and _names_other(named))):
-            self.aside.add(self.count)
+            self.aside.add(number)
         # an article inside another is a comment or a teaser
         if tag == "main" or (tag == "article" and not inside):
-            self.holders.update(number for *_, number in self.open)
-        self.open.append((tag, above or tag in _NEVER, self.count))
+            while above not in self.holders:
+                self.holders.add(above)
+                above = self.parent[above]
+        self.open.append((tag, hidden or tag in _NEVER, inside or tag == "article", number,
+                          self.path(path, tag)))
+        self.held[tag] += 1
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # HTML ignores the slash
 
     def handle_endtag(self, tag):
-        for i in range(len(self.open) - 1, -1, -1):
+        if not self.held[tag]:
+            return
+        for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] == tag:
                 if tag not in _INLINE:
                     self.flush()
-                del self.open[i:]
+                self.end(i)
                 return
             if tag in _INLINE and self.open[i][0] not in _INLINE:
                 return  # a stray end inside another block
 
     def handle_data(self, data):
-        if not (self.open and self.open[-1][1]):
+        if not self.open[-1][1]:
             self.text.append(data)
 
-    def content(self) -> list[tuple[str, str, tuple[int, ...]]]:
+    def below(self, roots: set[int]) -> list[bool]:
+        """For each element, whether it is one of `roots` or inside one."""
+        under = [0 in roots]
+        for number in range(1, len(self.parent)):
+            under.append(under[self.parent[number]] or number in roots)
+        return under
+
+    def around(self, elements: list[int]) -> int:
+        """The innermost element that holds all the given ones."""
+        common = elements[0]
+        for number in set(elements):
+            # parents have smaller numbers, so the larger of two can't hold the other
+            while common != number:
+                if common > number:
+                    common = self.parent[common]
+                else:
+                    number = self.parent[number]
+        return common
+
+    def content(self) -> list[tuple[int, str, int]]:
         """The blocks outside the parts that aren't content."""
-        size: dict[int, int] = defaultdict(int)
-        for _, text, numbers in self.found:
-            for number in numbers:
-                size[number] += len(text)
-        marked = any(_is_marked(path) for path, *_ in self.found)
-        most = float("inf") if marked else sum(len(text) for _, text, _ in self.found) / 2
-        left_out = {n for n in self.aside - self.holders if size[n] <= most}
-        return [piece for piece in self.found if left_out.isdisjoint(piece[2])]
-
-
-def _is_marked(path: str) -> bool:
-    return not {"article", "main"}.isdisjoint(path.split("/"))
+        size = [0] * len(self.parent)
+        for _, text, number in self.found:
+            size[number] += len(text)
+        for number in range(len(size) - 1, 0, -1):
+            size[self.parent[number]] += size[number]
+        most = float("inf") if any(self.marked[path] for path, *_ in self.found) else size[0] / 2
+        left_out = self.below({n for n in self.aside - self.holders if size[n] <= most})
+        return [piece for piece in self.found if not left_out[piece[2]]]
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -166,17 +206,17 @@ def extract(html: str, threshold: float = 0.05) -> str:
     fused = (_smooth(np.array([lengths[p] / count[p] for p in paths]))
              * _smooth(np.array([marks[p] / count[p] for p in paths]))) ** 0.5
     # a path counts as a whole
-    mean: dict[str, float] = defaultdict(float)
+    mean: dict[int, float] = defaultdict(float)
     for path, score in zip(paths, fused):
         mean[path] += score / count[path]
-    marked = any(map(_is_marked, paths))
     best = max(mean, key=mean.get)
-    around = commonprefix([numbers[:-1] for path, _, numbers in found if path == best])
-    inside = lambda path, numbers: (_is_marked(path) if marked
-                                    else numbers[:len(around)] == around)
+    marked = any(page.marked[path] for path in paths)
+    if not marked:
+        around = page.around([page.parent[number] for path, _, number in found if path == best])
+        inside = page.below({around})
     least = mean[best] * (1 if marked else threshold)
-    return "\n".join(text for path, text, numbers in found
-                     if inside(path, numbers) or mean[path] >= least)
+    return "\n".join(text for path, text, number in found
+                     if (page.marked[path] if marked else inside[number]) or mean[path] >= least)
 
 
 def main_text(html: Column | str, threshold: float = 0.05) -> Column:
