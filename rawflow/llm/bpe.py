@@ -3,7 +3,8 @@
 A word being merged is a row of parts with the rank of each adjacent pair beside it.  The smallest
 rank is looked up again and again, the boundary between its two parts is deleted, and the ranks on
 both sides are refreshed.  All new words of a block of texts take these steps together, as rows of
-one array.  Words repeat, so each Python worker keeps the results for the words it has seen, up to
+one array.  Very long words, whose rows would be shifted again and again, are merged with a
+priority queue instead.  Words repeat, so each Python worker keeps the results for the words it has seen, up to
 a fixed number.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import numpy as np
@@ -20,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
+from rawflow.llm.long_words import merge_long
 from rawflow.llm.texts import table, text_udf, utf8
 
 WORD_FILE = "word_bpe_49k.json"
 KEPT_WORDS = 150_000
 _BLOCK = 1 << 20  # bytes of text whose words are looked up together
 _NEVER = 1 << 30
+_LONG = 256  # symbols from which a word is merged on its own
 # The file's split pattern for printable ASCII, where each character is its own symbol; saves two
 # calls into the library for most words
 _PLAIN = re.compile(r"[!-~]*").fullmatch
@@ -46,6 +49,13 @@ class Merges:
         self.inside = np.array([vocabulary.get(c, -1) for c in symbols])
         self.last = np.array([vocabulary.get(c + suffix, -1) for c in symbols])
 
+    @cached_property
+    def pairs(self) -> dict[tuple[int, int], tuple[int, int]]:
+        """Rank and made id by pair, for looking up one at a time."""
+        first, second = np.divmod(self.keys, self.size)
+        return dict(zip(zip((first - 1).tolist(), (second - 1).tolist()),
+                        zip(self.order.tolist(), self.made[self.order].tolist())))
+
     def rank(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         keys = (first + 1) * self.size + second + 1
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -61,6 +71,11 @@ class Merges:
         ids = self.inside[codes]
         ids[ends - 1] = self.last[codes[ends - 1]]
         order = np.argsort(lengths, kind="stable")
+        short = np.searchsorted(lengths[order], _LONG)
+        for i in order[short:].tolist():
+            word = ids[ends[i] - lengths[i]:ends[i]].tolist()
+            done[i] = tuple(merge_long(word, lambda a, b: self.pairs.get((a, b))))
+        order = order[:short]
         while len(order):
             # words of like length, so that short ones aren't padded to the longest
             width = max(8, 2 * lengths[order[0]])
