@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -79,9 +80,9 @@ def searches(items: tuple[tuple[str | None, str], ...]) -> list[PatternSearch]:
 
 def _spans(text: Column | str, benchmark: tuple[tuple[str | None, str], ...]) -> Column:
     """n_words, the hit stretches of words in order, and the items found, for each text."""
-    def one(text: bytes) -> dict:
+    def one(text: bytes, tables: list[PatternSearch]) -> dict:
         words, hits, items = words_of(text), [], set()
-        for search in searches(benchmark):
+        for search in tables:
             for start, found in search.find(words):
                 items |= found
                 if hits and hits[-1][0] <= start <= hits[-1][1]:
@@ -93,7 +94,7 @@ def _spans(text: Column | str, benchmark: tuple[tuple[str | None, str], ...]) ->
 
     kind = pa.struct([("n_words", pa.int64()), ("items", pa.list_(pa.string())), ("hits", pa.list_(
         pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
-    return text_udf(lambda texts: pa.array(map(one, utf8(texts)), kind),
+    return text_udf(lambda texts: pa.array(map(one, utf8(texts), repeat(searches(benchmark))), kind),
                     "struct<n_words:long,items:array<string>,hits:array<struct<start:long,end:long>>>"
                     )(text)
 
@@ -142,4 +143,6 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame,
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, with all their columns."""
-    return mark_contaminated(docs, benchmark).where("leak.n_hit = 0").select(*docs.columns)
+    # the row is one column, so no name of its own can clash
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return mark_contaminated(rows, benchmark).where("leak.n_hit = 0").select("row.*")

@@ -214,5 +214,4 @@ def quality_rules(docs: DataFrame, labels: DataFrame, keep_from: float = 0.5) ->
 
 def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = 0.5) -> DataFrame:
     """The documents that `judge` keeps, with all their columns."""
-    verdict = judge("text", train(docs, labels), keep_from).alias("_found")
-    return docs.select("*", verdict).where("_found.kept").drop("_found")
+    return docs.where(judge("text", train(docs, labels), keep_from)["kept"])

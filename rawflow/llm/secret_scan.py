@@ -3,7 +3,8 @@
 Behind words such as "password" or "login" a value counts as a secret when guessing it is costly.
 The cost is the cheapest way to build the value from parts an attacker would try: common words,
 dates, repeated characters, walks over the keyboard and, for what is left, single characters.
-Placeholders such as "changeme2024" are cheap and pass; random strings are not.
+Placeholders such as "changeme2024" are cheap and pass; random strings are not.  Addresses, dates and
+plain words after "is" are no secrets, whatever their cost.
 """
 
 from __future__ import annotations
@@ -33,6 +34,12 @@ _CONTEXT = re.compile(r"""(?:(?<![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?i:(?:password|p
                       r"""secret|token|api[_ ]?key)\b)["']?\x20*(?:[:=]|\x20is\b)\x20*["']?"""
                       r"""((?:[^\s"'<]|<(?!/?[A-Za-z][\w-]*/?>)){6,})""", re.ASCII)
 _CONTEXT_HINTS = ("pass", "pwd", "credential", "login", *_ASSIGN_HINTS)
+# values that aren't secret: mail addresses, URLs without user or query, dates and times
+_PUBLIC = re.compile(r"""[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}|[a-z]+://[^@?]+"""
+                     r"""|\d{4}-\d\d-\d\d(?:T\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:?\d\d)?)?""",
+                     re.ASCII).fullmatch
+# a sentence that goes on after "is", as in "the password is case-insensitive"
+_PROSE = re.compile(r"[A-Za-z]?[a-z]*(?:[-'][a-z]+)*").fullmatch
 KINDS = ("assign", "access", "hex", "value")
 
 # words that people use in passwords and placeholders, the most common first
@@ -127,9 +134,10 @@ def find_secrets(text: str, least_cost: float = 10.0,
         taken = [(a, b) for a, b, _ in found]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1)
-            # marks that end a clause say nothing about the value
-            if (not any(a <= start and end <= b for a, b in taken)
-                    and _cached_cost(m[1].rstrip(".,;:)"), path, least_cost) >= least_cost):
+            value = m[1].rstrip(".,;:)")  # marks that end a clause say nothing about the value
+            if (not any(a <= start and end <= b for a, b in taken) and not _PUBLIC(value)
+                    and not (text.endswith("is ", m.start(), start) and _PROSE(value))
+                    and _cached_cost(value, path, least_cost) >= least_cost):
                 found.append((start, end, "value"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
@@ -168,9 +176,10 @@ def redact(docs: DataFrame, least_cost: float = 10.0, mark: str = "[secret]",
                     end = b
             out.append("".join(parts) + text[end:] if parts else text)
         return pa.array(out, pa.string())
-    clean = docs.withColumn("_clean", text_udf(run, "string")("text"))
-    columns = {"text": F.col("_clean")}
+    # the row is one column, so no name of its own can clash
+    clean = docs.select(F.struct("*").alias("row"), text_udf(run, "string")("text").alias("clean"))
+    new = {"text": F.col("clean")}
     if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("_clean").eqNullSafe(F.col("text")), F.col("n_chars")) \
-            .otherwise(F.length("_clean").cast(docs.schema["n_chars"].dataType))
-    return clean.withColumns(columns).select(*docs.columns)
+        new["n_chars"] = F.when(F.col("clean").eqNullSafe(F.col("row.text")), F.col("row.n_chars")) \
+            .otherwise(F.length("clean").cast(docs.schema["n_chars"].dataType))
+    return clean.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))

@@ -218,11 +218,12 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int
     its columns.  Of repeated rows one stays; a group without any doc_id keeps one row."""
     keep = (_grouped(docs, shingle_words, max_bits, CROWD)
             .where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .groupBy("label").agg(F.min("print").alias("_print"), F.min("doc_id").alias("_id"))
-            .select("_print", F.coalesce("_id", F.lit(-1)).alias("_id"),
-                    F.col("_id").isNull().alias("_unnamed")))
-    keys = ["_id", "_unnamed", "_print"]
-    marked = (docs.withColumn("_print", fingerprint("text", shingle_words))
-              .withColumn("_id", F.coalesce("doc_id", F.lit(-1)))
-              .withColumn("_unnamed", F.col("doc_id").isNull()))
-    return marked.join(keep, keys).dropDuplicates(keys).select(*docs.columns)
+            .groupBy("label").agg(F.min("print").alias("print"), F.min("doc_id").alias("id"))
+            .select("print", F.coalesce("id", F.lit(-1)).alias("id"),
+                    F.col("id").isNull().alias("unnamed")))
+    keys = ["id", "unnamed", "print"]
+    # the row is one column, so no name of its own can clash
+    marked = docs.select(F.struct("*").alias("row"), F.coalesce("doc_id", F.lit(-1)).alias("id"),
+                         F.col("doc_id").isNull().alias("unnamed"),
+                         fingerprint("text", shingle_words).alias("print"))
+    return marked.join(keep, keys).dropDuplicates(keys).select("row.*")
