@@ -47,6 +47,12 @@ def test_odd_declarations():
         assert text.startswith("Clear water, every day."), odd
 
 
+def test_deep_pages_take_no_longer_for_each_tag():
+    depth = 50_000
+    assert html_text.extract("<div>x" * depth) == "\n".join("x" * depth)
+    assert html_text.extract("<div>" * depth + "y</b></i></div>" * depth) == "\n".join("y" * depth)
+
+
 def test_comments_and_adverts_go():
     # a page made up for the test
     for name in ("user-comments", "comments-section", "post-comments", "ad-slot"):
@@ -142,11 +148,20 @@ def test_url_verdicts(spark):
 
 
 def test_url_classifier_on_sites_it_has_not_seen(spark):
-    labelled = url_filter.labelled_urls(spark)
-    part = F.pmod(F.xxhash64("host"), F.lit(4)) == 0
-    model = url_filter.train(labelled.where(~part))
-    held = model.transform(url_filter._letters(labelled.where(part)))
-    assert held.select(F.avg((F.col("prediction") == F.col("label")).cast("int"))).first()[0] > 0.7
+    # made-up names; none is among the labelled sites
+    blocked = """casino-win spam-farm adult-x casinoking megaslots pokerroom sportbets pornhubby cheap-viagra
+        onlinepharmacy24 quickloans torrentking freeporn bestpoker clicktracker nudecams escortservice
+        jackpotcity luckyslots replicabags keygens spamking lotterywin""".split()
+    ordinary = """pillarcatholic trackandfield citylibrary stmarys-church runnersworld teachers-union
+        localnews openstreets marathon sailing guitarlessons childrenshospital townhall geography
+        philosophy woodwork opera bristolmuseum summerfestival essexcountry coastguard""".split()
+    starts = ["", "www.", "m."]
+    pages = spark.createDataFrame(
+        [(i, f"https://{starts[i % 3]}{name}.org/de/{i}") for i, name in enumerate(blocked + ordinary)],
+        "page_id long, url string")
+    found = {r.page_id for r in url_filter.judge_urls(pages).where("verdict = 'block'").collect()}
+    right = len([i for i in found if i < len(blocked)])
+    assert right / len(found) >= 0.9 and right / len(blocked) >= 0.7
 
 
 @pytest.mark.parametrize("ids", [[], [7], [0] * 9000, range(20000), [65535, 0, 65535] * 3000])

@@ -134,7 +134,10 @@ def test_long_secrets_go_whole(spark):
 def test_plain_sentences_keep_their_words(spark):
     texts = ["The password is encrypted", "the secret is patience", "Login: required.",
              "The password is incorrect, try again", "his secret is simplicity itself",
-             "Credentials: confidential", "The token is case-sensitive."]
+             "Credentials: confidential", "The token is case-sensitive.",
+             "The password is case-insensitive.", "login: support@example.com",
+             "Token: https://example.com/docs", "login: 2024-05-01T10:00:00Z",
+             "Das Passwort/password is erforderlich"]
     assert cleaned(spark, texts) == texts
 
 
@@ -157,3 +160,10 @@ def test_token_ids_match_the_library(spark):
         want = tok.encode(r.text or "", add_special_tokens=False).ids
         assert r.ids == want, r.text
         assert r.back == tok.decode(want, skip_special_tokens=False)
+
+
+def test_very_long_words_match_the_library():
+    path = bpe.word_file()
+    word = "".join(random.Random(3).choices("acgtethionrs", k=200_000))
+    want = Tokenizer.from_file(path).encode(f"a {word} b", add_special_tokens=False).ids
+    assert bpe.encoder(path).encode([f"a {word} b".encode()])[0].tolist() == want
