@@ -1,7 +1,7 @@
 """From raw documents to training tokens, stage by stage.
 
 `run` applies the stages in order.  Each gets all rows its predecessor kept, written as Parquet
-and read again, so a failure repeats one stage and not the whole run.
+and read again, so an interrupted run can go on where it stopped.
 """
 
 from __future__ import annotations
@@ -52,12 +52,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of the last stage over the documents table.  The stages' results lie in a new
-    folder below the session's shared checkpoint folder."""
-    made = f"{checkpoint_dir(spark).rstrip('/')}/corpus-{spark.sql('SELECT uuid()').first()[0]}"
+def _complete(spark: SparkSession, folder: str, number: int) -> str | None:
+    """Where an attempt at a stage was written whole, if one was."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{number}-*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return found[0].getPath().getParent().toString() if found else None
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """The result of the last stage over the documents table.
+
+    Each attempt at a stage is written to a new folder inside `folder`.  A run that is given the
+    folder of an interrupted one goes on after its last complete stage; the tables and the code must
+    be the same.  By default a new folder below the session's shared checkpoint folder is taken.
+    """
+    new_name = lambda: spark.sql("SELECT uuid()").first()[0]
+    folder = (folder or f"{checkpoint_dir(spark).rstrip('/')}/corpus-{new_name()}").rstrip("/")
     docs = _table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES, 1):
-        stage(spark, docs, sf_dir).write.parquet(f"{made}/{number}")
-        docs = spark.read.parquet(f"{made}/{number}")
+        made = _complete(spark, folder, number)
+        if not made:
+            made = f"{folder}/{number}-{new_name()}"
+            stage(spark, docs, sf_dir).write.parquet(made)
+        docs = spark.read.parquet(made)
     return docs
