@@ -2,7 +2,8 @@
 
 Whole rows compare column by column with null equal to null, NaN equal to NaN and arrays element
 by element; Spark's grouping already has these semantics, so every operator here is a grouped
-aggregation with map-side partial aggregation (a hot key never sits in one buffer whole).
+aggregation with map-side partial aggregation (a hot key never sits in one buffer whole).  Hashes
+are counted first, so that only rows that may have a double are shuffled with all their columns.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rawflow.operators.marks import split_repeated
 from rawflow.schema import STORED_NAMES
 
 KEY = ["reference_analyse", "code_parametre"]
@@ -18,13 +20,15 @@ KEY = ["reference_analyse", "code_parametre"]
 def drop_exact_duplicates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per distinct row."""
     columns = columns or df.columns
-    return df.select(*columns).distinct()
+    repeated, single = split_repeated(df.select(*columns), columns)
+    return single.union(repeated.distinct())
 
 
 def exact_duplicate_rows(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct rows occurring two or more times, with their number of copies."""
     columns = columns or df.columns
-    return (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    repeated, _ = split_repeated(df.select(*columns), columns)
+    return (repeated.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
 
 
@@ -40,7 +44,8 @@ def duplicate_key_report(df: DataFrame, key: list[str] | None = None,
     """Keys on two or more rows: copies (rows) and versions (distinct whole rows)."""
     key = key or KEY
     columns = columns or STORED_NAMES
-    versions = _keyed(df, key).groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    repeated, _ = split_repeated(_keyed(df, key), key)
+    versions = repeated.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     return (versions.groupBy(*key)
             .agg(F.sum("_n").alias("copies"), F.count(F.lit(1)).alias("versions"))
             .where(F.col("copies") >= 2))
@@ -63,8 +68,8 @@ def conflicting_duplicates(df: DataFrame, key: list[str] | None = None,
     key = key or KEY
     columns = columns or STORED_NAMES
     others = [c for c in columns if c not in key]
-    repeated = _keyed(df, key).groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    g = df.join(repeated, key, "left_semi").groupBy(*key).agg(
+    repeated, _ = split_repeated(_keyed(df, key), key)
+    g = repeated.groupBy(*key).agg(
         F.count(F.lit(1)).alias("copies"),
         *[F.coalesce(_differs(c), F.lit(False)).alias(f"_d_{i}") for i, c in enumerate(others)],
     )
