@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-BUCKETS = 65_536
+from rawflow.operators.marks import split
+
+BUCKETS = 1 << 28
 
 
 def _row_hash(df: DataFrame, seed: int) -> Column:
@@ -16,23 +18,26 @@ def _row_hash(df: DataFrame, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *(x for v in values for x in (v, v.isNull())))
 
 
+def differing_rows(left: DataFrame, right: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Rows of both tables, with column `_side` (1 or -1), that may have other numbers of copies there.
+
+    Each row is reduced to two hashes, whose copies are counted on both sides.  Hashes are dealt to
+    buckets, and all rows of buckets with a difference are returned.
+    """
+    sides = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
+    differing = (sides.groupBy(_row_hash(left, 0).alias("_hash"), _row_hash(left, 1).alias("_other"))
+                 .agg(F.sum("_side").alias("_rows")).where("_rows <> 0"))
+    bucket = lambda value: F.pmod(value, F.lit(buckets))
+    return split(sides, bucket(_row_hash(left, 0)), differing.select(bucket(F.col("_hash")).alias("_hash")))[0]
+
+
 def reconcile_tables(left: DataFrame, right: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The distinct rows of which two tables with equal columns hold different numbers of copies,
     with both numbers.  Null equals null, NaN equals NaN, and the order of rows doesn't matter.
 
-    Rows are first dealt to buckets by a hash, and each bucket is reduced to its row count and sums
-    of two hashes.  Only rows of buckets that differ are then compared in full, so two large copies
-    with few differences need almost no shuffle.
+    Only `differing_rows` are compared in full, so what is shuffled grows with the differences.
     """
-    sides = left.withColumn("_side", F.lit(1)).unionByName(right.withColumn("_side", F.lit(-1)))
-    bucket = F.pmod(_row_hash(left, 0), F.lit(buckets)).alias("_bucket")
-    weighed = lambda seed: F.sum(_row_hash(left, seed).cast("decimal(20,0)") * F.col("_side"))
-    differing = (sides.groupBy(bucket).agg(F.sum("_side").alias("rows"), weighed(0).alias("a"),
-                                           weighed(1).alias("b"))
-                 .where("rows <> 0 OR a <> 0 OR b <> 0").select("_bucket"))
-    # at most one row for each bucket
-    found = sides.withColumn("_bucket", bucket).join(F.broadcast(differing), "_bucket", "left_semi")
     copies = lambda side: F.count_if(F.col("_side") == side)
-    return found.groupBy(*left.columns).agg(
+    return differing_rows(left, right, buckets).groupBy(*left.columns).agg(
         copies(1).alias("left_copies"), copies(-1).alias("right_copies")).where(
             "left_copies <> right_copies")

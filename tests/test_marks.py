@@ -1,6 +1,7 @@
 """Only rows that may have to meet others are moved with all their columns."""
 
 from rawflow.operators import duplicates, marks
+from rawflow.operators.reconcile import differing_rows
 
 
 def test_only_possible_doubles_are_set_apart(spark):
@@ -11,3 +12,11 @@ def test_only_possible_doubles_are_set_apart(spark):
     assert repeated.count() + single.count() == 5001
     assert duplicates.drop_exact_duplicates(rows).count() == 5000
     assert [tuple(r) for r in duplicates.exact_duplicate_rows(rows).collect()] == [(8, None, 2)]
+
+
+def test_rows_alike_in_both_copies_are_not_compared(spark):
+    one = spark.range(200_000).selectExpr("id", "concat('n', id) AS name")
+    two = one.where("id % 2 <> 0")
+    found = differing_rows(one, two)
+    assert found.where("id % 2 = 0").count() == 100_000
+    assert found.where("id % 2 <> 0").count() < 1000
