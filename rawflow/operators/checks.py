@@ -141,17 +141,20 @@ def notebook_quality_checks(df: DataFrame, expected_rows: int = 301, expected_co
 
 
 def quality_summary(df: DataFrame, key: str = "reference_analyse") -> DataFrame:
-    """The nine figures the notebook prints, as one row."""
+    """The nine figures the notebook prints, as one row.
+
+    Distinct keys are counted apart: beside them, Spark would gather the lists for every key.
+    """
+    keys = df.groupBy().agg(_duplicates([key]).alias("duplicates"))
     return df.groupBy().agg(
         F.count(F.lit(1)).alias("rows"),
-        _duplicates([key]).alias("duplicates"),
         F.sum(_null_cells(df)).alias("null_cells"),
         F.sort_array(F.collect_set("code_commune")).alias("communes"),
         F.sort_array(F.collect_set("code_parametre")).alias("parametres"),
         F.min("date_prelevement").alias("min_date"),
         F.max("date_prelevement").alias("max_date"),
         F.count_if(F.col("reseaux").isNull()).alias("_null_lists"),
-    ).select(
+    ).crossJoin(keys).select(
         "rows", F.lit(len(df.columns)).cast("int").alias("columns"), "duplicates",
         F.coalesce("null_cells", F.lit(0)).cast("bigint").alias("null_cells"),
         "communes", "parametres", "min_date", "max_date",

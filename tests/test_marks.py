@@ -1,9 +1,13 @@
 """Only rows that may have to meet others are moved with all their columns."""
 
-from rawflow.operators import duplicates, marks
+from rawflow.operators import checks, duplicates, marks
 from rawflow.operators.reconcile import differing_rows
 
 
+def _plan(df) -> list[str]:
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
 def test_only_possible_doubles_are_set_apart(spark):
     rows = spark.range(5000).selectExpr("id", "if(id % 2 = 0, null, id) AS x").union(
         spark.sql("SELECT 8L, CAST(null AS LONG)"))
@@ -20,3 +24,10 @@ def test_rows_alike_in_both_copies_are_not_compared(spark):
     found = differing_rows(one, two)
     assert found.where("id % 2 = 0").count() == 100_000
     assert found.where("id % 2 <> 0").count() < 1000
+
+
+def test_lists_are_not_gathered_for_every_key(spark):
+    rows = spark.sql("SELECT 'r' AS reference_analyse, 'c' AS code_commune, 'p' AS code_parametre, "
+                     "timestamp'2024-01-01' AS date_prelevement, array('n') AS reseaux")
+    gathered = [line for line in _plan(checks.quality_summary(rows)) if "collect_set" in line]
+    assert gathered and all("keys=[]" in line for line in gathered)
