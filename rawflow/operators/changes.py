@@ -4,7 +4,8 @@ Key: (reference_analyse, code_parametre), exact text.  Update rows with a null k
 ignored (and can be set aside with `quarantine_null_keys`).  The winning update of a key is the
 row with the latest extracted_at, then larger batch_no, then larger resultat_numerique (null
 lowest), then larger resultat_alphanumerique; it is found with a max over a struct, an
-aggregation that combines on the map side.
+aggregation that combines on the map side.  Keys with a single update need no comparison, and stored
+rows without an update stay where they are.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rawflow.operators.marks import split, split_repeated
 from rawflow.schema import STORED_NAMES
 
 KEY = ["reference_analyse", "code_parametre"]
@@ -35,9 +37,10 @@ def winning_updates(updates: DataFrame, key: list[str] | None = None) -> DataFra
     key = key or KEY
     rest = [c for c in updates.columns if c not in key and c not in ORDER]
     best = F.max(F.struct(*[F.col(c) for c in ORDER + rest]))
-    return (updates.where(_has_key(key)).groupBy(*key).agg(best.alias("_w"))
-            .select(*key, *[F.col("_w")[c].alias(c) for c in ORDER + rest])
-            .select(*updates.columns))
+    repeated, single = split_repeated(updates.where(_has_key(key)), key)
+    return single.union(repeated.groupBy(*key).agg(best.alias("_w"))
+                        .select(*key, *[F.col("_w")[c].alias(c) for c in ORDER + rest])
+                        .select(*updates.columns))
 
 
 def merge_updates(stored: DataFrame, updates: DataFrame, key: list[str] | None = None
@@ -45,10 +48,19 @@ def merge_updates(stored: DataFrame, updates: DataFrame, key: list[str] | None =
     """Upsert: each updated key's winning row replaces all its stored rows; other stored rows,
     including those with a null key part, stay as they are.  Idempotent."""
     key = key or KEY
-    cols = stored.columns
-    win = winning_updates(updates, key).select(*cols)
-    kept = stored.join(win.select(*key), key, "left_anti")
-    return kept.select(*cols).unionByName(win)
+    unmoved, moved = merge_parts(stored, updates, key)
+    return unmoved.union(moved)
+
+
+def merge_parts(stored: DataFrame, updates: DataFrame, key: list[str] | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """The merged rows in two parts: stored rows that are read, filtered and passed on in place, and
+    the rest, which had to be compared with other rows."""
+    key = key or KEY
+    value, updated = F.xxhash64(*key), updates.where(_has_key(key)).select(*key)
+    met, others = split(stored, value, updated.select(value.alias("_hash")))
+    kept = met.join(updated, key, "left_anti").select(*stored.columns)
+    return others, kept.union(winning_updates(updates, key).select(*stored.columns))
 
 
 def new_results(stored: DataFrame, updates: DataFrame, key: list[str] | None = None

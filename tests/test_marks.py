@@ -1,6 +1,8 @@
 """Only rows that may have to meet others are moved with all their columns."""
 
-from rawflow.operators import checks, duplicates, marks
+from pyspark.sql import functions as F
+
+from rawflow.operators import changes, checks, duplicates, marks
 from rawflow.operators.reconcile import differing_rows
 
 
@@ -26,6 +28,17 @@ def test_rows_alike_in_both_copies_are_not_compared(spark):
     assert found.where("id % 2 <> 0").count() < 1000
 
 
+def test_stored_rows_without_update_stay_in_place(spark):
+    stored = spark.range(3000).selectExpr("if(id = 7, null, concat('r', id)) AS reference_analyse",
+                                          "'p' AS code_parametre", "1D AS resultat_numerique",
+                                          "'1' AS resultat_alphanumerique")
+    updates = stored.where("reference_analyse IN ('r1', 'r2') OR reference_analyse IS NULL").selectExpr(
+        "*", "timestamp'2024-01-01' AS extracted_at", "1 AS batch_no").withColumn("resultat_numerique", F.lit(2.0))
+    unmoved, moved = changes.merge_parts(stored, updates)
+    assert unmoved.count() > 2980 and unmoved.count() + moved.count() == 3000
+    assert {r[0] for r in moved.where("resultat_numerique = 2").collect()} == {"r1", "r2"}
+
+
 def test_lists_are_not_gathered_for_every_key(spark):
     rows = spark.sql("SELECT 'r' AS reference_analyse, 'c' AS code_commune, 'p' AS code_parametre, "
                      "timestamp'2024-01-01' AS date_prelevement, array('n') AS reseaux")
