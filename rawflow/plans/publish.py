@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -136,16 +137,20 @@ def _register_version(spark: SparkSession, name: str, schema: StructType, partit
     _point_view(spark, name, schema, {VERSION_PROPERTY: version, MANIFEST_PROPERTY: manifest})
 
 
-def _write_partitions(df: DataFrame, partition: str, loc: str) -> list[tuple[str, str]]:
+def _write_partitions(df: DataFrame, partition: str, loc: str,
+                      placed: DataFrame | None = None) -> list[tuple[str, str]]:
     """Write `df` under `loc`, one folder for each key; return (key, folder) pairs, listed from
     storage so that the data is computed only once.
 
     Rows are brought together by key first, so a small partition is one file, while Spark splits
-    a large one over several tasks.
+    a large one over several tasks.  Rows of `placed` are written where they are read: each of its
+    tasks must hold rows of one partition only.
     """
     spark, key = df.sparkSession, _key_column(partition)
-    (df.withColumn(key, partition_key(partition)).hint("rebalance", F.col(key))
-     .write.mode("errorifexists").partitionBy(key).parquet(loc))
+    rows = df.withColumn(key, partition_key(partition)).hint("rebalance", F.col(key))
+    if placed is not None:
+        rows = rows.union(placed.withColumn(key, partition_key(partition)))
+    (rows.write.mode("errorifexists").partitionBy(key).parquet(loc))
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(loc)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -184,15 +189,22 @@ def read_partitions(spark: SparkSession, name: str, keys: list[str],
     return version.where(F.col(_key_column(partition)).isin(keys)).drop(_key_column(partition))
 
 
+def read_apart(spark: SparkSession, name: str, keys: list[str],
+               partition: str = "code_departement") -> DataFrame:
+    """The same rows, in tasks that each read one partition."""
+    return reduce(DataFrame.union, (read_partitions(spark, name, [key], partition) for key in keys or [""]))
+
+
 def refresh_partitions(new_rows: DataFrame, name: str, keys: list[str],
-                       partition: str = "code_departement", root: str | None = None) -> DataFrame:
+                       partition: str = "code_departement", root: str | None = None,
+                       placed: DataFrame | None = None) -> DataFrame:
     """Publish a new version of partitioned table `name` in which only the partitions `keys` are
-    rewritten, with the rows of `new_rows`; every other partition keeps its existing files.
-    Readers switch when the view is replaced."""
+    rewritten, with the rows of `new_rows` and of `placed`, rows of `read_apart` that kept their
+    tasks; every other partition keeps its existing files.  Readers switch when the view is replaced."""
     spark = new_rows.sparkSession
     kept = [(k, p) for k, p in partition_locations(spark, name) if k not in set(keys)]
     loc = fresh_location(spark, name, root)
-    rewritten = _write_partitions(new_rows, partition, loc)
+    rewritten = _write_partitions(new_rows, partition, loc, placed)
     _register_version(spark, name, spark.table(name).schema, partition, loc, kept + rewritten)
     return spark.table(name)
 

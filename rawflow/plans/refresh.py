@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rawflow.operators.changes import KEY, merge_updates, winning_updates
-from rawflow.plans.publish import partition_key, read_partitions, refresh_partitions
-from rawflow.session import cut_lineage
+from rawflow.operators.changes import KEY, merge_parts, winning_updates
+from rawflow.operators.marks import split
+from rawflow.plans.publish import partition_key, read_apart, read_partitions, refresh_partitions
 
 
 def dynamic_partition_refresh(spark: SparkSession, name: str, updates: DataFrame,
@@ -16,14 +17,19 @@ def dynamic_partition_refresh(spark: SparkSession, name: str, updates: DataFrame
 
     A partition is touched when it receives a winning update row or holds a stored row of an
     updated key.  Finding them reads three columns of the table; the merge then opens the files of
-    touched partitions only, and the new version reuses those of every other partition.
+    touched partitions only, and the new version reuses those of every other partition.  Stored rows
+    without an update go from their old file to a new one without a shuffle.
     """
-    winners = cut_lineage(winning_updates(updates, KEY))
-    stored = spark.table(name)
-    touched = winners.select(partition).unionByName(
-        stored.join(winners.select(*KEY), KEY, "left_semi").select(partition))
+    stored, winners = spark.table(name), winning_updates(updates, KEY)
+    updated = updates.select(*KEY)
+    met, _ = split(stored.select(*KEY, F.col(partition).alias("_partition")), F.xxhash64(*KEY),
+                   updated.select(F.xxhash64(*KEY).alias("_hash")))
+    touched = winners.select(F.col(partition).alias("_partition")).union(
+        met.join(updated, KEY, "left_semi").select("_partition"))
     # one short text for each partition
-    keys = [r["key"] for r in touched.select(partition_key(partition).alias("key")).distinct()
+    keys = [r["key"] for r in touched.select(partition_key("_partition").alias("key")).distinct()
             .collect()]
-    merged = merge_updates(read_partitions(spark, name, keys, partition), winners, KEY)
-    return refresh_partitions(merged.select(*stored.columns), name, keys, partition, root)
+    unmoved, _ = merge_parts(read_apart(spark, name, keys, partition), updates, KEY)
+    _, moved = merge_parts(read_partitions(spark, name, keys, partition), updates, KEY)
+    return refresh_partitions(moved.select(*stored.columns), name, keys, partition, root,
+                              unmoved.select(*stored.columns))

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from rawflow.operators import changes, checks, duplicates, marks
 from rawflow.operators.reconcile import differing_rows
+from rawflow.plans import publish
 
 
 def _plan(df) -> list[str]:
@@ -44,3 +45,12 @@ def test_lists_are_not_gathered_for_every_key(spark):
                      "timestamp'2024-01-01' AS date_prelevement, array('n') AS reseaux")
     gathered = [line for line in _plan(checks.quality_summary(rows)) if "collect_set" in line]
     assert gathered and all("keys=[]" in line for line in gathered)
+
+
+def test_partitions_can_be_read_in_tasks_of_their_own(spark, scratch):
+    rows = spark.range(60).selectExpr("id", "nullif(concat('d', id % 6), 'd0') AS code_departement")
+    publish.publish_partitioned(rows, "marks_parts", root=scratch)
+    keys = [k for k, _ in publish.partition_locations(spark, "marks_parts")]
+    read = publish.read_apart(spark, "marks_parts", keys)
+    tasks = read.groupBy(F.spark_partition_id()).agg(F.countDistinct(F.coalesce("code_departement", F.lit(""))))
+    assert read.count() == 60 and {r[1] for r in tasks.collect()} == {1}
