@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from rawflow.functions.columns import strip_text, utc_date
 from rawflow.operators.changes import KEY, winning_updates
+from rawflow.operators.marks import split
 from rawflow.plans.publish import publish_partitioned
 from rawflow.plans.refresh import dynamic_partition_refresh
 from rawflow.schema import BATCH_SCHEMA
@@ -33,8 +34,9 @@ def stream_upsert_updates(spark: SparkSession, stored: DataFrame, source: str, r
         if batch_id == 0 or not s.catalog.tableExists(table):
             publish_partitioned(stored, table, root=table_root)
         else:
-            arrived = winners.where(F.col("batch_id") == batch_id).select(*KEY)
-            winners = winners.join(arrived, KEY, "left_semi")
+            arrived, value = winners.where(F.col("batch_id") == batch_id).select(*KEY), F.xxhash64(*KEY)
+            met, _ = split(winners, value, arrived.select(value.alias("_hash")))
+            winners = met.join(arrived, KEY, "left_semi")
         dynamic_partition_refresh(s, table, winners.select(*BATCH_SCHEMA.names), root=table_root)
 
     run_available(file_stream(spark, source, BATCH_SCHEMA, max_files_per_trigger), handle,
