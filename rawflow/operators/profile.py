@@ -3,6 +3,8 @@ approximate sketches.  Each profile is a single aggregation pass."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,13 +80,43 @@ def _range_text(c: str, dtype: T.DataType, agg) -> Column:
     return agg(x)
 
 
+def _exact_text(f: T.StructField) -> Column:
+    """A text that is the same for equal values only."""
+    x = F.col(f.name)
+    if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+        x = F.when(x == 0, F.lit(0).cast(f.dataType)).otherwise(x)  # 0 equals -0
+    elif isinstance(f.dataType, T.TimestampType):
+        x = F.unix_micros(x)
+    elif isinstance(f.dataType, T.BinaryType):
+        x = F.hex(x)
+    return x.cast("string")
+
+
+def _distinct_counts(df: DataFrame) -> DataFrame:
+    """Exact number of distinct non-null values by column position; columns without any may be missing.
+
+    Single values are counted as pairs of position and text, which keeps the groups small: counting
+    them side by side would make each a row with room for all columns.  Nested values are counted whole.
+    """
+    flat, nested = [], []
+    for i, f in enumerate(df.schema.fields, 1):
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            nested.append(df.select(F.col(f.name).alias("value")).groupBy().agg(
+                F.count_distinct("value").alias("distinct_values")).select(F.lit(i).alias("position"),
+                                                                           "distinct_values"))
+        else:
+            flat.append(F.struct(F.lit(i).alias("position"), _exact_text(f).alias("value")))
+    counts = [df.select(F.inline(F.array(*flat))).where("value IS NOT NULL").distinct()
+              .groupBy("position").agg(F.count(F.lit(1)).alias("distinct_values"))] if flat else []
+    return reduce(DataFrame.union, counts + nested)
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """Per top-level column: position, SQL type, missing cells, exact distinct non-null values,
     and smallest and largest value as text.
 
-    Two aggregations over the table: one for missing cells and ranges, one for the distinct
-    counts (which Spark evaluates by expanding each row once per column); their per-column rows
-    are joined on the column name.
+    One aggregation over the table finds missing cells and ranges, `_distinct_counts` the rest; their
+    per-column rows are joined on the column name.
     """
     spark = df.sparkSession
     fields = df.schema.fields
@@ -95,8 +127,6 @@ def column_profile(df: DataFrame) -> DataFrame:
             _range_text(f.name, f.dataType, F.max).alias(f"hi__{f.name}"),
         )
     ])
-    distinct = df.groupBy().agg(*[F.count_distinct(F.col(f.name)).alias(f"d__{f.name}")
-                                  for f in fields])
 
     def text(f: T.StructField, prefix: str) -> Column:
         x = F.col(f"{prefix}__{f.name}")
@@ -117,13 +147,9 @@ def column_profile(df: DataFrame) -> DataFrame:
         )
         for i, f in enumerate(fields)
     ])))
-    distinct_rows = distinct.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"),
-                 F.col(f"d__{f.name}").cast("bigint").alias("distinct_values"))
-        for f in fields
-    ])))
-    return range_rows.join(distinct_rows, "column_name").select(
-        "column_name", "position", "data_type", "nulls", "distinct_values", "min_value",
+    return range_rows.join(_distinct_counts(df), "position", "left").select(
+        "column_name", "position", "data_type", "nulls",
+        F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values"), "min_value",
         "max_value")
 
 

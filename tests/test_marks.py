@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from rawflow.operators import changes, checks, duplicates, marks
+from rawflow.operators import changes, checks, duplicates, marks, profile
 from rawflow.operators.reconcile import differing_rows
 from rawflow.plans import publish
 
@@ -47,6 +47,14 @@ def test_lists_are_not_gathered_for_every_key(spark):
     assert gathered and all("keys=[]" in line for line in gathered)
 
 
+def test_distinct_values_are_counted_without_a_row_for_all_columns(spark):
+    rows = spark.sql("SELECT * FROM VALUES (0D, 'a', array('x')), (-0D, 'b', array('x')), "
+                     "(double('NaN'), null, null), (double('NaN'), 'b', array(null)) AS t(d, s, l)")
+    found = profile.column_profile(rows.withColumn("none", F.lit(None).cast("string")))
+    assert not any("Expand" in line for line in _plan(found))
+    assert {r["column_name"]: r["distinct_values"] for r in found.collect()} == {"d": 2, "s": 2, "l": 2, "none": 0}
+
+
 def test_partitions_can_be_read_in_tasks_of_their_own(spark, scratch):
     rows = spark.range(60).selectExpr("id", "nullif(concat('d', id % 6), 'd0') AS code_departement")
     publish.publish_partitioned(rows, "marks_parts", root=scratch)
