@@ -107,12 +107,16 @@ def _members(recs: DataFrame) -> DataFrame:
 
 
 def infer_fields(recs: DataFrame) -> DataFrame:
-    """Columns as the union of record keys, with presence counts and the kind of their values."""
-    m = _members(recs).select("field", json_kind(F.col("value")).alias("kind"))
+    """Columns as the union of record keys, with presence counts and the kind of their values.
+
+    Values are counted by field and kind first, since comparing texts over all of them would sort them.
+    """
+    m = (_members(recs).groupBy("field", json_kind(F.col("value")).alias("kind"))
+         .agg(F.count(F.lit(1)).alias("n")))
     nn = F.col("kind") != F.lit("null")
     g = m.groupBy("field").agg(
-        F.count(F.lit(1)).alias("records_with"),
-        F.count_if(nn).alias("non_null"),
+        F.sum("n").alias("records_with"),
+        F.coalesce(F.sum(F.when(nn, F.col("n"))), F.lit(0)).cast("bigint").alias("non_null"),
         F.min(F.when(nn, F.col("kind"))).alias("_lo"),
         F.max(F.when(nn, F.col("kind"))).alias("_hi"),
     )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from rawflow.operators import changes, checks, duplicates, marks, profile
+from rawflow.operators import changes, checks, duplicates, marks, profile, records
 from rawflow.operators.reconcile import differing_rows
 from rawflow.plans import publish
 
@@ -55,6 +55,14 @@ def test_distinct_values_are_counted_without_a_row_for_all_columns(spark):
     assert {r["column_name"]: r["distinct_values"] for r in found.collect()} == {"d": 2, "s": 2, "l": 2, "none": 0}
 
 
+def test_kinds_of_values_are_counted_without_sorting_them(spark):
+    recs = spark.sql("""SELECT parse_json(j) AS rec FROM VALUES ('{"a": 1, "b": null}'), ('{"a": "x"}') AS t(j)""")
+    found = records.infer_fields(recs)
+    first = [line for line in _plan(found) if "Aggregate" in line][-1]
+    assert "HashAggregate" in first
+    assert {tuple(r) for r in found.collect()} == {("a", 2, 2, "mixed"), ("b", 1, 0, "null")}
+
+
 def test_partitions_can_be_read_in_tasks_of_their_own(spark, scratch):
     rows = spark.range(60).selectExpr("id", "nullif(concat('d', id % 6), 'd0') AS code_departement")
     publish.publish_partitioned(rows, "marks_parts", root=scratch)
