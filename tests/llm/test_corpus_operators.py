@@ -1,9 +1,10 @@
 """Main texts, shared passages, shards, URL verdicts and token files on small made-up tables."""
 
 import random
-from zlib import crc32
+from zlib import compress, crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -176,6 +177,21 @@ def test_packed_ids_come_back(ids):
             id_coder.unpack(bytes(harmed))
 
 
+def test_packed_ids_are_smaller_than_with_zlib():
+    rng = random.Random(4)
+    words = [[rng.randrange(50_000) for _ in range(rng.randint(1, 5))] for _ in range(3000)]
+    ids = [i for _ in range(60_000) for i in words[int(3000 * rng.random() ** 3)]]
+    ids = np.array(ids, "<u2")
+    assert len(id_coder.pack(ids)) < len(compress(ids.tobytes()))
+
+
+def test_words_of_neighbouring_texts_stay_apart():
+    encoder = token_files.encoder(token_files.byte_file())
+    texts = ["a\n\n", "b  ", "c", None, "", " \u00a0d \u3000e", "\n", " f\u2003 g", "x,y 'tis, <|endoftext|>. z"]
+    want = [encoder.tokens.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == want
+
+
 def test_token_files(spark, scratch):
     rng = random.Random(8)
     texts = [None, "", "  \n\n a  b\t c ", "x\x1c y\x85 z\x1f\x1f  q", "don't <|endoftext|> é 日本",
