@@ -50,6 +50,13 @@ def test_blocks_share_their_words(spark, monkeypatch):
     assert len(want) == 60
 
 
+def test_texts_pass_through_python_once(spark):
+    docs = spark.createDataFrame([(1, "tap water")], "doc_id int, text string")
+    found = byte_bpe.encode(docs, byte_bpe.rank_file(), decoded=True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1 and "aggregate(" not in plan
+
+
 def test_long_words():
     pairs = {(1, 1): (0, 2), (2, 2): (1, 3), (3, 1): (5, 4)}
     assert merge_long([1] * 5, lambda a, b: pairs.get((a, b))) == [4]
